@@ -25,7 +25,7 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     usable event time, and the longest delay in days among the late ones."""
     timed = F.col("timestamp") > 0
     delivered = F.make_date("year", "month", "day")
-    event_day = F.to_date(F.when(timed, F.timestamp_seconds("timestamp")))
+    event_day = F.date_from_unix_date(F.when(timed, F.floor(F.col("timestamp") / 86400)).cast("int"))
     late_days = F.when(timed & (event_day < delivered), F.datediff(delivered, event_day))
     return events.groupBy("year", "month", "day").agg(
         F.count(F.lit(1)).cast("long").alias("total_edits"),

@@ -34,6 +34,13 @@ def build_session(app_name: str = "wikipulse", master: str | None = None,
     return spark
 
 
+def pin_utc(spark: SparkSession) -> SparkSession:
+    """Event dates, hours and labels are defined in UTC; jobs pin the session zone."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

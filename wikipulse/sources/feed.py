@@ -10,7 +10,7 @@ from wikipulse.functions.json_fields import event_columns, parse_object
 DATA_PREFIX = "data:"
 
 
-def sse_extract(lines: DataFrame, text_col: str = "value") -> DataFrame:
+def sse_extract(lines: DataFrame, text_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Payload lines of a server-sent-event feed with the ``data:`` prefix stripped.
 
     A line counts only when it starts with exactly ``data:`` (case-sensitive, no leading
@@ -19,7 +19,7 @@ def sse_extract(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """
     payload = F.trim(F.substring(F.col(text_col), len(DATA_PREFIX) + 1, 1 << 30))
     return (lines.where(F.col(text_col).startswith(DATA_PREFIX))
-                 .select("line_id", payload.alias("payload")))
+                 .select("line_id", payload.alias("payload"), *keep))
 
 
 def _with_object(payloads: DataFrame) -> DataFrame:
@@ -33,8 +33,9 @@ def normalize_events(payloads: DataFrame) -> DataFrame:
     of the wrong JSON type become NULL and every other key is dropped.
     """
     parsed = _with_object(payloads)
+    extra = [c for c in payloads.columns if c not in ("line_id", "payload", "_obj")]
     return (parsed.where(F.col("_obj").isNotNull())
-                  .select("line_id", *event_columns(F.col("_obj"), fill_defaults=True)))
+                  .select("line_id", *event_columns(F.col("_obj"), fill_defaults=True), *extra))
 
 
 def reject_malformed(payloads: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wikipulse.session import pin_utc
+
 ARCHIVE = "edit_archive"
 RECORDS = "edit_records"
 FEED = "feed_lines"
@@ -16,8 +18,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table; Parquet scans prune columns and push filters to row groups."""
-    return spark.read.parquet(table_path(root, name))
+    """A stored table; Parquet scans prune columns and push filters to row groups.
+
+    Jobs reading through here work in UTC, so the session zone is pinned to UTC.
+    """
+    return pin_utc(spark).read.parquet(table_path(root, name))
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1,67 @@
+"""Exact replay of the speed layer's micro-batch semantics over captured records.
+
+Given records with their arrival times, chunked into micro-batches by arrival minute, this
+computes in batch what the watermarked update-mode stream emits, without running one
+micro-batch per minute:
+
+* the watermark before chunk ``c`` is the largest event time of all records in earlier
+  chunks minus the delay (none before the first chunk);
+* a record counts in each of its windows whose end is later than that watermark;
+* each chunk emits the (window, key) rows it changed, with their cumulative counts.
+
+Records are first collapsed per (chunk, event minute, key), so the expensive steps run on
+counts, not on records. The per-chunk watermark table has one row per arrival minute, a
+size set by the time span, not by data volume.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wikipulse.sources.records import decode_payload
+
+
+def _chunked(records: DataFrame, keys: tuple[str, ...], chunk_seconds: int) -> DataFrame:
+    decoded = decode_payload(records, keep=("arrived_at",))
+    chunk = (F.floor(F.unix_seconds("arrived_at") / chunk_seconds) * chunk_seconds).alias("chunk")
+    return decoded.select(chunk, *keys, "timestamp")
+
+
+def counted_increments(records: DataFrame, keys: tuple[str, ...] = ("wiki",), size: int = 300, slide: int = 60,
+                       delay: int = 30, chunk_seconds: int = 60) -> DataFrame:
+    """Per (chunk, window start, *keys): records counted in that chunk after the late rule."""
+    rows = _chunked(records, keys, chunk_seconds)
+    marks = rows.groupBy("chunk").agg(F.max("timestamp").alias("chunk_max"))
+    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    marks = marks.select("chunk", (F.max("chunk_max").over(earlier) - delay).alias("watermark"))
+    buckets = (rows.where(F.col("timestamp").isNotNull())
+                   .groupBy("chunk", (F.floor(F.col("timestamp") / slide) * slide).alias("bucket"), *keys)
+                   .agg(F.count(F.lit(1)).cast("long").alias("n")))
+    steps = F.explode(F.sequence(F.lit(0), F.lit(size // slide - 1))).alias("i")
+    expanded = (buckets.join(marks, "chunk")
+                       .select("chunk", "watermark", *keys, "n", "bucket", steps)
+                       .select("chunk", "watermark", *keys, "n",
+                               (F.col("bucket") - F.col("i") * slide).alias("start")))
+    counted = expanded.where(F.col("watermark").isNull() | (F.col("start") + size > F.col("watermark")))
+    return counted.groupBy("chunk", "start", *keys).agg(F.sum("n").cast("long").alias("n"))
+
+
+def update_rows(records: DataFrame, keys: tuple[str, ...] = ("wiki",), size: int = 300, slide: int = 60,
+                delay: int = 30, chunk_seconds: int = 60) -> DataFrame:
+    """The rows each chunk's trigger emits: changed windows with cumulative counts."""
+    inc = counted_increments(records, keys, size, slide, delay, chunk_seconds)
+    running = Window.partitionBy("start", *keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
+    return inc.select(F.timestamp_seconds("chunk").alias("chunk_minute"),
+                      F.timestamp_seconds("start").alias("window_start"),
+                      F.timestamp_seconds(F.col("start") + size).alias("window_end"), *keys,
+                      F.sum("n").over(running).cast("long").alias("edit_count"))
+
+
+def final_counts(records: DataFrame, keys: tuple[str, ...] = ("wiki",), size: int = 300, slide: int = 60,
+                 delay: int = 30, chunk_seconds: int = 60) -> DataFrame:
+    """The last emitted count of every (window, *keys) after all chunks."""
+    inc = counted_increments(records, keys, size, slide, delay, chunk_seconds)
+    total = inc.groupBy("start", *keys).agg(F.sum("n").cast("long").alias("edit_count"))
+    return total.select(F.timestamp_seconds("start").alias("window_start"),
+                        F.timestamp_seconds(F.col("start") + size).alias("window_end"), *keys, "edit_count")
