@@ -86,22 +86,30 @@ def trending_report(events: DataFrame, as_of=None, size: int = SIZE, k: int = K)
     return ranked.select("rank", *PAIR, "recent_edits", "history_edits", "velocity_ratio").orderBy("rank")
 
 
-def velocity_live_vs_archive(live_events: DataFrame, archive_events: DataFrame, size: int = SIZE) -> DataFrame:
-    """Recent counts from the live record stream against history from the archive.
-
-    ``as_of`` comes from the live side, ``lo`` from the archive. The recent side is small
-    (one window of pairs); it is left-joined to the archive's per-pair history on
-    null-safe keys, and adaptive execution broadcasts it only when its measured size allows.
+def velocity_against_history(recent: DataFrame, archive_events: DataFrame, as_of: Column,
+                              size: int = SIZE) -> DataFrame:
+    """Recent per-pair counts (wiki, title, recent_edits) for the window ending at
+    ``as_of``, against each pair's history in the archive from its first minute ``lo`` to
+    ``as_of - size``.
+
+    The recent side is one window of pairs and small; it is left-joined to the archive's
+    per-pair history on null-safe keys, and adaptive execution broadcasts it only when its
+    measured size allows, else shuffles both sides.
     """
-    end = default_as_of(live_events)
     start = first_minute(archive_events)
-    recent = recent_counts(live_events, None, size)
     ts = F.col("timestamp")
-    history = (usable(archive_events).where((ts >= start) & (ts < end - size))
+    history = (usable(archive_events).where((ts >= start) & (ts < as_of - size))
                .groupBy(*PAIR).agg(F.count(F.lit(1)).cast("long").alias("history_edits")))
     h = history.withColumnRenamed("wiki", "h_wiki").withColumnRenamed("title", "h_title")
     cond = recent["wiki"].eqNullSafe(h["h_wiki"]) & recent["title"].eqNullSafe(h["h_title"])
     joined = recent.join(h, cond, "left")
     hist = F.coalesce(F.col("history_edits"), F.lit(0)).cast("long")
-    return joined.select(*PAIR, "recent_edits", hist.alias("history_edits"),
-                         velocity_ratio(F.col("recent_edits"), hist, end, start, size).alias("velocity_ratio"))
+    return joined.select(*PAIR, F.col("recent_edits").cast("long").alias("recent_edits"), hist.alias("history_edits"),
+                         velocity_ratio(F.col("recent_edits"), hist, as_of, start, size).alias("velocity_ratio"))
+
+
+def velocity_live_vs_archive(live_events: DataFrame, archive_events: DataFrame, size: int = SIZE) -> DataFrame:
+    """Recent counts from decoded live events against history from the archive; ``as_of``
+    comes from the live side, ``lo`` from the archive."""
+    end = default_as_of(live_events)
+    return velocity_against_history(recent_counts(live_events, None, size), archive_events, end, size)

@@ -25,7 +25,7 @@ def json_scan(blobs: DataFrame) -> DataFrame:
     first object on a line is read, so objects concatenated behind it are not seen. Absent,
     null and wrongly typed values read as NULL.
     """
-    lines = blobs.select(F.explode(F.split(F.col("body"), "\r?\n")).alias("line"), *PARTITION_FIELDS)
+    lines = blobs.select(F.explode(F.split(F.col("body"), "\r\n|\r|\n")).alias("line"), *PARTITION_FIELDS)
     lines = lines.where(F.length(F.trim(F.col("line"))) > 0)
     first = F.regexp_extract(F.col("line"), r"^\s*(" + OBJECT_PATTERN + ")", 1)
     obj = parse_object(F.nullif(first, F.lit("")))
