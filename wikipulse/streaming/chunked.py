@@ -1,0 +1,145 @@
+"""A restart-proof speed layer: the per-arrival-minute late rule, whatever the batch size.
+
+Spark's native watermark advances once per micro-batch, so after a restart a backlog of
+many arrival minutes is processed as one batch with one watermark, and fewer late
+records are dropped than in an uninterrupted run. This job keeps the rule defined per
+arrival minute ("chunk") instead:
+
+* the watermark before chunk ``c`` is the largest event time of all records in earlier
+  chunks minus the delay;
+* a record counts in each of its windows whose end is later than that watermark;
+* every chunk emits the (window, key) rows it changed, with cumulative counts.
+
+Each micro-batch may hold any number of whole or partial chunks. ``foreachBatch`` applies
+the rule to the batch with Spark joins and aggregates, against state written by the
+previous epoch: the open windows' counts and the watermark marks, as Parquet under
+``state/epoch=N``. Epoch ``N`` reads only ``epoch=N-1`` and overwrites its own folders, so
+a replayed epoch after a failure rewrites the same result, and the stream checkpoint
+guarantees each landed file is processed by exactly one committed epoch. Windows whose
+end falls at or below the watermark are final and leave the state.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from wikipulse.sources.records import decode_payload
+from wikipulse.streaming.speed_layer import SpeedLayout
+
+COUNTS_SCHEMA = T.StructType([T.StructField("start", T.LongType()), T.StructField("wiki", T.StringType()),
+                              T.StructField("edit_count", T.LongType())])
+MARK_SCHEMA = T.StructType([T.StructField("last_chunk", T.LongType()),
+                            T.StructField("max_before_last", T.LongType()),
+                            T.StructField("max_last", T.LongType())])
+
+
+def _state_path(layout: SpeedLayout, kind: str, epoch: int) -> str:
+    return f"{layout.root}/state/{kind}/epoch={epoch}"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def apply_chunks(batch: DataFrame, counts: DataFrame, mark: DataFrame, size: int = 300, slide: int = 60,
+                 delay: int = 30, chunk_seconds: int = 60):
+    """One micro-batch of records against the previous state.
+
+    Returns ``(emitted, new_counts, new_mark)``: the rows each chunk changed with
+    cumulative counts, the open windows' counts after the batch, and the new marks.
+    """
+    decoded = decode_payload(batch, keep=("arrived_at",))
+    rows = decoded.select((F.floor(F.unix_seconds("arrived_at") / chunk_seconds) * chunk_seconds).alias("chunk"),
+                          "wiki", "timestamp")
+    chunk_max = rows.groupBy("chunk").agg(F.max("timestamp").alias("cmax"))
+    prior = mark.select(F.col("last_chunk").alias("chunk"), F.col("max_last").alias("cmax"))
+    base = mark.agg(F.max("max_before_last")).scalar()
+    merged = chunk_max.unionByName(prior).groupBy("chunk").agg(F.max("cmax").alias("cmax"))
+    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    marks = merged.select("chunk", "cmax", F.greatest(F.max("cmax").over(earlier), base).alias("before"))
+    steps = F.explode(F.sequence(F.lit(0), F.lit(size // slide - 1))).alias("i")
+    buckets = (rows.where(F.col("timestamp").isNotNull())
+                   .groupBy("chunk", (F.floor(F.col("timestamp") / slide) * slide).alias("bucket"), "wiki")
+                   .agg(F.count(F.lit(1)).cast("long").alias("n")))
+    expanded = (buckets.join(marks.select("chunk", "before"), "chunk")
+                       .select("chunk", "before", "wiki", "n", "bucket", steps)
+                       .select("chunk", "wiki", "n", (F.col("bucket") - F.col("i") * slide).alias("start"),
+                               (F.col("before") - delay).alias("watermark")))
+    counted = (expanded.where(F.col("watermark").isNull() | (F.col("start") + size > F.col("watermark")))
+                       .groupBy("chunk", "start", "wiki").agg(F.sum("n").cast("long").alias("n")))
+    prev = counts.select(F.col("start").alias("p_start"), F.col("wiki").alias("p_wiki"),
+                         F.col("edit_count").alias("prev_count"))
+    joined = counted.join(prev, (F.col("start") == F.col("p_start")) & F.col("wiki").eqNullSafe(F.col("p_wiki")), "left")
+    running = Window.partitionBy("start", "wiki").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
+    emitted = joined.select(
+        F.timestamp_seconds("chunk").alias("chunk_minute"), F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + size).alias("window_end"), "wiki",
+        (F.coalesce(F.col("prev_count"), F.lit(0)) + F.sum("n").over(running)).cast("long").alias("edit_count"))
+
+    last = marks.agg(F.max("chunk")).scalar()
+    new_mark = marks.where(F.col("chunk") == last).select(
+        F.col("chunk").alias("last_chunk"), F.col("before").alias("max_before_last"), F.col("cmax").alias("max_last"))
+    watermark_after = F.greatest(new_mark.agg(F.max("max_before_last")).scalar(),
+                                 new_mark.agg(F.max("max_last")).scalar()) - delay
+    totals = counted.groupBy("start", "wiki").agg(F.sum("n").alias("edit_count"))
+    new_counts = (counts.unionByName(totals.select("start", "wiki", "edit_count"))
+                        .groupBy("start", "wiki").agg(F.sum("edit_count").cast("long").alias("edit_count"))
+                        .where(watermark_after.isNull() | (F.col("start") + size > watermark_after)))
+    return emitted, new_counts, new_mark
+
+
+def chunked_writer(layout: SpeedLayout, size: int = 300, slide: int = 60, delay: int = 30):
+    """The ``foreachBatch`` callback: apply one batch, write its snapshot and the state."""
+    def _write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = _read_or_empty(spark, _state_path(layout, "counts", epoch_id - 1), COUNTS_SCHEMA)
+        mark = _read_or_empty(spark, _state_path(layout, "mark", epoch_id - 1), MARK_SCHEMA)
+        staged = batch.persist()
+        try:
+            emitted, new_counts, new_mark = apply_chunks(staged, counts, mark, size, slide, delay)
+            (emitted.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
+                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("epoch").parquet(layout.snapshots))
+            new_counts.write.mode("overwrite").parquet(_state_path(layout, "counts", epoch_id))
+            new_mark.write.mode("overwrite").parquet(_state_path(layout, "mark", epoch_id))
+        finally:
+            staged.unpersist()
+    return _write
+
+
+def start_chunked_speed_layer(records: DataFrame, layout: SpeedLayout, trigger: str = "1 minute") -> StreamingQuery:
+    """Start the chunk-aware speed layer; ``trigger="availableNow"`` drains and stops."""
+    writer = (records.writeStream.foreachBatch(chunked_writer(layout))
+              .option("checkpointLocation", layout.checkpoint))
+    writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def emitted_rows(spark: SparkSession, layout: SpeedLayout) -> DataFrame:
+    """Every row the job emitted, across its epoch snapshots."""
+    return spark.read.parquet(layout.snapshots).select("chunk_minute", "window_start", "window_end", "wiki",
+                                                       "edit_count")
+
+
+def replay_updates(spark: SparkSession, records: DataFrame, size: int = 300, slide: int = 60,
+                   delay: int = 30) -> DataFrame:
+    """In batch, the rows every chunk of ``records`` would emit from an empty state."""
+    empty_counts = spark.createDataFrame([], COUNTS_SCHEMA)
+    empty_mark = spark.createDataFrame([], MARK_SCHEMA)
+    return apply_chunks(records, empty_counts, empty_mark, size, slide, delay)[0]
+
+
+def final_counts(updates: DataFrame) -> DataFrame:
+    """Per (window, wiki), the count in the latest chunk that emitted it."""
+    newest = updates.groupBy("window_start", "wiki").agg(
+        F.max(F.struct("chunk_minute", "window_end", "edit_count")).alias("s"))
+    return newest.select("window_start", F.col("s.window_end").alias("window_end"), "wiki",
+                         F.col("s.edit_count").alias("edit_count"))
