@@ -90,12 +90,12 @@ def test_keyed_encode_round_trip(spark):
 
 
 def test_concatenated_bodies_split_on_top_level_objects(spark):
-    body = '{"wiki":"1"}{"wiki":"x}{\\"y"}{"wiki":"3","title":"a {b} c"}'
+    body = '{"wiki":"1"}{"wiki":"x}{\\"y"}{"wiki":"3","title":"a {b} c"}{"meta":{"k":"}"},"wiki":"n"}'
     lines = '{"wiki":"4"}\n\n{"wiki":"5"}{"wiki":"6"}\r\n{"wiki":"7"'
     blobs = spark.createDataFrame([(1, "k1", 2024, 1, 2, 3, body), (2, "k2", 2024, 1, 3, 4, lines)],
                                   "blob_id long, object_key string, year int, month int, day int, hour int, body string")
     every = archive.concatenated_json_scan(blobs).collect()
-    assert [r.wiki for r in every] == ["1", 'x}{"y', "3", "4", "5", "6"]
+    assert [r.wiki for r in every] == ["1", 'x}{"y', "3", "n", "4", "5", "6"]
     assert every[2].title == "a {b} c" and (every[0].year, every[0].day) == (2024, 2)
     plain = archive.json_scan(blobs).collect()
     assert [r.wiki for r in plain] == ["1", "4", "5", None]

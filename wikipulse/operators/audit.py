@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wikipulse.functions.json_fields import parse_object
 from wikipulse.schema import ARCHIVE_NAMES, EVENT_FIELDS, FIELD_DEFAULTS
-from wikipulse.sources.feed import sse_extract
+from wikipulse.sources.feed import payload_of, sse_extract
 
 
 def duplicate_records(events: DataFrame) -> DataFrame:
@@ -78,8 +78,7 @@ def shard_load(records: DataFrame) -> DataFrame:
 def feed_reject_summary(lines: DataFrame) -> DataFrame:
     """Per feed connection: lines, payload lines, payloads accepted as strict JSON objects,
     payloads rejected, and the first and last receive time."""
-    payload = F.when(F.col("value").startswith("data:"),
-                     F.trim(F.substring(F.col("value"), 6, 1 << 30)))
+    payload = payload_of(F.col("value"))
     accepted = payload.isNotNull() & parse_object(payload).isNotNull()
     agg = lines.groupBy("conn_id").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from wikipulse.functions.json_fields import event_columns, event_struct_json, parse_object
 from wikipulse.schema import ARCHIVE_SCHEMA, EVENT_NAMES, EVENT_SCHEMA, PARTITION_FIELDS
 
-# One complete flat JSON object: runs of non-brace, non-quote characters or whole string
-# literals (escapes included), so braces and escaped quotes inside strings never end it.
-# Possessive quantifiers keep the scan linear on multi-megabyte bodies.
-OBJECT_PATTERN = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
+# One complete JSON object, nested objects allowed one level deep: runs of non-brace,
+# non-quote characters, whole string literals (escapes included) or a flat inner object,
+# so braces and escaped quotes inside strings never end it. Possessive quantifiers keep
+# the scan linear on multi-megabyte bodies.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT = r'\{(?:[^{}"]++|' + _STRING + r')*+\}'
+OBJECT_PATTERN = r'\{(?:[^{}"]++|' + _STRING + '|' + _FLAT + r')*+\}'
 
 
 def _partition_columns() -> list[F.Column]:

@@ -10,6 +10,18 @@ from wikipulse.functions.json_fields import event_columns, parse_object
 DATA_PREFIX = "data:"
 
 
+def strip_whitespace(text: F.Column) -> F.Column:
+    """Remove leading and trailing white space (space, tab, line breaks)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
+def payload_of(text: F.Column) -> F.Column:
+    """The payload of a feed line: the stripped text after ``data:``, or NULL when the
+    line does not start with exactly ``data:``."""
+    return F.when(text.startswith(DATA_PREFIX),
+                  strip_whitespace(F.substring(text, len(DATA_PREFIX) + 1, 1 << 30)))
+
+
 def sse_extract(lines: DataFrame, text_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Payload lines of a server-sent-event feed with the ``data:`` prefix stripped.
 
@@ -17,9 +29,8 @@ def sse_extract(lines: DataFrame, text_col: str = "value", keep: tuple[str, ...]
     space); event, id, heartbeat and blank lines drop out. The payload is trimmed but not
     validated. Works on batch and streaming frames alike.
     """
-    payload = F.trim(F.substring(F.col(text_col), len(DATA_PREFIX) + 1, 1 << 30))
     return (lines.where(F.col(text_col).startswith(DATA_PREFIX))
-                 .select("line_id", payload.alias("payload"), *keep))
+                 .select("line_id", payload_of(F.col(text_col)).alias("payload"), *keep))
 
 
 def _with_object(payloads: DataFrame) -> DataFrame:
