@@ -83,7 +83,11 @@ def snapshot_write(spark: SparkSession, root: str) -> DataFrame:
 def ingest_feed(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Turn feed lines into keyed records: accepted payloads are published under
     ``records/`` clustered by key, rejected ones are quarantined under ``quarantine/``
-    with their line ids, and the published count is observed as the job runs."""
+    with their line ids, and the published count is observed as the job runs.
+
+    Clustering uses a rebalance hint, so adaptive execution splits a hot key (one wiki
+    can hold a large share of the feed) over several files rather than one task.
+    """
     payloads = feed.sse_extract(lines, keep=("received_at",)).persist()
     try:
         feed.reject_malformed(payloads).write.mode("overwrite").parquet(f"{path}/quarantine")
@@ -92,7 +96,7 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
                                   event_struct_json(list(EVENT_NAMES)).alias("value"), "received_at")
         observed = Observation("published")
         (published.observe(observed, F.count(F.lit(1)).alias("records"))
-                  .repartition("key").sortWithinPartitions("line_id")
+                  .hint("rebalance", "key").sortWithinPartitions("line_id")
                   .write.mode("overwrite").parquet(f"{path}/records"))
         log.info("feed ingest: published %s records", observed.get.get("records"))
     finally:

@@ -55,9 +55,13 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
 
 def snapshot_write(snapshots: DataFrame, path: str) -> None:
     """Store a frame of snapshot rows (one micro-batch per epoch value) as epoch folders in
-    one distributed write; re-running it replaces the same epochs."""
+    one distributed write; re-running it replaces the same epochs.
+
+    The rebalance hint clusters each epoch into few files while adaptive execution splits
+    an oversized epoch (a backlog batch) across several tasks instead of one.
+    """
     rows = snapshots.select(*SNAPSHOT_COLUMNS).distinct()
-    (rows.repartition("epoch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "epoch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(path))
 
 

@@ -50,21 +50,30 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def apply_chunks(batch: DataFrame, counts: DataFrame, mark: DataFrame, size: int = 300, slide: int = 60,
-                 delay: int = 30, chunk_seconds: int = 60):
+                 delay: int = 30, chunk_seconds: int = 60, cache: list | None = None):
     """One micro-batch of records against the previous state.
 
     Returns ``(emitted, new_counts, new_mark)``: the rows each chunk changed with
-    cumulative counts, the open windows' counts after the batch, and the new marks.
+    cumulative counts, the open windows' counts after the batch, and the new marks. When
+    ``cache`` is a list, the decoded rows and the counted increments are persisted once
+    and appended to it for the caller to release after its writes.
     """
+    def keep(df: DataFrame) -> DataFrame:
+        if cache is None:
+            return df
+        cache.append(df.persist())
+        return df
+
     decoded = decode_payload(batch, keep=("arrived_at",))
-    rows = decoded.select((F.floor(F.unix_seconds("arrived_at") / chunk_seconds) * chunk_seconds).alias("chunk"),
-                          "wiki", "timestamp")
+    rows = keep(decoded.select(
+        (F.floor(F.unix_seconds("arrived_at") / chunk_seconds) * chunk_seconds).cast("long").alias("chunk"),
+        "wiki", "timestamp"))
     chunk_max = rows.groupBy("chunk").agg(F.max("timestamp").alias("cmax"))
     prior = mark.select(F.col("last_chunk").alias("chunk"), F.col("max_last").alias("cmax"))
     base = mark.agg(F.max("max_before_last")).scalar()
     merged = chunk_max.unionByName(prior).groupBy("chunk").agg(F.max("cmax").alias("cmax"))
     earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    marks = merged.select("chunk", "cmax", F.greatest(F.max("cmax").over(earlier), base).alias("before"))
+    marks = keep(merged.select("chunk", "cmax", F.greatest(F.max("cmax").over(earlier), base).alias("before")))
     steps = F.explode(F.sequence(F.lit(0), F.lit(size // slide - 1))).alias("i")
     buckets = (rows.where(F.col("timestamp").isNotNull())
                    .groupBy("chunk", (F.floor(F.col("timestamp") / slide) * slide).alias("bucket"), "wiki")
@@ -73,8 +82,8 @@ def apply_chunks(batch: DataFrame, counts: DataFrame, mark: DataFrame, size: int
                        .select("chunk", "before", "wiki", "n", "bucket", steps)
                        .select("chunk", "wiki", "n", (F.col("bucket") - F.col("i") * slide).alias("start"),
                                (F.col("before") - delay).alias("watermark")))
-    counted = (expanded.where(F.col("watermark").isNull() | (F.col("start") + size > F.col("watermark")))
-                       .groupBy("chunk", "start", "wiki").agg(F.sum("n").cast("long").alias("n")))
+    counted = keep(expanded.where(F.col("watermark").isNull() | (F.col("start") + size > F.col("watermark")))
+                           .groupBy("chunk", "start", "wiki").agg(F.sum("n").cast("long").alias("n")))
     prev = counts.select(F.col("start").alias("p_start"), F.col("wiki").alias("p_wiki"),
                          F.col("edit_count").alias("prev_count"))
     joined = counted.join(prev, (F.col("start") == F.col("p_start")) & F.col("wiki").eqNullSafe(F.col("p_wiki")), "left")
@@ -87,8 +96,7 @@ def apply_chunks(batch: DataFrame, counts: DataFrame, mark: DataFrame, size: int
     last = marks.agg(F.max("chunk")).scalar()
     new_mark = marks.where(F.col("chunk") == last).select(
         F.col("chunk").alias("last_chunk"), F.col("before").alias("max_before_last"), F.col("cmax").alias("max_last"))
-    watermark_after = F.greatest(new_mark.agg(F.max("max_before_last")).scalar(),
-                                 new_mark.agg(F.max("max_last")).scalar()) - delay
+    watermark_after = marks.agg(F.greatest(F.max("before"), F.max("cmax"))).scalar() - delay
     totals = counted.groupBy("start", "wiki").agg(F.sum("n").alias("edit_count"))
     new_counts = (counts.unionByName(totals.select("start", "wiki", "edit_count"))
                         .groupBy("start", "wiki").agg(F.sum("edit_count").cast("long").alias("edit_count"))
@@ -102,16 +110,17 @@ def chunked_writer(layout: SpeedLayout, size: int = 300, slide: int = 60, delay:
         spark = batch.sparkSession
         counts = _read_or_empty(spark, _state_path(layout, "counts", epoch_id - 1), COUNTS_SCHEMA)
         mark = _read_or_empty(spark, _state_path(layout, "mark", epoch_id - 1), MARK_SCHEMA)
-        staged = batch.persist()
+        cached: list[DataFrame] = []
         try:
-            emitted, new_counts, new_mark = apply_chunks(staged, counts, mark, size, slide, delay)
+            emitted, new_counts, new_mark = apply_chunks(batch, counts, mark, size, slide, delay, cache=cached)
             (emitted.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                     .partitionBy("epoch").parquet(layout.snapshots))
             new_counts.write.mode("overwrite").parquet(_state_path(layout, "counts", epoch_id))
             new_mark.write.mode("overwrite").parquet(_state_path(layout, "mark", epoch_id))
         finally:
-            staged.unpersist()
+            for df in cached:
+                df.unpersist()
     return _write
 
 
