@@ -116,3 +116,15 @@ def test_feed_chain_history_matches_accepted_events(spark):
     top = accepted.orderBy(F.col("count").desc(), F.col("wiki").asc_nulls_last()).limit(15).collect()
     assert history == {(r.wiki, r["count"]) for r in top}
     assert panels.where(F.col("panel") == "live").count() > 0
+
+
+def test_rate_deviation_scores_last_day_against_baseline(spark):
+    root = dataset("sf0.01")
+    scored = archive_jobs.rate_deviation(spark, root)
+    rows = scored.collect()
+    assert rows and all(r.expected_edits_per_hour is not None for r in rows)
+    hours = {r.hour_start for r in rows}
+    assert len(hours) <= 24
+    for r in rows:
+        if r.z_score is not None:
+            assert math.isfinite(r.z_score)

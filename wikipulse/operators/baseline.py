@@ -52,3 +52,15 @@ def rate_deviation(current: DataFrame, baseline: DataFrame) -> DataFrame:
     z = (F.col("observed") - F.col("expected_edits_per_hour")) / F.nullif(F.col("stddev_edits_per_hour"), F.lit(0.0))
     return joined.select(F.col("c_wiki").alias("wiki"), "hour_start", "observed", "expected_edits_per_hour",
                          z.alias("z_score"))
+
+
+def recent_rate_deviation(spark: SparkSession, events: DataFrame, hours: int = 24) -> DataFrame:
+    """Each wiki's hourly counts over the last ``hours`` event hours of the archive, scored
+    against its weekday-and-hour baseline: which wikis are unusually busy right now."""
+    ts = F.col("timestamp")
+    hourly = (events.where(ts > 0)
+                    .groupBy(F.timestamp_seconds(F.floor(ts / HOUR) * HOUR).alias("hour_start"), "wiki")
+                    .agg(F.count(F.lit(1)).cast("long").alias("total_edits")))
+    last = hourly.agg(F.max("hour_start")).scalar()
+    recent = hourly.where(F.col("hour_start") > last - F.expr(f"INTERVAL {int(hours)} HOURS"))
+    return rate_deviation(recent, expected_rate_baseline(spark, events))

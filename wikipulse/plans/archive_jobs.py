@@ -184,3 +184,8 @@ def title_heavy_hitters_approx(spark: SparkSession, root: str, phi: float = 0.00
 def expected_rate_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Expected edits per hour by wiki, weekday and hour of day."""
     return baseline.expected_rate_baseline(spark, _archive(spark, root))
+
+
+def rate_deviation(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Last day's hourly counts per wiki scored against the expected-rate baseline."""
+    return baseline.recent_rate_deviation(spark, _archive(spark, root), hours)
