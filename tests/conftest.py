@@ -4,11 +4,11 @@ import time
 
 import pytest
 
+from wikipulse.session import build_session
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from wikipulse.session import build_session  # noqa: E402
-
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
@@ -32,5 +32,4 @@ def scratch_dir():
 
 def dataset(name: str) -> str:
     """A dataset folder under TEST_DATA_DIR: 'sf0.001', 'sf0.01', 'sf0.1' or 'odd'."""
-    return os.path.join(DATA_ROOT, name) if name != "odd" else os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(DATA_ROOT, "odd")) else os.path.join(DATA_ROOT, "odd")
+    return os.path.join(DATA_ROOT, name)
