@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wikipulse.functions.json_fields import parse_object
 from wikipulse.schema import ARCHIVE_NAMES, EVENT_FIELDS, FIELD_DEFAULTS
-from wikipulse.sources.feed import payload_of, sse_extract
+from wikipulse.sources.feed import payload_of
 
 
 def duplicate_records(events: DataFrame) -> DataFrame:
@@ -112,6 +112,3 @@ def epoch_inventory(snapshots: DataFrame) -> DataFrame:
         prev.alias("prev_epoch"), (F.col("epoch") - prev).alias("gap"), "wikis",
     )
 
-
-__all__ = ["duplicate_records", "late_arrivals", "field_default_audit", "shard_load",
-           "feed_reject_summary", "epoch_inventory", "sse_extract"]

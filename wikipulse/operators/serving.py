@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wikipulse.functions.labels import grouped_count, local_stamp, text_or_empty
 from wikipulse.functions.ordering import (group_top_k, leader_order, top_k, with_percent_of_leader,
                                           with_position)
-from wikipulse.sources.snapshots import SNAPSHOT_COLUMNS, latest_epoch_value, snapshot_scan
+from wikipulse.sources.snapshots import SNAPSHOT_COLUMNS, snapshot_scan
 
 LIVE_K = 15
 HISTORY_K = 15
@@ -161,8 +161,3 @@ def lambda_reconcile(live: DataFrame, archive_window: DataFrame) -> DataFrame:
                                    F.sum("archive_edits").cast("long").alias("archive_edits"))
     return agg.withColumn("difference", F.col("live_edits") - F.col("archive_edits"))
 
-
-__all__ = ["latest_epoch", "health_status", "snapshot_sum", "live_counts", "snapshot_current_state",
-           "window_top", "live_top", "kpi_hottest", "kpi_active", "lambda_merge", "merged_top",
-           "live_leaderboard_true", "dashboard_panels", "api_board", "display_labels", "lambda_reconcile",
-           "latest_epoch_value"]

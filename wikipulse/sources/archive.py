@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.functions.json_fields import event_columns, event_struct_json, parse_object
-from wikipulse.schema import ARCHIVE_SCHEMA, EVENT_NAMES, EVENT_SCHEMA, PARTITION_FIELDS
+from wikipulse.schema import ARCHIVE_SCHEMA, EVENT_NAMES, PARTITION_FIELDS
 
 # One complete JSON object, nested objects allowed one level deep: runs of non-brace,
 # non-quote characters, whole string literals (escapes included) or a flat inner object,
@@ -75,6 +75,3 @@ def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive with Spark's JSON reader and the fixed schema, as batch jobs do."""
     return spark.read.schema(ARCHIVE_SCHEMA).json(path)
 
-
-__all__ = ["json_scan", "concatenated_json_scan", "write_archive", "read_archive", "read_json_archive",
-           "archive_lines", "EVENT_SCHEMA"]
