@@ -38,8 +38,8 @@ def _bound(value, fallback: Column) -> Column:
 
 def recent_counts(events: DataFrame, as_of=None, size: int = SIZE) -> DataFrame:
     """Per (wiki, title), events in ``[as_of - size, as_of)``; the range filter reaches
-    the Parquet scan."""
-    end = _bound(as_of, default_as_of(events))
+    the Parquet scan. ``as_of`` may be seconds or a column."""
+    end = as_of if isinstance(as_of, Column) else _bound(as_of, default_as_of(events))
     ts = F.col("timestamp")
     recent = usable(events).where((ts >= end - size) & (ts < end))
     return recent.groupBy(*PAIR).agg(F.count(F.lit(1)).cast("long").alias("recent_edits"))
@@ -59,24 +59,46 @@ def velocity_ratio(recent: Column, history: Column, as_of: Column, lo: Column, s
     return F.when((history > 0) & (span > 0), num / den)
 
 
+def _pair_match(left: DataFrame, right: DataFrame) -> Column:
+    """Null-safe equality on (wiki, title): NULL matches NULL, and '' stays distinct."""
+    return left["wiki"].eqNullSafe(right["r_wiki"]) & left["title"].eqNullSafe(right["r_title"])
+
+
+def _history_of(recent: DataFrame, archive_events: DataFrame, start: Column, end: Column, size: int) -> DataFrame:
+    """Per recent pair, its archived events in ``[start, end - size)``.
+
+    The archive is first reduced to the recent pairs by a left-semi join: the recent side
+    is one window of pairs, so adaptive execution measures it and broadcasts it when it is
+    small, and only rows of those pairs are aggregated and shuffled. Beyond the size limit
+    the join falls back to a shuffle on the pair.
+    """
+    keys = recent.select(F.col("wiki").alias("r_wiki"), F.col("title").alias("r_title"))
+    ts = F.col("timestamp")
+    window = usable(archive_events).where((ts >= start) & (ts < end - size)).select(*PAIR, "timestamp")
+    history = window.join(keys, _pair_match(window, keys), "left_semi")
+    return history.groupBy(*PAIR).agg(F.count(F.lit(1)).cast("long").alias("history_edits"))
+
+
+def _with_history(recent: DataFrame, history: DataFrame, end: Column, start: Column, size: int) -> DataFrame:
+    h = history.select(F.col("wiki").alias("r_wiki"), F.col("title").alias("r_title"), "history_edits")
+    joined = recent.join(h, _pair_match(recent, h), "left")
+    hist = F.coalesce(F.col("history_edits"), F.lit(0)).cast("long")
+    return joined.select(*PAIR, F.col("recent_edits").cast("long").alias("recent_edits"), hist.alias("history_edits"),
+                         velocity_ratio(F.col("recent_edits"), hist, end, start, size).alias("velocity_ratio"))
+
+
 def edit_velocity(events: DataFrame, as_of=None, size: int = SIZE, lo=None) -> DataFrame:
     """Every (wiki, title) with events in the last ``size`` seconds, its history count in
     ``[lo, as_of - size)`` and the ratio of the two rates.
 
-    One scan and one aggregate: both counts are conditional counts of the same group, so
-    the shuffle carries only map-side-combined per-pair counters and nothing is joined.
+    Recent pairs come from a range-filtered scan; history is counted only for those pairs
+    (see :func:`_history_of`), so the work beyond one scan grows with recent activity, not
+    with the number of pages ever edited.
     """
     end = _bound(as_of, default_as_of(events))
     start = _bound(lo, first_minute(events))
-    ts = F.col("timestamp")
-    agg = usable(events).groupBy(*PAIR).agg(
-        F.count_if((ts >= end - size) & (ts < end)).cast("long").alias("recent_edits"),
-        F.count_if((ts >= start) & (ts < end - size)).cast("long").alias("history_edits"),
-    )
-    hot = agg.where(F.col("recent_edits") >= 1)
-    return hot.select(*PAIR, "recent_edits", "history_edits",
-                      velocity_ratio(F.col("recent_edits"), F.col("history_edits"), end, start, size)
-                      .alias("velocity_ratio"))
+    recent = recent_counts(events, end, size)
+    return _with_history(recent, _history_of(recent, events, start, end, size), end, start, size)
 
 
 def trending_report(events: DataFrame, as_of=None, size: int = SIZE, k: int = K) -> DataFrame:
@@ -90,22 +112,9 @@ def velocity_against_history(recent: DataFrame, archive_events: DataFrame, as_of
                               size: int = SIZE) -> DataFrame:
     """Recent per-pair counts (wiki, title, recent_edits) for the window ending at
     ``as_of``, against each pair's history in the archive from its first minute ``lo`` to
-    ``as_of - size``.
-
-    The recent side is one window of pairs and small; it is left-joined to the archive's
-    per-pair history on null-safe keys, and adaptive execution broadcasts it only when its
-    measured size allows, else shuffles both sides.
-    """
+    ``as_of - size``."""
     start = first_minute(archive_events)
-    ts = F.col("timestamp")
-    history = (usable(archive_events).where((ts >= start) & (ts < as_of - size))
-               .groupBy(*PAIR).agg(F.count(F.lit(1)).cast("long").alias("history_edits")))
-    h = history.withColumnRenamed("wiki", "h_wiki").withColumnRenamed("title", "h_title")
-    cond = recent["wiki"].eqNullSafe(h["h_wiki"]) & recent["title"].eqNullSafe(h["h_title"])
-    joined = recent.join(h, cond, "left")
-    hist = F.coalesce(F.col("history_edits"), F.lit(0)).cast("long")
-    return joined.select(*PAIR, F.col("recent_edits").cast("long").alias("recent_edits"), hist.alias("history_edits"),
-                         velocity_ratio(F.col("recent_edits"), hist, as_of, start, size).alias("velocity_ratio"))
+    return _with_history(recent, _history_of(recent, archive_events, start, as_of, size), as_of, start, size)
 
 
 def velocity_live_vs_archive(live_events: DataFrame, archive_events: DataFrame, size: int = SIZE) -> DataFrame:
