@@ -9,11 +9,16 @@ information to tell the three cases a payload field can be in:
 
 A value of the wrong JSON type (``"namespace": "x"``, ``"title": 12``) becomes NULL instead of
 being coerced, and nothing here runs in Python.
+
+:func:`decode_events` decodes in three projections (parse, look up the eight keys, type
+them). Keeping the parsed object and the looked-up values as columns means each payload
+is parsed once per row; written as one nested expression, the conditional branches would
+defeat common-subexpression elimination and parse it once per field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,9 +38,12 @@ def _accepted_types(dtype: T.DataType) -> tuple[str, ...]:
 
 
 def parse_object(text: Column) -> Column:
-    """The payload as a VARIANT when it is a strict JSON object, else NULL."""
-    parsed = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    """The payload as a VARIANT when it is a strict JSON object, else NULL.
+
+    Valid JSON whose first non-blank character is ``{`` is an object, so the text is only
+    parsed when it starts that way.
+    """
+    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
 
 
 def typed_field(obj: Column, name: str, dtype: T.DataType, fill_default: bool) -> Column:
@@ -57,6 +65,30 @@ def event_columns(obj: Column, fill_defaults: bool = False) -> list[Column]:
     return [typed_field(obj, name, dtype, fill_defaults) for name, dtype in EVENT_FIELDS]
 
 
+def _typed_from_raw(raw: Column, is_object: Column, name: str, dtype: T.DataType, fill_default: bool) -> Column:
+    ok = F.schema_of_variant(raw).isin(*_accepted_types(dtype))
+    value = F.when(ok, F.try_variant_get(raw, "$", dtype.simpleString()))
+    if fill_default:
+        value = F.when(is_object & raw.isNull(), F.lit(FIELD_DEFAULTS[name]).cast(dtype)).otherwise(value)
+    return value.cast(dtype).alias(name)
+
+
+def decode_events(df: DataFrame, text: Column, keep: tuple[str, ...] = (), fill_defaults: bool = False,
+                  object_flag: str | None = None) -> DataFrame:
+    """``df`` with its JSON text decoded into the eight event fields after ``keep``.
+
+    Rows whose text is not a JSON object get NULL in every field (or are still returned,
+    flagged false in ``object_flag`` when a flag name is given).
+    """
+    parsed = df.select(*keep, parse_object(text).alias("_obj"))
+    raw = parsed.select(*keep, F.col("_obj").isNotNull().alias("_is_obj"),
+                        *[F.try_variant_get(F.col("_obj"), f"$['{n}']", "variant").alias(f"_raw_{n}")
+                          for n, _ in EVENT_FIELDS])
+    fields = [_typed_from_raw(F.col(f"_raw_{n}"), F.col("_is_obj"), n, t, fill_defaults) for n, t in EVENT_FIELDS]
+    flag = [F.col("_is_obj").alias(object_flag)] if object_flag else []
+    return raw.select(*keep, *fields, *flag)
+
+
 def event_struct_json(columns: list[str] | None = None) -> Column:
     """Serialise event columns as one JSON object, writing NULL as JSON null."""
     names = columns or [n for n, _ in EVENT_FIELDS]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.functions.json_fields import event_columns, event_struct_json, parse_object
+from wikipulse.functions.json_fields import decode_events, event_struct_json
 from wikipulse.schema import ARCHIVE_SCHEMA, EVENT_NAMES, PARTITION_FIELDS
 
 # One complete JSON object, nested objects allowed one level deep: runs of non-brace,
@@ -17,8 +17,9 @@ _FLAT = r'\{(?:[^{}"]++|' + _STRING + r')*+\}'
 OBJECT_PATTERN = r'\{(?:[^{}"]++|' + _STRING + '|' + _FLAT + r')*+\}'
 
 
-def _partition_columns() -> list[F.Column]:
-    return [F.col(p).cast("int").alias(p) for p in PARTITION_FIELDS]
+def _with_partitions(decoded: DataFrame) -> DataFrame:
+    """Event fields first, then the delivery partition as ints."""
+    return decoded.select(*EVENT_NAMES, *[F.col(p).cast("int").alias(p) for p in PARTITION_FIELDS])
 
 
 def json_scan(blobs: DataFrame) -> DataFrame:
@@ -31,8 +32,7 @@ def json_scan(blobs: DataFrame) -> DataFrame:
     lines = blobs.select(F.explode(F.split(F.col("body"), "\r\n|\r|\n")).alias("line"), *PARTITION_FIELDS)
     lines = lines.where(F.length(F.trim(F.col("line"))) > 0)
     first = F.regexp_extract(F.col("line"), r"^\s*(" + OBJECT_PATTERN + ")", 1)
-    obj = parse_object(F.nullif(first, F.lit("")))
-    return lines.select(*event_columns(obj), *_partition_columns())
+    return _with_partitions(decode_events(lines, F.nullif(first, F.lit("")), PARTITION_FIELDS))
 
 
 def concatenated_json_scan(blobs: DataFrame) -> DataFrame:
@@ -43,8 +43,7 @@ def concatenated_json_scan(blobs: DataFrame) -> DataFrame:
     """
     objects = blobs.select(F.explode(F.regexp_extract_all(F.col("body"), F.lit(OBJECT_PATTERN), 0)).alias("obj_text"),
                            *PARTITION_FIELDS)
-    obj = parse_object(F.col("obj_text"))
-    return objects.select(*event_columns(obj), *_partition_columns())
+    return _with_partitions(decode_events(objects, F.col("obj_text"), PARTITION_FIELDS))
 
 
 def archive_lines(events: DataFrame) -> DataFrame:
@@ -67,8 +66,7 @@ def write_archive(events: DataFrame, path: str, mode: str = "append") -> None:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON-lines archive back with the fixed schema (no inference pass)."""
     text = spark.read.text(path)
-    obj = parse_object(F.col("value"))
-    return text.select(*event_columns(obj), *_partition_columns())
+    return _with_partitions(decode_events(text, F.col("value"), PARTITION_FIELDS))
 
 
 def read_json_archive(spark: SparkSession, path: str) -> DataFrame:

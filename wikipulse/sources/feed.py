@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikipulse.functions.json_fields import event_columns, parse_object
+from wikipulse.functions.json_fields import decode_events, parse_object
 
 DATA_PREFIX = "data:"
 
@@ -43,10 +43,11 @@ def normalize_events(payloads: DataFrame) -> DataFrame:
     Absent keys take their defaults ('' / false / -1 / 0), explicit nulls stay NULL, values
     of the wrong JSON type become NULL and every other key is dropped.
     """
-    parsed = _with_object(payloads)
-    extra = [c for c in payloads.columns if c not in ("line_id", "payload", "_obj")]
-    return (parsed.where(F.col("_obj").isNotNull())
-                  .select("line_id", *event_columns(F.col("_obj"), fill_defaults=True), *extra))
+    extra = tuple(c for c in payloads.columns if c not in ("line_id", "payload"))
+    decoded = decode_events(payloads, F.col("payload"), ("line_id",) + extra, fill_defaults=True,
+                            object_flag="_is_obj")
+    return decoded.where(F.col("_is_obj")).select("line_id", *[n for n in decoded.columns
+                                                               if n not in ("line_id", "_is_obj") + extra], *extra)
 
 
 def reject_malformed(payloads: DataFrame) -> DataFrame:

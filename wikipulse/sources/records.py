@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.functions.json_fields import event_columns, event_struct_json, parse_object
+from wikipulse.functions.json_fields import decode_events, event_struct_json, parse_object
 from wikipulse.schema import EVENT_NAMES, RECORD_SCHEMA, UNKNOWN_KEY
 
 
@@ -20,8 +20,7 @@ def decode_payload(records: DataFrame, data_col: str = "data", keep: tuple[str,
     Absent or null keys and wrongly typed values give NULL; a payload that is not a JSON
     object (truncated, empty, an array) gives NULL in all eight fields.
     """
-    obj = parse_object(payload_text(data_col))
-    return records.select(*keep, *event_columns(obj, fill_defaults=False))
+    return decode_events(records, payload_text(data_col), keep)
 
 
 def record_quarantine(records: DataFrame, data_col: str = "data") -> DataFrame:
