@@ -22,23 +22,17 @@ def flatten_window(counts: DataFrame, window_col: str = "window") -> DataFrame:
                          F.col(f"{window_col}.end").alias("window_end"), *others)
 
 
-def write_epoch(batch: DataFrame, epoch: int, path: str) -> bool:
-    """Store one micro-batch's rows as folder ``epoch=N`` under ``path``.
+def write_epoch(batch: DataFrame, epoch: int, path: str) -> None:
+    """Store one micro-batch's rows as folder ``epoch=N`` under ``path``, in one write.
 
-    Identical repeated rows are stored once, empty batches write nothing, and a retried
-    epoch replaces its earlier folder (dynamic partition overwrite touches only ``epoch=N``).
-    Spark's commit protocol publishes the files and ``_SUCCESS`` only after every task has
-    finished. Returns whether anything was written.
+    Update-mode output holds each (window, key) once per batch; a retried epoch replaces
+    its earlier folder (dynamic partition overwrite touches only ``epoch=N``), and an
+    empty batch creates no folder. Spark's commit protocol publishes the files only after
+    every task has finished, so readers never see half an epoch.
     """
-    rows = batch.distinct().withColumn("epoch", F.lit(int(epoch)).cast("long")).persist()
-    try:
-        if rows.isEmpty():
-            return False
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("epoch").parquet(path))
-        return True
-    finally:
-        rows.unpersist()
+    rows = batch.withColumn("epoch", F.lit(int(epoch)).cast("long"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(path))
 
 
 def snapshot_writer(path: str):
