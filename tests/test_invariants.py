@@ -128,3 +128,14 @@ def test_rate_deviation_scores_last_day_against_baseline(spark):
     for r in rows:
         if r.z_score is not None:
             assert math.isfinite(r.z_score)
+
+
+def test_editor_sessions_match_session_windows(spark):
+    events = tables.archive(spark, dataset("sf0.01"))
+    from wikipulse.operators.sessions import editor_sessions
+    got = {(r.user, r.session_start): (r.edits, r.duration_seconds) for r in editor_sessions(events).collect()}
+    known = events.where((F.col("user") != "") & (F.col("timestamp") > 0))
+    native = (known.groupBy("user", F.session_window(F.timestamp_seconds("timestamp"), "30 minutes"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
+                   .collect())
+    assert {(r.user, r.session_window.start): (r.n, r.hi - r.lo) for r in native} == got

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wikipulse.functions.time import event_time as _event_time
-from wikipulse.operators import audit, baseline, counts, editors, sketches, trends, windows
+from wikipulse.operators import audit, baseline, counts, editors, sessions, sketches, trends, windows
 from wikipulse.sources import tables
 from wikipulse.sources.records import keyed_encode as _keyed_encode
 from wikipulse.sources.views import json_export as _json_export
@@ -189,3 +189,8 @@ def expected_rate_baseline(spark: SparkSession, root: str) -> DataFrame:
 def rate_deviation(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
     """Last day's hourly counts per wiki scored against the expected-rate baseline."""
     return baseline.recent_rate_deviation(spark, _archive(spark, root), hours)
+
+
+def editor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per editor, activity sessions separated by 30 minutes without events."""
+    return sessions.editor_sessions(_archive(spark, root))
