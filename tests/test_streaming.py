@@ -88,3 +88,18 @@ def test_update_rows_are_cumulative_changes(spark):
     in_last = {int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) - T0: r.edit_count
                for r in rows if r.chunk_minute == last_chunk}
     assert in_last == {120: 2}
+
+
+def test_chunked_state_keeps_only_recent_epochs(spark, scratch_dir):
+    import os
+    landing = f"{scratch_dir}/retention-landing"
+    layout = SpeedLayout(f"{scratch_dir}/retention-speed")
+    for k in range(3):
+        _records(spark, k, FILES[k], seq0=10 * k).write.parquet(f"{landing}/f{k}")
+    query = chunked.start_chunked_speed_layer(
+        stream_source(spark, f"{landing}/*", options={"maxFilesPerTrigger": "1"}), layout, "availableNow")
+    query.awaitTermination()
+    kept = sorted(int(d.split("=")[1]) for d in os.listdir(f"{layout.root}/state/counts"))
+    last = max(r.epoch for r in spark.read.parquet(layout.snapshots).select("epoch").distinct().collect())
+    assert kept == [last - 1, last] and last >= 2
+    assert _as_dict(chunked.final_counts(chunked.emitted_rows(spark, layout))) == EXPECTED

@@ -104,8 +104,21 @@ def apply_chunks(batch: DataFrame, counts: DataFrame, mark: DataFrame, size: int
     return emitted, new_counts, new_mark
 
 
-def chunked_writer(layout: SpeedLayout, size: int = 300, slide: int = 60, delay: int = 30):
-    """The ``foreachBatch`` callback: apply one batch, write its snapshot and the state."""
+def _delete_dir(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def chunked_writer(layout: SpeedLayout, size: int = 300, slide: int = 60, delay: int = 30, keep: int = 2):
+    """The ``foreachBatch`` callback: apply one batch, write its snapshot and the state.
+
+    State of epoch ``N`` is only read by epoch ``N + 1`` (or by a replay of it), so once
+    epoch ``N`` is written, state folders older than the last ``keep`` epochs that this
+    writer wrote itself in this run are removed; folders of earlier runs are left alone.
+    """
+    written: list[int] = []
+
     def _write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         counts = _read_or_empty(spark, _state_path(layout, "counts", epoch_id - 1), COUNTS_SCHEMA)
@@ -118,6 +131,12 @@ def chunked_writer(layout: SpeedLayout, size: int = 300, slide: int = 60, delay:
                     .partitionBy("epoch").parquet(layout.snapshots))
             new_counts.write.mode("overwrite").parquet(_state_path(layout, "counts", epoch_id))
             new_mark.write.mode("overwrite").parquet(_state_path(layout, "mark", epoch_id))
+            written.append(int(epoch_id))
+            while len(written) > keep:
+                old = written.pop(0)
+                if old < epoch_id - 1:
+                    for kind in ("counts", "mark"):
+                        _delete_dir(spark, _state_path(layout, kind, old))
         finally:
             for df in cached:
                 df.unpersist()
