@@ -100,6 +100,21 @@ def test_chunked_state_keeps_only_recent_epochs(spark, scratch_dir):
         stream_source(spark, f"{landing}/*", options={"maxFilesPerTrigger": "1"}), layout, "availableNow")
     query.awaitTermination()
     kept = sorted(int(d.split("=")[1]) for d in os.listdir(f"{layout.root}/state/counts"))
-    last = max(r.epoch for r in spark.read.parquet(layout.snapshots).select("epoch").distinct().collect())
+    last = max(p["batchId"] for p in query.recentProgress)
     assert kept == [last - 1, last] and last >= 2
     assert _as_dict(chunked.final_counts(chunked.emitted_rows(spark, layout))) == EXPECTED
+
+
+def test_chunk_split_across_batches_keeps_its_watermark(spark):
+    """A late record in the continuation of a split chunk still finds its window's count."""
+    first = _records(spark, 0, [("a", 10)]).unionByName(_records(spark, 1, [("a", 400)], 10))
+    cont = _records(spark, 1, [("a", 130)], 20)
+    empty_counts = spark.createDataFrame([], chunked.COUNTS_SCHEMA)
+    empty_mark = spark.createDataFrame([], chunked.MARK_SCHEMA)
+    _, counts, mark = chunked.apply_chunks(first, empty_counts, empty_mark)
+    emitted, _, _ = chunked.apply_chunks(cont, counts.cache(), mark.cache())
+    got = {int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) - T0: r.edit_count
+           for r in emitted.collect()}
+    whole = _as_dict(chunked.final_counts(chunked.replay_updates(spark, first.unionByName(cont))))
+    assert got == {s: whole[("a", s)] for s in got}
+    assert got[0] == 2

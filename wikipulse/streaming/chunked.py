@@ -13,10 +13,12 @@ arrival minute ("chunk") instead:
 Each micro-batch may hold any number of whole or partial chunks. ``foreachBatch`` applies
 the rule to the batch with Spark joins and aggregates, against state written by the
 previous epoch: the open windows' counts and the watermark marks, as Parquet under
-``state/epoch=N``. Epoch ``N`` reads only ``epoch=N-1`` and overwrites its own folders, so
-a replayed epoch after a failure rewrites the same result, and the stream checkpoint
-guarantees each landed file is processed by exactly one committed epoch. Windows whose
-end falls at or below the watermark are final and leave the state.
+``state/counts/epoch=N`` and ``state/mark/epoch=N``. Epoch ``N`` reads the newest state
+below ``N`` and overwrites its own folders, so a replayed epoch after a failure rewrites
+the same result, and the stream checkpoint guarantees each landed file is processed by
+exactly one committed epoch. Windows whose end falls at or below the watermark of the
+last chunk seen are final and leave the state (a chunk split across two micro-batches
+continues under that watermark).
 """
 
 from __future__ import annotations
@@ -40,13 +42,31 @@ def _state_path(layout: SpeedLayout, kind: str, epoch: int) -> str:
     return f"{layout.root}/state/{kind}/epoch={epoch}"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _previous_state_epoch(spark: SparkSession, layout: SpeedLayout, epoch: int) -> int | None:
+    """The newest epoch below ``epoch`` whose mark state was written (usually epoch - 1)."""
+    hpath, fs = _fs(spark, f"{layout.root}/state/mark/epoch={epoch - 1}")
+    if epoch > 0 and fs.exists(hpath):
+        return epoch - 1
+    root, fs = _fs(spark, f"{layout.root}/state/mark")
+    if not fs.exists(root):
+        return None
+    found = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
+             if st.getPath().getName().startswith("epoch=")]
+    below = [e for e in found if e < epoch]
+    return max(below) if below else None
+
+
+def _read_state(spark: SparkSession, layout: SpeedLayout, kind: str, epoch: int | None,
+                schema: T.StructType) -> DataFrame:
+    if epoch is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_state_path(layout, kind, epoch))
 
 
 def apply_chunks(batch: DataFrame, counts: DataFrame, mark: DataFrame, size: int = 300, slide: int = 60,
@@ -96,7 +116,7 @@ def apply_chunks(batch: DataFrame, counts: DataFrame, mark: DataFrame, size: int
     last = marks.agg(F.max("chunk")).scalar()
     new_mark = marks.where(F.col("chunk") == last).select(
         F.col("chunk").alias("last_chunk"), F.col("before").alias("max_before_last"), F.col("cmax").alias("max_last"))
-    watermark_after = marks.agg(F.greatest(F.max("before"), F.max("cmax"))).scalar() - delay
+    watermark_after = new_mark.agg(F.max("max_before_last")).scalar() - delay
     totals = counted.groupBy("start", "wiki").agg(F.sum("n").alias("edit_count"))
     new_counts = (counts.unionByName(totals.select("start", "wiki", "edit_count"))
                         .groupBy("start", "wiki").agg(F.sum("edit_count").cast("long").alias("edit_count"))
@@ -105,9 +125,8 @@ def apply_chunks(batch: DataFrame, counts: DataFrame, mark: DataFrame, size: int
 
 
 def _delete_dir(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
 
 
 def chunked_writer(layout: SpeedLayout, size: int = 300, slide: int = 60, delay: int = 30, keep: int = 2):
@@ -121,8 +140,9 @@ def chunked_writer(layout: SpeedLayout, size: int = 300, slide: int = 60, delay:
 
     def _write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        counts = _read_or_empty(spark, _state_path(layout, "counts", epoch_id - 1), COUNTS_SCHEMA)
-        mark = _read_or_empty(spark, _state_path(layout, "mark", epoch_id - 1), MARK_SCHEMA)
+        previous = _previous_state_epoch(spark, layout, int(epoch_id))
+        counts = _read_state(spark, layout, "counts", previous, COUNTS_SCHEMA)
+        mark = _read_state(spark, layout, "mark", previous, MARK_SCHEMA)
         cached: list[DataFrame] = []
         try:
             emitted, new_counts, new_mark = apply_chunks(batch, counts, mark, size, slide, delay, cache=cached)
@@ -131,6 +151,7 @@ def chunked_writer(layout: SpeedLayout, size: int = 300, slide: int = 60, delay:
                     .partitionBy("epoch").parquet(layout.snapshots))
             new_counts.write.mode("overwrite").parquet(_state_path(layout, "counts", epoch_id))
             new_mark.write.mode("overwrite").parquet(_state_path(layout, "mark", epoch_id))
+            # The mark is written last: its presence marks the epoch's state as complete.
             written.append(int(epoch_id))
             while len(written) > keep:
                 old = written.pop(0)
