@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from wikipulse.operators import serving
 from wikipulse.plans.refresh_jobs import VIEW_FOLDERS, ingest_feed, refresh_views
-from wikipulse.session import fresh_dir
+from wikipulse.schema import SNAPSHOT_SCHEMA
+from wikipulse.session import fresh_dir, path_has_data
 from wikipulse.sources import tables
 from wikipulse.sources.archive import read_archive
 from wikipulse.sources.records import stream_source
@@ -48,7 +49,9 @@ def run_chain(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
 
     refresh_views(spark, read_archive(spark, f"{root}/archive"), f"{root}/views")
     history = spark.read.parquet(f"{root}/views/{VIEW_FOLDERS['wiki']}")
-    live = serving.snapshot_sum(read_snapshots(spark, layout.snapshots))
+    snaps = (read_snapshots(spark, layout.snapshots) if path_has_data(spark, layout.snapshots)
+             else spark.createDataFrame([], SNAPSHOT_SCHEMA))
+    live = serving.snapshot_sum(snaps)
     return serving.dashboard_panels(history, live)
 
 

@@ -29,10 +29,9 @@ def refresh_views(spark: SparkSession, events: DataFrame, path: str) -> DataFram
     to the shared folder (cutting lineage, surviving executor loss) and every view is
     derived from it. Returns the stored views stacked, read back.
     """
-    observed = Observation("archive")
-    fine = counts.fine_counts(events.observe(observed, F.count(F.lit(1)).alias("records")))
-    fine = fine.checkpoint(eager=True)
-    log.info("batch views: %s archived records", observed.get.get("records"))
+    fine = counts.fine_counts(events).checkpoint(eager=True)
+    total = fine.agg(F.coalesce(F.sum("total_edits"), F.lit(0))).first()[0]
+    log.info("batch views: %s archived records", total)
     stacked = counts.views_from_fine(fine)
     for view, folder in VIEW_FOLDERS.items():
         keys = counts.VIEW_KEYS[view]

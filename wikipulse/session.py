@@ -64,3 +64,20 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def path_has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and holds at least one data file (not only ``_`` / ``.``
+    bookkeeping files), checked on the file system without reading any data."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    base = fs.makeQualified(hpath).toUri().getPath().rstrip("/")
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        rel = files.next().getPath().toUri().getPath()[len(base):]
+        if not any(part.startswith(("_", ".")) for part in rel.split("/") if part):
+            return True
+    return False

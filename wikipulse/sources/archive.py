@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wikipulse.functions.json_fields import decode_events, event_struct_json
 from wikipulse.schema import ARCHIVE_SCHEMA, EVENT_NAMES, PARTITION_FIELDS
+from wikipulse.session import path_has_data
 
 # One complete JSON object, nested objects allowed one level deep: runs of non-brace,
 # non-quote characters, whole string literals (escapes included) or a flat inner object,
@@ -64,7 +65,10 @@ def write_archive(events: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON-lines archive back with the fixed schema (no inference pass)."""
+    """Read a JSON-lines archive back with the fixed schema (no inference pass); an
+    archive without records reads as an empty frame of that schema."""
+    if not path_has_data(spark, path):
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
     text = spark.read.text(path)
     return _with_partitions(decode_events(text, F.col("value"), PARTITION_FIELDS))
 

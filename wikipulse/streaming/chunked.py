@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from wikipulse.session import path_has_data
 from wikipulse.sources.records import decode_payload
 from wikipulse.streaming.speed_layer import SpeedLayout
 
@@ -172,10 +173,17 @@ def start_chunked_speed_layer(records: DataFrame, layout: SpeedLayout, trigger:
     return writer.start()
 
 
+EMITTED_SCHEMA = T.StructType([T.StructField("chunk_minute", T.TimestampType()),
+                               T.StructField("window_start", T.TimestampType()),
+                               T.StructField("window_end", T.TimestampType()),
+                               T.StructField("wiki", T.StringType()), T.StructField("edit_count", T.LongType())])
+
+
 def emitted_rows(spark: SparkSession, layout: SpeedLayout) -> DataFrame:
-    """Every row the job emitted, across its epoch snapshots."""
-    return spark.read.parquet(layout.snapshots).select("chunk_minute", "window_start", "window_end", "wiki",
-                                                       "edit_count")
+    """Every row the job emitted, across its epoch snapshots (none when it emitted none)."""
+    if not path_has_data(spark, layout.snapshots):
+        return spark.createDataFrame([], EMITTED_SCHEMA)
+    return spark.read.parquet(layout.snapshots).select(*EMITTED_SCHEMA.names)
 
 
 def replay_updates(spark: SparkSession, records: DataFrame, size: int = 300, slide: int = 60,
