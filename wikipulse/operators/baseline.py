@@ -25,7 +25,7 @@ def expected_rate_baseline(spark: SparkSession, events: DataFrame) -> DataFrame:
     hour_ts = F.timestamp_seconds("h")
     per_slot = (hourly.groupBy("wiki", _iso_weekday(hour_ts).alias("weekday"), F.hour(hour_ts).alias("hour_of_day"))
                       .agg(F.sum("n").cast("long").alias("total_edits"),
-                           F.sum(F.col("n") * F.col("n")).cast("double").alias("sum_sq")))
+                           F.sum(F.col("n").cast("decimal(38,0)") * F.col("n")).alias("sum_sq")))
     span = timed.agg(F.floor(F.min("timestamp") / HOUR).alias("lo"), F.floor(F.max("timestamp") / HOUR).alias("hi"))
     hours = (spark.range(0, 1).select(F.explode(F.sequence(span.select("lo").scalar(), span.select("hi").scalar()))
                                       .alias("hh")))
@@ -34,7 +34,11 @@ def expected_rate_baseline(spark: SparkSession, events: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).cast("long").alias("slot_hours")))
     joined = per_slot.join(slots, ["weekday", "hour_of_day"], "inner")
     mean = F.col("total_edits") / F.col("slot_hours")
-    var = F.greatest(F.col("sum_sq") / F.col("slot_hours") - mean * mean, F.lit(0.0))
+    # n * sum(x^2) - (sum x)^2 in exact decimal arithmetic: zero for a constant slot.
+    big = "decimal(38,0)"
+    spread = (F.col("slot_hours").cast(big) * F.col("sum_sq")
+              - F.col("total_edits").cast(big) * F.col("total_edits").cast(big))
+    var = spread.cast("double") / (F.col("slot_hours").cast("double") * F.col("slot_hours").cast("double"))
     return joined.select("wiki", "weekday", "hour_of_day", "slot_hours", "total_edits",
                          mean.alias("expected_edits_per_hour"), F.sqrt(var).alias("stddev_edits_per_hour"))
 
