@@ -1,4 +1,4 @@
-"""Expected edit rate per wiki by weekday and hour of day, to judge current velocity.
+"""Expected edit rate per wiki by weekday and hour of day, to tell whether current velocity is unusual.
 
 For each wiki and (ISO weekday, UTC hour) slot: how many such hours the archive spans,
 the events in them, and the mean and standard deviation of events per hour, counting
