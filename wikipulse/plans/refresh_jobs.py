@@ -72,6 +72,14 @@ def archive_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return archive_io.read_archive(spark, path)
 
 
+def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Raw archive objects split into records and compacted into a day-partitioned
+    Parquet archive sorted by event time, read back."""
+    path = fresh_dir(spark, "compacted-archive")
+    archive_io.compact_archive(archive_io.concatenated_json_scan(tables.archive_blobs(spark, root)), path)
+    return archive_io.read_compacted_archive(spark, path)
+
+
 def snapshot_write(spark: SparkSession, root: str) -> DataFrame:
     """Stored micro-batch outputs written as epoch folders, read back."""
     path = fresh_dir(spark, "snapshots")

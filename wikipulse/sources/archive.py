@@ -77,3 +77,25 @@ def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive with Spark's JSON reader and the fixed schema, as batch jobs do."""
     return spark.read.schema(ARCHIVE_SCHEMA).json(path)
 
+
+
+def compact_archive(events: DataFrame, path: str) -> None:
+    """Write archive events as Parquet under ``year=/month=/day=``, each day's files sorted
+    by event time, replacing only the days present in ``events``.
+
+    Columnar files let batch jobs read only the columns they use, and time-sorted row
+    groups let range filters on ``timestamp`` (trends, velocity, reconciliation) skip most
+    of a day. The rebalance hint lets adaptive execution split a heavy day over several
+    files instead of one task.
+    """
+    (events.hint("rebalance", *PARTITION_FIELDS)
+           .sortWithinPartitions(*PARTITION_FIELDS, "timestamp")
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*PARTITION_FIELDS).parquet(path))
+
+
+def read_compacted_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Read a compacted archive with the fixed schema; empty when it holds no records."""
+    if not path_has_data(spark, path):
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_SCHEMA.names)
