@@ -56,9 +56,12 @@ def write_archive(events: DataFrame, path: str, mode: str = "append") -> None:
     """Write events as JSON lines under ``year=/month=/day=``.
 
     ``mode="append"`` adds new files beside delivered ones; ``"overwrite"`` with dynamic
-    partition overwrite replaces only the days present in ``events``.
+    partition overwrite replaces only the days present in ``events``. Rows are clustered
+    by day first (a rebalance hint), so each day gets few files and a heavy day is split
+    over several tasks.
     """
-    writer = archive_lines(events).write.partitionBy(*PARTITION_FIELDS).mode(mode)
+    lines = archive_lines(events).hint("rebalance", *PARTITION_FIELDS)
+    writer = lines.write.partitionBy(*PARTITION_FIELDS).mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.text(path)
