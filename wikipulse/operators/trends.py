@@ -46,10 +46,23 @@ def recent_counts(events: DataFrame, as_of=None, size: int = SIZE) -> DataFrame:
 
 
 def trending_titles(events: DataFrame, as_of=None, size: int = SIZE, k: int = K) -> DataFrame:
-    """The ``k`` (wiki, title) pairs with most events in the window before ``as_of``."""
+    """The ``k`` (wiki, title) pairs with most events in the window before ``as_of``
+    (seconds or a column)."""
     return top_k(recent_counts(events, as_of, size), k, "recent_edits", *PAIR).select(*PAIR, "recent_edits")
 
 
+def trending_in_namespaces(events: DataFrame, namespaces: tuple[int, ...] = (0,), as_of=None,
+                           size: int = SIZE, k: int = K) -> DataFrame:
+    """Trending titles among pages of the given namespaces (0: articles).
+
+    ``as_of`` still comes from all usable events, so the board shows the same five
+    minutes as the unrestricted one; the namespace filter reaches the Parquet scan.
+    """
+    end = _bound(as_of, default_as_of(events))
+    pages = events.where(F.col("namespace").isin(*namespaces))
+    return trending_titles(pages, end, size, k)
+
+
 def velocity_ratio(recent: Column, history: Column, as_of: Column, lo: Column, size: int) -> Column:
     """(recent / size) / (history / (as_of - size - lo)) in one exact division; NULL when
     there is no history or no history span."""

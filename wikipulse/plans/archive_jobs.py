@@ -194,3 +194,8 @@ def rate_deviation(spark: SparkSession, root: str, hours: int = 24) -> DataFrame
 def editor_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Per editor, activity sessions separated by 30 minutes without events."""
     return sessions.editor_sessions(_archive(spark, root))
+
+
+def trending_articles(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """The ``k`` article pages (namespace 0) with most events in the last five minutes."""
+    return trends.trending_in_namespaces(_archive(spark, root), (0,), k=k)
