@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikipulse.functions.json_fields import decode_events, parse_object
+from wikipulse.schema import EVENT_NAMES
 
 DATA_PREFIX = "data:"
 
@@ -46,8 +47,7 @@ def normalize_events(payloads: DataFrame) -> DataFrame:
     extra = tuple(c for c in payloads.columns if c not in ("line_id", "payload"))
     decoded = decode_events(payloads, F.col("payload"), ("line_id",) + extra, fill_defaults=True,
                             object_flag="_is_obj")
-    return decoded.where(F.col("_is_obj")).select("line_id", *[n for n in decoded.columns
-                                                               if n not in ("line_id", "_is_obj") + extra], *extra)
+    return decoded.where(F.col("_is_obj")).select("line_id", *EVENT_NAMES, *extra)
 
 
 def reject_malformed(payloads: DataFrame) -> DataFrame:
