@@ -32,14 +32,14 @@ def first_minute(events: DataFrame) -> Column:
     return usable(events).agg(minute_floor(F.min("timestamp")).cast("long")).scalar()
 
 
-def _bound(value, fallback: Column) -> Column:
+def time_bound(value, fallback: Column) -> Column:
     return F.lit(int(value)).cast("long") if value is not None else fallback
 
 
 def recent_counts(events: DataFrame, as_of=None, size: int = SIZE) -> DataFrame:
     """Per (wiki, title), events in ``[as_of - size, as_of)``; the range filter reaches
     the Parquet scan. ``as_of`` may be seconds or a column."""
-    end = as_of if isinstance(as_of, Column) else _bound(as_of, default_as_of(events))
+    end = as_of if isinstance(as_of, Column) else time_bound(as_of, default_as_of(events))
     ts = F.col("timestamp")
     recent = usable(events).where((ts >= end - size) & (ts < end))
     return recent.groupBy(*PAIR).agg(F.count(F.lit(1)).cast("long").alias("recent_edits"))
@@ -58,7 +58,7 @@ def trending_in_namespaces(events: DataFrame, namespaces: tuple[int, ...] = (0,)
     ``as_of`` still comes from all usable events, so the board shows the same five
     minutes as the unrestricted one; the namespace filter reaches the Parquet scan.
     """
-    end = _bound(as_of, default_as_of(events))
+    end = time_bound(as_of, default_as_of(events))
     pages = events.where(F.col("namespace").isin(*namespaces))
     return trending_titles(pages, end, size, k)
 
@@ -77,8 +77,8 @@ def _pair_match(left: DataFrame, right: DataFrame) -> Column:
     return left["wiki"].eqNullSafe(right["r_wiki"]) & left["title"].eqNullSafe(right["r_title"])
 
 
-def _history_of(recent: DataFrame, archive_events: DataFrame, start: Column, end: Column, size: int) -> DataFrame:
-    """Per recent pair, its archived events in ``[start, end - size)``.
+def history_counts(recent: DataFrame, archive_events: DataFrame, start: Column, stop: Column) -> DataFrame:
+    """Per recent pair, its archived events in ``[start, stop)``.
 
     The archive is first reduced to the recent pairs by a left-semi join: the recent side
     is one window of pairs, so adaptive execution measures it and broadcasts it when it is
@@ -87,7 +87,7 @@ def _history_of(recent: DataFrame, archive_events: DataFrame, start: Column, end
     """
     keys = recent.select(F.col("wiki").alias("r_wiki"), F.col("title").alias("r_title"))
     ts = F.col("timestamp")
-    window = usable(archive_events).where((ts >= start) & (ts < end - size)).select(*PAIR, "timestamp")
+    window = usable(archive_events).where((ts >= start) & (ts < stop)).select(*PAIR, "timestamp")
     history = window.join(keys, _pair_match(window, keys), "left_semi")
     return history.groupBy(*PAIR).agg(F.count(F.lit(1)).cast("long").alias("history_edits"))
 
@@ -105,13 +105,13 @@ def edit_velocity(events: DataFrame, as_of=None, size: int = SIZE, lo=None) -> D
     ``[lo, as_of - size)`` and the ratio of the two rates.
 
     Recent pairs come from a range-filtered scan; history is counted only for those pairs
-    (see :func:`_history_of`), so the work beyond one scan grows with recent activity, not
+    (see :func:`history_counts`), so the work beyond one scan grows with recent activity, not
     with the number of pages ever edited.
     """
-    end = _bound(as_of, default_as_of(events))
-    start = _bound(lo, first_minute(events))
+    end = time_bound(as_of, default_as_of(events))
+    start = time_bound(lo, first_minute(events))
     recent = recent_counts(events, end, size)
-    return _with_history(recent, _history_of(recent, events, start, end, size), end, start, size)
+    return _with_history(recent, history_counts(recent, events, start, end - size), end, start, size)
 
 
 def trending_report(events: DataFrame, as_of=None, size: int = SIZE, k: int = K) -> DataFrame:
@@ -127,7 +127,7 @@ def velocity_against_history(recent: DataFrame, archive_events: DataFrame, as_of
     ``as_of``, against each pair's history in the archive from its first minute ``lo`` to
     ``as_of - size``."""
     start = first_minute(archive_events)
-    return _with_history(recent, _history_of(recent, archive_events, start, as_of, size), as_of, start, size)
+    return _with_history(recent, history_counts(recent, archive_events, start, as_of - size), as_of, start, size)
 
 
 def velocity_live_vs_archive(live_events: DataFrame, archive_events: DataFrame, size: int = SIZE) -> DataFrame:

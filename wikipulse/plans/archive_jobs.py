@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wikipulse.functions.time import event_time as _event_time
-from wikipulse.operators import audit, baseline, counts, editors, sessions, sketches, trends, windows
+from wikipulse.operators import alerts, audit, baseline, counts, editors, sessions, sketches, trends, windows
 from wikipulse.sources import tables
 from wikipulse.sources.records import keyed_encode as _keyed_encode
 from wikipulse.sources.views import json_export as _json_export
@@ -199,3 +199,9 @@ def editor_sessions(spark: SparkSession, root: str) -> DataFrame:
 def trending_articles(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """The ``k`` article pages (namespace 0) with most events in the last five minutes."""
     return trends.trending_in_namespaces(_archive(spark, root), (0,), k=k)
+
+
+def velocity_alerts(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+    """Pages whose five-minute counts stayed at least four times their historical rate
+    for three or more consecutive windows in the last hour."""
+    return alerts.velocity_alerts(_archive(spark, root), as_of)
