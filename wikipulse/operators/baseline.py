@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikipulse.functions.joins import checked_broadcast
+
 HOUR = 3600
 
 
@@ -32,7 +34,8 @@ def expected_rate_baseline(spark: SparkSession, events: DataFrame) -> DataFrame:
     slot_ts = F.timestamp_seconds(F.col("hh") * HOUR)
     slots = (hours.groupBy(_iso_weekday(slot_ts).alias("weekday"), F.hour(slot_ts).alias("hour_of_day"))
                   .agg(F.count(F.lit(1)).cast("long").alias("slot_hours")))
-    joined = per_slot.join(slots, ["weekday", "hour_of_day"], "inner")
+    # At most 7 x 24 rows, whatever the archive's size.
+    joined = per_slot.join(F.broadcast(slots), ["weekday", "hour_of_day"], "inner")
     mean = F.col("total_edits") / F.col("slot_hours")
     # n * sum(x^2) - (sum x)^2 in exact decimal arithmetic: zero for a constant slot.
     big = "decimal(38,0)"
@@ -52,7 +55,7 @@ def rate_deviation(current: DataFrame, baseline: DataFrame) -> DataFrame:
                          _iso_weekday(ts).alias("c_weekday"), F.hour(ts).alias("c_hour"))
     cond = (F.col("c_wiki").eqNullSafe(F.col("wiki")) & (F.col("c_weekday") == F.col("weekday"))
             & (F.col("c_hour") == F.col("hour_of_day")))
-    joined = cur.join(baseline, cond, "left")
+    joined = cur.join(checked_broadcast(baseline), cond, "left")
     z = (F.col("observed") - F.col("expected_edits_per_hour")) / F.nullif(F.col("stddev_edits_per_hour"), F.lit(0.0))
     return joined.select(F.col("c_wiki").alias("wiki"), "hour_start", "observed", "expected_edits_per_hour",
                          z.alias("z_score"))
