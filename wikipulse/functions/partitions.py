@@ -1,0 +1,22 @@
+"""Parallelism for per-row CPU-heavy work (JSON decoding, regex splitting)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when the input has fewer partitions than
+    cores, ahead of expensive per-row expressions.
+
+    A large input already has more partitions than cores and passes through without a
+    shuffle; a small file stored as one Parquet row group would otherwise be decoded by a
+    single task. Spark sorts rows before a round-robin repartition, so a retried task
+    sees the same rows. Streaming frames pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

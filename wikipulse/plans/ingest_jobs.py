@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wikipulse.functions.partitions import spread_for_cpu
 from wikipulse.operators import audit
 from wikipulse.sources import archive, feed, records, tables
 
 
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return spread_for_cpu(tables.feed_lines(spark, root))
+
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return spread_for_cpu(tables.records(spark, root))
+
+
+def _blobs(spark: SparkSession, root: str) -> DataFrame:
+    return spread_for_cpu(tables.archive_blobs(spark, root))
+
+
 def sse_extract(spark: SparkSession, root: str) -> DataFrame:
     """Payload lines of the captured feed, prefix stripped."""
     return feed.sse_extract(tables.feed_lines(spark, root))
@@ -15,27 +28,27 @@ def sse_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_events(spark: SparkSession, root: str) -> DataFrame:
     """Feed payloads parsed into the eight-field event with absent-key defaults."""
-    return feed.normalize_events(feed.sse_extract(tables.feed_lines(spark, root)))
+    return feed.normalize_events(feed.sse_extract(_lines(spark, root)))
 
 
 def reject_malformed(spark: SparkSession, root: str) -> DataFrame:
     """Feed payloads that cannot become an event."""
-    return feed.reject_malformed(feed.sse_extract(tables.feed_lines(spark, root)))
+    return feed.reject_malformed(feed.sse_extract(_lines(spark, root)))
 
 
 def feed_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per connection, accepted and rejected payload lines."""
-    return audit.feed_reject_summary(tables.feed_lines(spark, root))
+    return audit.feed_reject_summary(_lines(spark, root))
 
 
 def decode_payload(spark: SparkSession, root: str) -> DataFrame:
     """Record payload bytes decoded into typed event columns."""
-    return records.decode_payload(tables.records(spark, root))
+    return records.decode_payload(_records(spark, root))
 
 
 def record_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Records whose payload is not a JSON object."""
-    return records.record_quarantine(tables.records(spark, root))
+    return records.record_quarantine(_records(spark, root))
 
 
 def shard_load(spark: SparkSession, root: str) -> DataFrame:
@@ -45,9 +58,9 @@ def shard_load(spark: SparkSession, root: str) -> DataFrame:
 
 def json_scan(spark: SparkSession, root: str) -> DataFrame:
     """Archive objects read as plain JSON lines."""
-    return archive.json_scan(tables.archive_blobs(spark, root))
+    return archive.json_scan(_blobs(spark, root))
 
 
 def concatenated_json_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every record of the archive objects, including concatenated ones."""
-    return archive.concatenated_json_scan(tables.archive_blobs(spark, root))
+    return archive.concatenated_json_scan(_blobs(spark, root))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.functions.json_fields import event_struct_json
+from wikipulse.functions.partitions import spread_for_cpu
 from wikipulse.operators import counts
 from wikipulse.session import fresh_dir
 from wikipulse.sources import archive as archive_io
@@ -67,7 +68,7 @@ def archive_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Raw archive objects split into records and rewritten as a clean JSON-lines
     archive; only the rebuilt days are replaced."""
     path = fresh_dir(spark, "archive")
-    rebuilt = archive_io.concatenated_json_scan(tables.archive_blobs(spark, root))
+    rebuilt = archive_io.concatenated_json_scan(spread_for_cpu(tables.archive_blobs(spark, root)))
     archive_io.write_archive(rebuilt, path, mode="overwrite")
     return archive_io.read_archive(spark, path)
 
@@ -76,7 +77,8 @@ def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Raw archive objects split into records and compacted into a day-partitioned
     Parquet archive sorted by event time, read back."""
     path = fresh_dir(spark, "compacted-archive")
-    archive_io.compact_archive(archive_io.concatenated_json_scan(tables.archive_blobs(spark, root)), path)
+    archive_io.compact_archive(archive_io.concatenated_json_scan(spread_for_cpu(tables.archive_blobs(spark, root))),
+                               path)
     return archive_io.read_compacted_archive(spark, path)
 
 
@@ -113,7 +115,7 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
 
 def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Captured feed lines normalised into keyed records, malformed payloads quarantined."""
-    published = ingest_feed(spark, tables.feed_lines(spark, root), fresh_dir(spark, "feed-ingest"))
+    published = ingest_feed(spark, spread_for_cpu(tables.feed_lines(spark, root)), fresh_dir(spark, "feed-ingest"))
     return published.select("line_id", "key", "value")
 
 
