@@ -1,7 +1,8 @@
 """Strict, type-checked decoding of JSON event payloads into the eight event fields.
 
-``try_parse_json`` parses strict JSON (no single quotes) into a VARIANT, which keeps enough
-information to tell the three cases a payload field can be in:
+``from_json`` reads each payload into a struct of eight VARIANT fields: Jackson streams
+over the text and skips every other key (nested metadata, long comments), and a VARIANT
+keeps enough information to tell the three cases a payload field can be in:
 
 * key absent        -> the path lookup is SQL NULL;
 * key present, null -> the value is a variant null (type ``VOID``);
@@ -10,9 +11,9 @@ information to tell the three cases a payload field can be in:
 A value of the wrong JSON type (``"namespace": "x"``, ``"title": 12``) becomes NULL instead of
 being coerced, and nothing here runs in Python.
 
-:func:`decode_events` decodes in three projections (parse, look up the eight keys, type
-them). Keeping the parsed object and the looked-up values as columns means each payload
-is parsed once per row; written as one nested expression, the conditional branches would
+:func:`decode_events` decodes in three projections (parse, pick the eight fields, type
+them). Keeping the parsed struct and the picked values as columns means each payload is
+parsed once per row; written as one nested expression, the conditional branches would
 defeat common-subexpression elimination and parse it once per field.
 """
 
@@ -37,32 +38,28 @@ def _accepted_types(dtype: T.DataType) -> tuple[str, ...]:
     raise TypeError(f"no JSON mapping for {dtype}")
 
 
-def parse_object(text: Column) -> Column:
-    """The payload as a VARIANT when it is a strict JSON object, else NULL.
+# Field that receives the text of a payload the parser rejects.
+_MALFORMED = "__malformed_payload"
+# Strict JSON: no single quotes, no NaN/Infinity; a malformed payload is flagged, not dropped.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE",
+           "columnNameOfCorruptRecord": _MALFORMED}
+_RAW_SCHEMA = T.StructType([T.StructField(n, T.VariantType()) for n, _ in EVENT_FIELDS]
+                           + [T.StructField(_MALFORMED, T.StringType())])
 
-    Valid JSON whose first non-blank character is ``{`` is an object, so the text is only
-    parsed when it starts that way.
-    """
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
 
+def _raw_fields(text: Column) -> Column:
+    return F.from_json(text, _RAW_SCHEMA, _STRICT)
 
-def typed_field(obj: Column, name: str, dtype: T.DataType, fill_default: bool) -> Column:
-    """One event field from a parsed object.
 
-    Wrong JSON type or explicit null gives NULL; an absent key gives NULL, or the field's
-    default when ``fill_default`` is set. A NULL ``obj`` gives NULL.
-    """
-    raw = F.try_variant_get(obj, f"$['{name}']", "variant")
-    ok = F.schema_of_variant(raw).isin(*_accepted_types(dtype))
-    value = F.when(ok, F.try_variant_get(obj, f"$['{name}']", dtype.simpleString()))
-    if fill_default:
-        value = F.when(obj.isNotNull() & raw.isNull(), F.lit(FIELD_DEFAULTS[name]).cast(dtype)).otherwise(value)
-    return value.cast(dtype).alias(name)
+def _object_flag(raw: Column) -> Column:
+    """Whether the parsed payload was a strict JSON object (arrays, scalars, empty and
+    malformed text are flagged by the parser)."""
+    return raw.isNotNull() & raw.getField(_MALFORMED).isNull()
 
 
-def event_columns(obj: Column, fill_defaults: bool = False) -> list[Column]:
-    """The eight event fields, in canonical order, decoded from a parsed object."""
-    return [typed_field(obj, name, dtype, fill_defaults) for name, dtype in EVENT_FIELDS]
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is a strict JSON object."""
+    return F.coalesce(_object_flag(_raw_fields(text)), F.lit(False))
 
 
 def _typed_from_raw(raw: Column, is_object: Column, name: str, dtype: T.DataType, fill_default: bool) -> Column:
@@ -80,10 +77,10 @@ def decode_events(df: DataFrame, text: Column, keep: tuple[str, ...] = (), fill_
     Rows whose text is not a JSON object get NULL in every field (or are still returned,
     flagged false in ``object_flag`` when a flag name is given).
     """
-    parsed = df.select(*keep, parse_object(text).alias("_obj"))
-    raw = parsed.select(*keep, F.col("_obj").isNotNull().alias("_is_obj"),
-                        *[F.try_variant_get(F.col("_obj"), f"$['{n}']", "variant").alias(f"_raw_{n}")
-                          for n, _ in EVENT_FIELDS])
+    parsed = df.select(*keep, _raw_fields(text).alias("_j"))
+    is_obj = F.coalesce(_object_flag(F.col("_j")), F.lit(False))
+    raw = parsed.select(*keep, is_obj.alias("_is_obj"),
+                        *[F.when(is_obj, F.col("_j").getField(n)).alias(f"_raw_{n}") for n, _ in EVENT_FIELDS])
     fields = [_typed_from_raw(F.col(f"_raw_{n}"), F.col("_is_obj"), n, t, fill_defaults) for n, t in EVENT_FIELDS]
     flag = [F.col("_is_obj").alias(object_flag)] if object_flag else []
     return raw.select(*keep, *fields, *flag)

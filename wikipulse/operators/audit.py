@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wikipulse.functions.json_fields import parse_object
+from wikipulse.functions.json_fields import is_json_object
 from wikipulse.schema import ARCHIVE_NAMES, EVENT_FIELDS, FIELD_DEFAULTS
 from wikipulse.sources.feed import payload_of
 
@@ -79,7 +79,7 @@ def feed_reject_summary(lines: DataFrame) -> DataFrame:
     """Per feed connection: lines, payload lines, payloads accepted as strict JSON objects,
     payloads rejected, and the first and last receive time."""
     payload = payload_of(F.col("value"))
-    accepted = payload.isNotNull() & parse_object(payload).isNotNull()
+    accepted = payload.isNotNull() & is_json_object(payload)
     agg = lines.groupBy("conn_id").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.count(payload).cast("long").alias("data_lines"),

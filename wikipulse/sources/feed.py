@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikipulse.functions.json_fields import decode_events, parse_object
+from wikipulse.functions.json_fields import decode_events, is_json_object
 from wikipulse.schema import EVENT_NAMES
 
 DATA_PREFIX = "data:"
@@ -34,10 +34,6 @@ def sse_extract(lines: DataFrame, text_col: str = "value", keep: tuple[str, ...]
                  .select("line_id", payload_of(F.col(text_col)).alias("payload"), *keep))
 
 
-def _with_object(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("_obj", parse_object(F.col("payload")))
-
-
 def normalize_events(payloads: DataFrame) -> DataFrame:
     """Payloads that are strict JSON objects, as the eight-field event.
 
@@ -53,5 +49,4 @@ def normalize_events(payloads: DataFrame) -> DataFrame:
 def reject_malformed(payloads: DataFrame) -> DataFrame:
     """Payloads that cannot become an event: invalid JSON (including single-quoted
     pseudo-JSON), arrays, scalars and empty text. Complements :func:`normalize_events`."""
-    parsed = _with_object(payloads)
-    return parsed.where(F.col("_obj").isNull()).select("line_id", "payload")
+    return payloads.where(~is_json_object(F.col("payload"))).select("line_id", "payload")

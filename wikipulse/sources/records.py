@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.functions.json_fields import decode_events, event_struct_json, parse_object
+from wikipulse.functions.json_fields import decode_events, event_struct_json, is_json_object
 from wikipulse.schema import EVENT_NAMES, RECORD_SCHEMA, UNKNOWN_KEY
 
 
@@ -26,7 +26,7 @@ def decode_payload(records: DataFrame, data_col: str = "data", keep: tuple[str,
 def record_quarantine(records: DataFrame, data_col: str = "data") -> DataFrame:
     """Records whose payload is not a JSON object, kept aside with their text."""
     text = payload_text(data_col)
-    return (records.where(parse_object(text).isNull())
+    return (records.where(~is_json_object(text))
                    .select("seq_no", "shard_id", "arrived_at", text.alias("payload")))
 
 

@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wikipulse.functions.json_fields import parse_object
+from wikipulse.functions.json_fields import is_json_object
 from wikipulse.sources.records import payload_text
 
 
 def archive_rows(records: DataFrame, data_col: str = "data") -> DataFrame:
     """JSON-object records as archive lines with their delivery partition."""
-    obj = parse_object(payload_text(data_col))
+    text = payload_text(data_col)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
-    return (records.select(obj.alias("obj"), day.alias("d"))
-                   .where(F.col("obj").isNotNull())
-                   .select(F.to_json("obj").alias("value"),
+    # One compact line per object; text the variant parser cannot hold (duplicate keys) is
+    # written as received.
+    line = F.coalesce(F.to_json(F.try_parse_json(text)), F.regexp_replace(text, r"[\r\n]+", " "))
+    return (records.where(is_json_object(text))
+                   .select(line.alias("value"), day.alias("d"))
+                   .select("value",
                            F.year("d").alias("year"), F.month("d").alias("month"), F.dayofmonth("d").alias("day")))
 
 
