@@ -100,7 +100,8 @@ def apply_chunks(batch: DataFrame, counts: DataFrame, mark: DataFrame, size: int
     buckets = (rows.where(F.col("timestamp").isNotNull())
                    .groupBy("chunk", (F.floor(F.col("timestamp") / slide) * slide).alias("bucket"), "wiki")
                    .agg(F.count(F.lit(1)).cast("long").alias("n")))
-    expanded = (buckets.join(marks.select("chunk", "before"), "chunk")
+    # One row per arrival minute in the batch: its size is set by the batch's time span.
+    expanded = (buckets.join(F.broadcast(marks.select("chunk", "before")), "chunk")
                        .select("chunk", "before", "wiki", "n", "bucket", steps)
                        .select("chunk", "wiki", "n", (F.col("bucket") - F.col("i") * slide).alias("start"),
                                (F.col("before") - delay).alias("watermark")))
