@@ -40,3 +40,17 @@ def test_epoch_filter_prunes_partitions(spark, scratch_dir):
     snapshot_write(tables.snapshots(spark, dataset("sf0.001")), path)
     plan = _plan(snapshot_scan(read_snapshots(spark, path), 7))
     assert "PartitionFilters: [isnotnull(epoch" in plan and "(epoch#" in plan
+
+
+def test_recent_pages_are_broadcast_after_measuring(spark):
+    plan = _plan(archive_jobs.edit_velocity(spark, dataset("sf0.001")))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_checked_broadcast_falls_back_beyond_the_limit(spark):
+    from wikipulse.functions.joins import checked_broadcast
+    small = spark.range(10)
+    hinted = checked_broadcast(small, max_rows=100)
+    plain = checked_broadcast(small, max_rows=5)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
