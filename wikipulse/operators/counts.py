@@ -138,3 +138,20 @@ def hourly_wiki_counts(events: DataFrame) -> DataFrame:
     hour = F.timestamp_seconds(F.floor(F.col("timestamp") / 3600) * 3600).alias("hour_start")
     return (events.where(F.col("timestamp") > 0)
                   .groupBy(hour, "wiki").agg(F.count(F.lit(1)).cast("long").alias("total_edits")))
+
+
+def namespace_share_by_wiki(events: DataFrame) -> DataFrame:
+    """Per wiki: events on articles (namespace 0), talk pages (odd namespaces), user pages
+    (2), other namespaces, and without a usable namespace (NULL or -1), with the article
+    share. One conditional-count aggregate, combined map-side."""
+    ns = F.col("namespace")
+    unknown = ns.isNull() | (ns < 0)
+    talk = ~unknown & (ns % 2 == 1)
+    return events.groupBy("wiki").agg(
+        F.count_if(ns == 0).cast("long").alias("articles"),
+        F.count_if(talk).cast("long").alias("talk"),
+        F.count_if(ns == 2).cast("long").alias("user_pages"),
+        F.count_if(~unknown & (ns > 0) & (ns % 2 == 0) & (ns != 2)).cast("long").alias("other"),
+        F.count_if(unknown).cast("long").alias("unknown"),
+        F.count(F.lit(1)).cast("long").alias("total_edits"),
+    ).withColumn("article_share", F.col("articles").cast("double") / F.col("total_edits").cast("double"))

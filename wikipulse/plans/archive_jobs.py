@@ -205,3 +205,8 @@ def velocity_alerts(spark: SparkSession, root: str, as_of: int | None = None) ->
     """Pages whose five-minute counts stayed at least four times their historical rate
     for three or more consecutive windows in the last hour."""
     return alerts.velocity_alerts(_archive(spark, root), as_of)
+
+
+def namespace_share_by_wiki(spark: SparkSession, root: str) -> DataFrame:
+    """Per wiki, events on articles, talk, user and other pages, and the article share."""
+    return counts.namespace_share_by_wiki(_archive(spark, root))
