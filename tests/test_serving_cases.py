@@ -98,3 +98,20 @@ def test_kpi_caps(spark):
     view = live.withColumnRenamed("edit_count", "total_edits")
     assert counts.kpi_history_total(view, cap=None).first().total_edits == sum(range(20))
     assert counts.kpi_history_total(view).first().total_edits == sum(range(5, 20))
+
+
+def test_out_of_range_epoch_reads_as_no_event_time(spark):
+    """A microsecond epoch sent by mistake (made up for the test) must not fail any job."""
+    from wikipulse.operators import audit, baseline, sessions, windows
+    from wikipulse.schema import ARCHIVE_SCHEMA
+    rows = [("t", "w", "u", False, "edit", 0, T0, "h", 2024, 1, 1),
+            ("t", "w", "u", False, "edit", 0, T0 * 1_000_000, "h", 2024, 1, 1)]
+    df = spark.createDataFrame(rows, ARCHIVE_SCHEMA)
+    assert [r[0] for r in df.select(event_time("timestamp")).collect()][1] is None
+    assert windows.sliding_counts(df).agg(F.sum("edit_count")).first()[0] == 5
+    assert counts.hourly_wiki_counts(df).agg(F.sum("total_edits")).first()[0] == 2
+    late = audit.late_arrivals(df).first()
+    assert (late.total_edits, late.late_edits, late.untimed_edits) == (2, 0, 0)
+    assert sum(r.edits for r in sessions.editor_sessions(df).collect()) == 1
+    base = baseline.expected_rate_baseline(spark, df).collect()
+    assert len(base) == 1 and base[0].slot_hours == 1

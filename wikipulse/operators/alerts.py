@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wikipulse.functions.time import event_time
 from wikipulse.operators.trends import PAIR, time_bound, history_counts, default_as_of, first_minute, usable
 
 LOOKBACK = 3600
@@ -55,6 +56,6 @@ def velocity_alerts(events: DataFrame, as_of=None, size: int = 300, slide: int =
         F.min("w").alias("first_w"), F.max("w").alias("last_w"), F.count(F.lit(1)).cast("long").alias("windows"),
         F.max("edits").alias("peak_edits"), F.max("ratio").alias("peak_ratio"))
     return (alerts.where(F.col("windows") >= min_windows)
-                  .select(*PAIR, F.timestamp_seconds("first_w").alias("alert_start"),
-                          F.timestamp_seconds(F.col("last_w") + size).alias("alert_end"),
+                  .select(*PAIR, event_time("first_w").alias("alert_start"),
+                          event_time(F.col("last_w") + size).alias("alert_end"),
                           "windows", "peak_edits", "peak_ratio"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikipulse.functions.json_fields import is_json_object
+from wikipulse.functions.time import representable
 from wikipulse.schema import ARCHIVE_NAMES, EVENT_FIELDS, FIELD_DEFAULTS
 from wikipulse.sources.feed import payload_of
 
@@ -25,7 +26,7 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     usable event time, and the longest delay in days among the late ones."""
     timed = F.col("timestamp") > 0
     delivered = F.make_date("year", "month", "day")
-    event_day = F.date_from_unix_date(F.when(timed, F.floor(F.col("timestamp") / 86400)).cast("int"))
+    event_day = F.date_from_unix_date(F.when(timed, F.floor(representable("timestamp") / 86400)).cast("int"))
     late_days = F.when(timed & (event_day < delivered), F.datediff(delivered, event_day))
     return events.groupBy("year", "month", "day").agg(
         F.count(F.lit(1)).cast("long").alias("total_edits"),

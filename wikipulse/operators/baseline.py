@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.functions.joins import checked_broadcast
+from wikipulse.functions.time import event_time, representable
 
 HOUR = 3600
+WEEK_HOURS = 168
 
 
 def _iso_weekday(ts: F.Column) -> F.Column:
@@ -21,28 +23,31 @@ def _iso_weekday(ts: F.Column) -> F.Column:
 
 
 def expected_rate_baseline(spark: SparkSession, events: DataFrame) -> DataFrame:
-    timed = events.where(F.col("timestamp") > 0)
-    hourly = (timed.groupBy((F.floor(F.col("timestamp") / HOUR) * HOUR).alias("h"), "wiki")
-                   .agg(F.count(F.lit(1)).cast("long").alias("n")))
-    hour_ts = F.timestamp_seconds("h")
-    per_slot = (hourly.groupBy("wiki", _iso_weekday(hour_ts).alias("weekday"), F.hour(hour_ts).alias("hour_of_day"))
+    hour_no = F.floor(representable("timestamp") / HOUR)
+    timed = events.where(F.col("timestamp") > 0).select("wiki", hour_no.alias("h")).where(F.col("h").isNotNull())
+    hourly = timed.groupBy("h", "wiki").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    # Position of an hour in the weekly cycle: 1970-01-01 was a Thursday, so hour h of the
+    # epoch falls in slot (h + 72) mod 168, with ISO weekday slot // 24 + 1.
+    slot = F.pmod(F.col("h") + 72, F.lit(WEEK_HOURS))
+    per_slot = (hourly.groupBy("wiki", slot.alias("slot"))
                       .agg(F.sum("n").cast("long").alias("total_edits"),
                            F.sum(F.col("n").cast("decimal(38,0)") * F.col("n")).alias("sum_sq")))
-    span = timed.agg(F.floor(F.min("timestamp") / HOUR).alias("lo"), F.floor(F.max("timestamp") / HOUR).alias("hi"))
-    hours = (spark.range(0, 1).select(F.explode(F.sequence(span.select("lo").scalar(), span.select("hi").scalar()))
-                                      .alias("hh")))
-    slot_ts = F.timestamp_seconds(F.col("hh") * HOUR)
-    slots = (hours.groupBy(_iso_weekday(slot_ts).alias("weekday"), F.hour(slot_ts).alias("hour_of_day"))
-                  .agg(F.count(F.lit(1)).cast("long").alias("slot_hours")))
-    # At most 7 x 24 rows, whatever the archive's size.
-    joined = per_slot.join(F.broadcast(slots), ["weekday", "hour_of_day"], "inner")
+    span = timed.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
+    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
+    # Hours of each slot between the first and last event hour, counted arithmetically over
+    # the 168 slots, so an archive spanning years never enumerates its hours.
+    k = F.col("id")
+    slot_hours = F.floor((hi + 72 - k) / WEEK_HOURS) - F.floor((lo + 72 - 1 - k) / WEEK_HOURS)
+    slots = spark.range(WEEK_HOURS).select(k.alias("slot"), slot_hours.cast("long").alias("slot_hours"))
+    joined = per_slot.join(F.broadcast(slots), "slot")
     mean = F.col("total_edits") / F.col("slot_hours")
     # n * sum(x^2) - (sum x)^2 in exact decimal arithmetic: zero for a constant slot.
     big = "decimal(38,0)"
     spread = (F.col("slot_hours").cast(big) * F.col("sum_sq")
               - F.col("total_edits").cast(big) * F.col("total_edits").cast(big))
     var = spread.cast("double") / (F.col("slot_hours").cast("double") * F.col("slot_hours").cast("double"))
-    return joined.select("wiki", "weekday", "hour_of_day", "slot_hours", "total_edits",
+    return joined.select("wiki", (F.floor(F.col("slot") / 24) + 1).cast("int").alias("weekday"),
+                         (F.col("slot") % 24).cast("int").alias("hour_of_day"), "slot_hours", "total_edits",
                          mean.alias("expected_edits_per_hour"), F.sqrt(var).alias("stddev_edits_per_hour"))
 
 
@@ -66,7 +71,7 @@ def recent_rate_deviation(spark: SparkSession, events: DataFrame, hours: int = 2
     against its weekday-and-hour baseline: which wikis are unusually busy right now."""
     ts = F.col("timestamp")
     hourly = (events.where(ts > 0)
-                    .groupBy(F.timestamp_seconds(F.floor(ts / HOUR) * HOUR).alias("hour_start"), "wiki")
+                    .groupBy(event_time(F.floor(ts / HOUR) * HOUR).alias("hour_start"), "wiki")
                     .agg(F.count(F.lit(1)).cast("long").alias("total_edits")))
     last = hourly.agg(F.max("hour_start")).scalar()
     recent = hourly.where(F.col("hour_start") > last - F.expr(f"INTERVAL {int(hours)} HOURS"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikipulse.functions.time import event_time
 from wikipulse.functions.ordering import (leader_order, top_k, with_percent_of_leader,
                                           with_position)
 
@@ -135,7 +136,7 @@ def title_counts(events: DataFrame) -> DataFrame:
 
 def hourly_wiki_counts(events: DataFrame) -> DataFrame:
     """Events per wiki per UTC hour of event time, for rows with a usable time (> 0)."""
-    hour = F.timestamp_seconds(F.floor(F.col("timestamp") / 3600) * 3600).alias("hour_start")
+    hour = event_time(F.floor(F.col("timestamp") / 3600) * 3600).alias("hour_start")
     return (events.where(F.col("timestamp") > 0)
                   .groupBy(hour, "wiki").agg(F.count(F.lit(1)).cast("long").alias("total_edits")))
 

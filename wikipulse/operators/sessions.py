@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wikipulse.functions.time import representable
 from wikipulse.operators.editors import known_user
 
 GAP = 1800
@@ -22,7 +23,7 @@ def editor_sessions(events: DataFrame, gap: int = GAP) -> DataFrame:
     """One row per (editor, session): start, end, events and length in seconds."""
     if gap < 60:
         raise ValueError("gap must be at least one minute")
-    ts = F.col("timestamp")
+    ts = representable("timestamp")
     timed = events.where(known_user().isNotNull() & (ts > 0))
     per_minute = timed.groupBy("user", F.floor(ts / 60).alias("minute")).agg(
         F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).cast("long").alias("n"))

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wikipulse.functions.partitions import spread_for_cpu
+from wikipulse.functions.time import representable
 from wikipulse.session import path_has_data
 from wikipulse.sources.records import decode_payload
 from wikipulse.streaming.speed_layer import SpeedLayout
@@ -89,7 +90,7 @@ def apply_chunks(batch: DataFrame, counts: DataFrame, mark: DataFrame, size: int
     decoded = decode_payload(batch, keep=("arrived_at",))
     rows = keep(decoded.select(
         (F.floor(F.unix_seconds("arrived_at") / chunk_seconds) * chunk_seconds).cast("long").alias("chunk"),
-        "wiki", "timestamp"))
+        "wiki", representable("timestamp").alias("timestamp")))
     chunk_max = rows.groupBy("chunk").agg(F.max("timestamp").alias("cmax"))
     prior = mark.select(F.col("last_chunk").alias("chunk"), F.col("max_last").alias("cmax"))
     base = mark.agg(F.max("max_before_last")).scalar()
