@@ -54,3 +54,15 @@ def test_checked_broadcast_falls_back_beyond_the_limit(spark):
     plain = checked_broadcast(small, max_rows=5)
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_no_batch_job_evaluates_python(spark):
+    import inspect
+    from wikipulse.plans import archive_jobs, ingest_jobs, serving_jobs
+    root = dataset("sf0.001")
+    for module in (archive_jobs, serving_jobs, ingest_jobs):
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            if job.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            plan = _plan(job(spark, root))
+            assert "EvalPython" not in plan and "PythonUDF" not in plan, name
