@@ -37,7 +37,7 @@ def anchors(text: Column) -> Column:
         pairs = F.transform(places(F.size(words) - 2), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1)))
         found = _with(pairs, of_pairs)
         return F.when(F.size(words) == 0, F.array().cast("array<bigint>")).otherwise(
-            F.slice(F.sort_array(F.array_distinct(F.when(F.size(words) < _SHORT, F.concat(found, F.transform(words, F.xxhash64))).otherwise(found))), 1, ANCHORS))
+            F.slice(F.sort_array(F.array_distinct(F.when(F.size(words) < _SHORT, F.concat(found, F.transform(words, lambda w: F.xxhash64(w)))).otherwise(found))), 1, ANCHORS))
 
     return _with(words, of_words)
 
