@@ -21,7 +21,7 @@ def anchors(text: Column) -> Column:
 
     In a text of under ``_SHORT`` words each word is an anchor too, since so few runs may
     hold none. A text without words, or null, has no anchors."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), _SPACE), lambda w: w != "")
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), _SPACE), "")
 
     def places(last: Column) -> Column:
         return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))

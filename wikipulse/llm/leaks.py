@@ -21,29 +21,22 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def leak_words(text: Column) -> Column:
     """Runs of digits, letters and non-ASCII characters, with A-Z as a-z; none for null."""
     lowered = F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
-    return F.filter(F.split(lowered, _NO_WORD), lambda w: w != "")
+    return F.array_remove(F.split(lowered, _NO_WORD), "")
 
 
 def _positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
 
 
-def _run_hashes(words: Column, length: int) -> Column:
+def _run_hashes(words: Column, length: int | Column) -> Column:
     return F.transform(_positions(F.size(words) - length + 1), lambda i: F.xxhash64(F.slice(words, i, length)))
 
 
-def _fingerprints(rows: DataFrame, key: list[str], window: int) -> DataFrame:
-    """Rows (``key``, ``at``, ``print``): each chosen run's first word, from 1, and hash."""
-    span = window - _RUN + 1
-
-    def chosen(i: Column) -> Column:
-        near = F.slice("runs", i, span)
-        return (i + F.array_position(near, F.array_min(near)) - 1).cast("int")
-
-    return (rows.select(*key, _run_hashes(F.col("words"), _RUN).alias("runs"))
-            .select(*key, "runs", F.array_distinct(F.transform(_positions(F.size("runs") - span + 1), chosen)).alias("ats"))
-            .select(*key, F.explode(F.transform("ats", lambda i: F.struct(i.alias("at"), F.get("runs", i - 1).alias("print")))).alias("p"))
-            .select(*key, "p.*"))
+def _fingerprints(words: Column, window: int) -> Column:
+    """Hashes of the runs that the text's windows choose."""
+    runs, span = _run_hashes(words, _RUN), window - _RUN + 1
+    return F.get(F.transform(F.array(runs), lambda r: F.array_distinct(F.transform(
+        _positions(F.size(r) - span + 1), lambda i: F.array_min(F.slice(r, i, span))))), F.lit(0))
 
 
 def _extent(doc: str, at: str, item: str, item_at: str, step: int, most: int) -> Column:
@@ -69,31 +62,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
                    .where("size(item) > 0 AND item_id IS NOT NULL").distinct(), "items")
     words = rows.select("row_id", "text_id", leak_words(F.col("text")).alias("words"))
     key = ["row_id", "text_id"]
-    long_items = items.where(F.size("item") >= window).withColumnRenamed("item", "words")
-    prints = _fingerprints(long_items, ["item_id", "words"], window).select("item_id", F.col("words").alias("item"), F.col("at").alias("item_at"), "print")
-    hits = _fingerprints(words, key, window).join(prints.select("print").distinct(), "print", "left_semi").select(*key, "at", "print", F.lit(_RUN).alias("length"))
     lengths = [r[0] for r in items.where(F.size("item") < window).select(F.size("item")).distinct().collect()]
+    whole = items.where(F.size("item") >= window).select("item_id", "item", F.explode(_fingerprints(F.col("item"), window)).alias("print"), F.lit(_RUN).alias("length"))
+    hits = words.select(*key, F.explode(_fingerprints(F.col("words"), window)).alias("print"), F.lit(_RUN).alias("length"))
     for length in lengths:
-        short = items.where(F.size("item") == length).select(F.xxhash64("item").alias("print"), "item_id", "item", F.lit(1).alias("item_at"))
-        runs = words.select(*key, F.posexplode(_run_hashes(F.col("words"), length)).alias("at", "print")).withColumn("at", F.col("at") + 1)
-        hits = hits.union(runs.join(short.select("print").distinct(), "print", "left_semi").select(*key, "at", "print", F.lit(length)))
-        prints = prints.union(short.select("item_id", "item", "item_at", "print"))
-    hits = stored(hits.distinct(), "hits")
-    found = words.join(hits.groupBy(*key).agg(F.collect_set(F.struct("at", "print", "length")).alias("hits")), key)
+        whole = whole.union(items.where(F.size("item") == length).select("item_id", "item", F.xxhash64("item"), F.lit(length)))
+        hits = hits.union(words.select(*key, F.explode(F.array_distinct(_run_hashes(F.col("words"), length))), F.lit(length)))
+    hits = stored(hits.join(whole.select("print", "length").distinct(), ["print", "length"], "left_semi"), "hits")
+
+    def occurrences(text: str, at: str) -> Column:
+        """Every place, from 1, of a run whose hash is among ``prints``."""
+        runs = F.transform(_run_hashes(F.col(text), F.col("length")), lambda h, i: F.when(F.array_contains("prints", h), F.struct((i + 1).alias(at), h.alias("print"))))
+        return F.explode(F.filter(runs, lambda h: h.isNotNull())).alias("h")
+
+    found = words.join(hits.distinct().groupBy(*key, "length").agg(F.collect_set("print").alias("prints")), key)
+    items_at = (whole.groupBy("item_id", "item", "length").agg(F.collect_set("print").alias("prints"))
+                .select("item_id", "item", "length", occurrences("item", "item_at")).select("item_id", "item", "length", "h.*"))
     side = window - _RUN
-    near = F.transform("hits", lambda h: F.struct(
-        h["at"].alias("at"), h["print"].alias("print"), F.greatest(F.lit(1), h["at"] - side).alias("from"),
-        F.slice("words", F.greatest(F.lit(1), h["at"] - side), F.lit(window + side)).alias("near")))
+    start = F.greatest(F.lit(1), F.col("at") - side)
+    places = (found.select(*key, "words", "length", occurrences("words", "at")).select(*key, "words", "length", "h.*")
+              .select(*key, "length", "print", "at", start.alias("from"), F.slice("words", start, F.lit(window + side)).alias("near"))
+              .join(items_at, ["print", "length"]))
     # Zero-based places of the shared run in the excerpt and in the item.
-    places = (found.select(*key, F.explode(near).alias("h")).select(*key, "h.*").join(prints, "print")
-              .withColumn("p", F.col("at") - F.col("from")).withColumn("q", F.col("item_at") - 1)
+    places = (places.withColumn("p", F.col("at") - F.col("from")).withColumn("q", F.col("item_at") - 1)
               .withColumn("p0", F.col("p") - 1).withColumn("q0", F.col("q") - 1))
     places = (places.withColumn("left", _extent("near", "p0", "item", "q0", -1, side))
               .withColumn("right", _extent("near", "p", "item", "q", 1, window))
               .where(F.col("left") + F.col("right") >= F.least(F.lit(window), F.size("item")))
               .select(*key, "item_id", F.sequence(F.col("at") - F.col("left"), F.col("at") + F.col("right") - 1).alias("hit")))
     total = places.groupBy(*key).agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.size(F.array_distinct(F.flatten(F.collect_set("hit")))).alias("n_hit"))
-    count = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), lambda w: w != ""))
+    count = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), ""))
     return (rows.select("doc_id", *key, count.cast("long").alias("n_words")).join(total, key, "left")
             .select("doc_id", "text_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))

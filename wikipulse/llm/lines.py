@@ -22,7 +22,7 @@ _PLACE = ["row_id", "text_id", "line"]
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, _SPACE), lambda w: w != "")
+    return F.array_remove(F.split(line, _SPACE), "")
 
 
 def _half_keys(words: Column, count: Column) -> Column:
