@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, functions as F
 from wikipulse.llm.storage import stored
 
 
+def _digest(edges: DataFrame) -> tuple:
+    """Number of edges and a combination of their hashes, to tell whether a pass changed any."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node: ``node``, ``component``.
 
@@ -18,6 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     larger, smaller = F.greatest("a", "b"), F.least("a", "b")
     edges = stored(links.select(larger.alias("u"), smaller.alias("v")).where("u != v").distinct(), "links")
+    before = _digest(edges)
     while True:
         both = edges.union(edges.select("v", "u"))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
@@ -26,7 +32,7 @@ def components(links: DataFrame) -> DataFrame:
         joined = hung.join(low, "u")
         after = stored(joined.select(F.col("v").alias("u"), F.col("low").alias("v")).where("u != v")
                        .union(joined.select("u", F.col("low").alias("v"))).distinct(), "links")
-        if after.exceptAll(edges).union(edges.exceptAll(after)).isEmpty():
+        if (now := _digest(after)) == before:
             tops = after.select("v").distinct()
             return after.union(tops.select("v", "v")).toDF("node", "component")
-        edges = after
+        edges, before = after, now

@@ -160,7 +160,8 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
              .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
     stars = stored(stars, "candidates")
     links = stored(_verified(stars, classes, docs, words, percent), "links")
-    placed = (postings.select("shingle", "node", "n_shingles", "matches").join(components(links), "node", "left")
+    groups = components(links)
+    placed = (postings.select("shingle", "node", "n_shingles", "matches").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     placed = stored(placed.join(mixed.select("shingle"), "shingle"), "unlinked")
@@ -171,8 +172,9 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
                 .where(alike("n_shingles", "size_b")).groupBy(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
                 .agg(F.count("*").alias("n"), F.first(F.least("matches", "matches_b")).alias("asked")).where("n >= asked"))
     crossing = crossing.select("a", "b").join(stars, ["a", "b"], "left_anti")
-    more = _verified(stored(crossing, "candidates"), classes, docs, words, percent)
-    groups = components(links.union(more))
+    more = stored(_verified(stored(crossing, "candidates"), classes, docs, words, percent), "links")
+    if not more.isEmpty():
+        groups = components(groups.union(more))
     named = classes.select("node", "set_key", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component").select("set_key", "component_id")
