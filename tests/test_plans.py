@@ -47,13 +47,17 @@ def test_recent_pages_are_broadcast_after_measuring(spark):
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
-def test_checked_broadcast_falls_back_beyond_the_limit(spark):
-    from wikipulse.functions.joins import checked_broadcast
-    small = spark.range(10)
-    hinted = checked_broadcast(small, max_rows=100)
-    plain = checked_broadcast(small, max_rows=5)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
+def test_join_side_is_broadcast_by_its_stored_size(spark):
+    from wikipulse.functions.joins import measured
+    side = measured(spark.range(1000).selectExpr("id", "repeat('x', 100) AS title"))
+    joined = spark.range(10).join(side, "id")
+    assert "BroadcastHashJoin" in _plan(joined)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        assert "SortMergeJoin" in _plan(spark.range(1000).join(side, "id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_no_batch_job_evaluates_python(spark):

@@ -1,25 +1,19 @@
-"""Broadcast only what has been measured small."""
+"""Let Spark choose a join by the measured size of its smaller side."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wikipulse.session import shared_root
+from wikipulse.session import fresh_dir
 
-# Largest side, in rows, that is shipped whole to every executor (a few tens of bytes per
-# row of keys and counts, so well under the memory of one task).
-MAX_BROADCAST_ROWS = 2_000_000
 
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared folder and read back.
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else returned
-    as is, so the join shuffles both sides instead.
-
-    The frame is first checkpointed to the shared folder: the count and the join then read
-    the same stored rows, its lineage is cut, and the large side is never shuffled just to
-    find out that the small side was small.
+    The stored size in bytes is known when the join is planned, so the side is broadcast
+    only below ``spark.sql.autoBroadcastJoinThreshold``, and the large side isn't shuffled just
+    to find that out. Later uses read the same stored rows.
     """
-    shared_root(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    path = fresh_dir(df.sparkSession, "join-side")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

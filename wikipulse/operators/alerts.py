@@ -44,10 +44,12 @@ def velocity_alerts(events: DataFrame, as_of=None, size: int = 300, slide: int =
                          .groupBy(*PAIR, "w").agg(F.sum("n").cast("long").alias("edits")))
     history = history_counts(windows.select(*PAIR).distinct(), events, start, end - lookback)
     h = history.select(F.col("wiki").alias("h_wiki"), F.col("title").alias("h_title"), "history_edits")
-    joined = windows.join(h, windows["wiki"].eqNullSafe(h["h_wiki"]) & windows["title"].eqNullSafe(h["h_title"]))
+    joined = windows.join(h, windows["wiki"].eqNullSafe(h["h_wiki"]) & windows["title"].eqNullSafe(h["h_title"]), "left")
     span = end - lookback - start
-    ratio = (F.col("edits").cast("double") * span.cast("double")) / (F.col("history_edits").cast("double") * size)
-    hot = (joined.where((F.col("history_edits") > 0) & (span > 0))
+    # A page without history counts as one with a single event: a burst on a new page is news.
+    known = F.greatest(F.coalesce("history_edits", F.lit(0)), F.lit(1))
+    ratio = (F.col("edits").cast("double") * span.cast("double")) / (known.cast("double") * size)
+    hot = (joined.where(span > 0)
                  .select(*PAIR, "w", "edits", ratio.alias("ratio"))
                  .where((F.col("edits") >= min_edits) & (F.col("ratio") >= threshold)))
     order = Window.partitionBy(*PAIR).orderBy("w")

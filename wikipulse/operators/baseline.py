@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.functions.joins import checked_broadcast
+from wikipulse.functions.joins import measured
 from wikipulse.functions.time import event_time, representable
 
 HOUR = 3600
@@ -60,7 +60,7 @@ def rate_deviation(current: DataFrame, baseline: DataFrame) -> DataFrame:
                          _iso_weekday(ts).alias("c_weekday"), F.hour(ts).alias("c_hour"))
     cond = (F.col("c_wiki").eqNullSafe(F.col("wiki")) & (F.col("c_weekday") == F.col("weekday"))
             & (F.col("c_hour") == F.col("hour_of_day")))
-    joined = cur.join(checked_broadcast(baseline), cond, "left")
+    joined = cur.join(measured(baseline), cond, "left")
     z = (F.col("observed") - F.col("expected_edits_per_hour")) / F.nullif(F.col("stddev_edits_per_hour"), F.lit(0.0))
     return joined.select(F.col("c_wiki").alias("wiki"), "hour_start", "observed", "expected_edits_per_hour",
                          z.alias("z_score"))
@@ -68,11 +68,14 @@ def rate_deviation(current: DataFrame, baseline: DataFrame) -> DataFrame:
 
 def recent_rate_deviation(spark: SparkSession, events: DataFrame, hours: int = 24) -> DataFrame:
     """Each wiki's hourly counts over the last ``hours`` event hours of the archive, scored
-    against its weekday-and-hour baseline: which wikis are unusually busy right now."""
+    against the weekday-and-hour baseline of the hours before them, so that a spike doesn't
+    raise its own expectation: which wikis are unusually busy right now."""
     ts = F.col("timestamp")
     hourly = (events.where(ts > 0)
                     .groupBy(event_time(F.floor(ts / HOUR) * HOUR).alias("hour_start"), "wiki")
                     .agg(F.count(F.lit(1)).cast("long").alias("total_edits")))
     last = hourly.agg(F.max("hour_start")).scalar()
-    recent = hourly.where(F.col("hour_start") > last - F.expr(f"INTERVAL {int(hours)} HOURS"))
-    return rate_deviation(recent, expected_rate_baseline(spark, events))
+    scored = F.col("hour_start") > last - F.expr(f"INTERVAL {int(hours)} HOURS")
+    last_hour = events.where(ts > 0).agg(F.max(F.floor(representable(ts) / HOUR))).scalar()
+    earlier = events.where(ts < (last_hour - hours + 1) * HOUR)
+    return rate_deviation(hourly.where(scored), expected_rate_baseline(spark, earlier))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikipulse.functions.joins import checked_broadcast
+from wikipulse.functions.joins import measured
 from wikipulse.functions.ordering import top_k, with_position, leader_order
 from wikipulse.functions.time import minute_floor, next_minute_after
 
@@ -82,11 +82,11 @@ def history_counts(recent: DataFrame, archive_events: DataFrame, start: Column,
     """Per recent pair, its archived events in ``[start, stop)``.
 
     The archive is first reduced to the recent pairs by a left-semi join. The recent side
-    is one window of pairs; it is stored, counted and broadcast when it is within the
-    broadcast limit, so only archive rows of those pairs are aggregated and shuffled.
+    is one window of pairs; it is stored, and broadcast when its size in bytes is within
+    the session's limit, so only archive rows of those pairs are aggregated and shuffled.
     Beyond the limit the join shuffles both sides on the pair.
     """
-    keys = checked_broadcast(recent.select(F.col("wiki").alias("r_wiki"), F.col("title").alias("r_title")))
+    keys = measured(recent.select(F.col("wiki").alias("r_wiki"), F.col("title").alias("r_title")))
     ts = F.col("timestamp")
     window = usable(archive_events).where((ts >= start) & (ts < stop)).select(*PAIR, "timestamp")
     history = window.join(keys, _pair_match(window, keys), "left_semi")

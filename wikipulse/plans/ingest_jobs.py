@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikipulse.functions.partitions import spread_for_cpu
 from wikipulse.operators import audit
 from wikipulse.sources import archive, feed, records, tables
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return spread_for_cpu(tables.feed_lines(spark, root))
+    return tables.feed_lines(spark, root)
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return spread_for_cpu(tables.records(spark, root))
+    return tables.records(spark, root)
 
 
 def _blobs(spark: SparkSession, root: str) -> DataFrame:
-    return spread_for_cpu(tables.archive_blobs(spark, root))
+    return tables.archive_blobs(spark, root)
 
 
 def sse_extract(spark: SparkSession, root: str) -> DataFrame:

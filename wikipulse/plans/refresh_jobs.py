@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.functions.json_fields import event_struct_json
-from wikipulse.functions.partitions import spread_for_cpu
 from wikipulse.operators import counts
 from wikipulse.session import fresh_dir
 from wikipulse.sources import archive as archive_io
@@ -68,7 +67,7 @@ def archive_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Raw archive objects split into records and rewritten as a clean JSON-lines
     archive; only the rebuilt days are replaced."""
     path = fresh_dir(spark, "archive")
-    rebuilt = archive_io.concatenated_json_scan(spread_for_cpu(tables.archive_blobs(spark, root)))
+    rebuilt = archive_io.concatenated_json_scan(tables.archive_blobs(spark, root))
     archive_io.write_archive(rebuilt, path, mode="overwrite")
     return archive_io.read_archive(spark, path)
 
@@ -77,7 +76,7 @@ def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Raw archive objects split into records and compacted into a day-partitioned
     Parquet archive sorted by event time, read back."""
     path = fresh_dir(spark, "compacted-archive")
-    archive_io.compact_archive(archive_io.concatenated_json_scan(spread_for_cpu(tables.archive_blobs(spark, root))),
+    archive_io.compact_archive(archive_io.concatenated_json_scan(tables.archive_blobs(spark, root)),
                                path)
     return archive_io.read_compacted_archive(spark, path)
 
@@ -115,34 +114,29 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
 
 def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Captured feed lines normalised into keyed records, malformed payloads quarantined."""
-    published = ingest_feed(spark, spread_for_cpu(tables.feed_lines(spark, root)), fresh_dir(spark, "feed-ingest"))
+    published = ingest_feed(spark, tables.feed_lines(spark, root), fresh_dir(spark, "feed-ingest"))
     return published.select("line_id", "key", "value")
 
 
-# The serving layer's merged ranking: history and live figures of one epoch, stacked and
-# limited as a whole; epoch and limit are bound parameters.
-MERGED_RANKING_SQL = """
-SELECT wiki, total_edits, source FROM (
-  SELECT wiki, CAST(SUM(total_edits) AS BIGINT) AS total_edits, 'batch' AS source
-  FROM domain_counts GROUP BY wiki
-  UNION ALL
-  SELECT wiki, CAST(SUM(edit_count) AS BIGINT) AS total_edits, 'speed' AS source
-  FROM (SELECT DISTINCT * FROM speed_counts WHERE epoch = :epoch) GROUP BY wiki
-)
-ORDER BY total_edits DESC, wiki ASC NULLS LAST, source ASC
-LIMIT :k
+# Wikis whose busiest live window in one epoch reached a number of events, beside their
+# all-time total: a burst on a small wiki stands out.
+BUSY_WIKIS_SQL = """
+WITH live AS (SELECT wiki, MAX(edit_count) AS busiest_window FROM speed_counts WHERE epoch = :epoch GROUP BY wiki)
+SELECT live.wiki, busiest_window, total_edits
+FROM live LEFT JOIN domain_counts ON live.wiki IS NOT DISTINCT FROM domain_counts.wiki
+WHERE busiest_window >= :at_least
 """
 
 
-def sql_query(spark: SparkSession, root: str, sql: str = MERGED_RANKING_SQL, args: dict | None = None) -> DataFrame:
+def sql_query(spark: SparkSession, root: str, sql: str = BUSY_WIKIS_SQL, args: dict | None = None) -> DataFrame:
     """Caller SQL with bound parameters over the registered views: ``edit_archive``,
     ``speed_counts`` (snapshots) and ``domain_counts`` (per-wiki history). By default the
-    merged ranking of the newest epoch."""
+    wikis that are busy in the newest epoch."""
     archive = tables.archive(spark, root)
     snaps = tables.snapshots(spark, root)
     catalog.register_views(spark, {"edit_archive": archive, "speed_counts": snaps,
                                    "domain_counts": counts.wiki_counts(archive)})
     if args is None:
         newest = snaps.agg(F.coalesce(F.max("epoch"), F.lit(0))).first()[0]
-        args = {"epoch": int(newest), "k": 20}
+        args = {"epoch": int(newest), "at_least": 3}
     return catalog.sql_query(spark, sql, args)

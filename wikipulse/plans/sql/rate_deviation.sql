@@ -1,4 +1,5 @@
-WITH t AS (SELECT wiki, "timestamp" // 3600 AS h FROM edit_archive WHERE "timestamp" > 0),
+WITH every AS (SELECT wiki, "timestamp" // 3600 AS h FROM edit_archive WHERE "timestamp" > 0),
+t AS (SELECT * FROM every WHERE h <= (SELECT max(h) FROM every) - 24),
 hourly AS (SELECT wiki, h, count(*) AS n FROM t GROUP BY wiki, h),
 span AS (SELECT min(h) AS lo, max(h) AS hi FROM t),
 hours AS (SELECT unnest(range(lo, hi + 1)) AS h FROM span),
@@ -11,7 +12,7 @@ baseline AS (SELECT wiki, weekday::INTEGER AS weekday, hour_of_day::INTEGER AS h
                     sqrt((slot_hours * sum_sq - total::HUGEINT * total)::DOUBLE / (slot_hours::DOUBLE * slot_hours)) AS stddev_edits_per_hour
              FROM per_slot JOIN slots USING (weekday, hour_of_day))
 ,
-recent AS (SELECT wiki, h, n FROM hourly WHERE h > (SELECT max(h) FROM hourly) - 24)
+recent AS (SELECT wiki, h, count(*) AS n FROM every WHERE h > (SELECT max(h) FROM every) - 24 GROUP BY wiki, h)
 SELECT r.wiki, make_timestamp(r.h * 3600000000) AS hour_start, r.n::BIGINT AS observed, b.expected_edits_per_hour,
        (r.n - b.expected_edits_per_hour) / nullif(b.stddev_edits_per_hour, 0) AS z_score
 FROM recent r LEFT JOIN baseline b ON r.wiki IS NOT DISTINCT FROM b.wiki

@@ -1 +1,5 @@
-SELECT * FROM (SELECT wiki, total_edits, 'batch' AS source FROM (SELECT wiki, count(*)::BIGINT AS total_edits FROM edit_archive GROUP BY wiki) UNION ALL SELECT wiki, edit_count AS total_edits, 'speed' AS source FROM (SELECT wiki, sum(edit_count)::BIGINT AS edit_count FROM (SELECT DISTINCT * FROM speed_snapshots WHERE epoch = (SELECT coalesce(max(epoch), 0) FROM speed_snapshots)) GROUP BY wiki)) ORDER BY total_edits DESC, wiki ASC NULLS LAST, source ASC NULLS LAST LIMIT 20
+SELECT live.wiki, busiest_window, archived.total_edits
+FROM (SELECT wiki, max(edit_count)::BIGINT AS busiest_window FROM speed_snapshots
+      WHERE epoch = (SELECT coalesce(max(epoch), 0) FROM speed_snapshots) GROUP BY wiki HAVING max(edit_count) >= 3) live
+LEFT JOIN (SELECT wiki, count(*)::BIGINT AS total_edits FROM edit_archive GROUP BY wiki) archived
+ON live.wiki IS NOT DISTINCT FROM archived.wiki

@@ -7,9 +7,9 @@ w AS (SELECT wiki, title, ts // 60 * 60 - 60 * i AS w, count(*) AS edits
       GROUP BY wiki, title, ts // 60 * 60 - 60 * i),
 h AS (SELECT wiki, title, count(*) AS history_edits FROM e, b WHERE ts >= lo AND ts < as_of - 3600 GROUP BY wiki, title),
 hot AS (SELECT w.wiki, w.title, w.w, w.edits,
-               (w.edits::DOUBLE * (as_of - 3600 - lo)::DOUBLE) / (h.history_edits::DOUBLE * 300) AS ratio
-        FROM w JOIN h ON w.wiki IS NOT DISTINCT FROM h.wiki AND w.title IS NOT DISTINCT FROM h.title, b
-        WHERE h.history_edits > 0 AND as_of - 3600 - lo > 0),
+               (w.edits::DOUBLE * (as_of - 3600 - lo)::DOUBLE) / (greatest(coalesce(h.history_edits, 0), 1)::DOUBLE * 300) AS ratio
+        FROM w LEFT JOIN h ON w.wiki IS NOT DISTINCT FROM h.wiki AND w.title IS NOT DISTINCT FROM h.title, b
+        WHERE as_of - 3600 - lo > 0),
 q AS (SELECT * FROM hot WHERE edits >= 3 AND ratio >= 4.0),
 r AS (SELECT *, w // 60 - row_number() OVER (PARTITION BY wiki, title ORDER BY w) AS run FROM q)
 SELECT wiki, title, make_timestamp(min(w) * 1000000) AS alert_start, make_timestamp((max(w) + 300) * 1000000) AS alert_end,

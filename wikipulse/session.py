@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # An object with a repeated key inside one field makes that field unusable, not the event.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
@@ -35,7 +37,9 @@ def build_session(app_name: str = "wikipulse", master: str | None = None,
 
 
 def pin_utc(spark: SparkSession) -> SparkSession:
-    """Event dates, hours and labels are defined in UTC; jobs pin the session zone."""
+    """Event dates, hours and labels are defined in UTC, and repeated keys inside a field don't
+    reject its event; jobs pin both settings."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark

@@ -9,13 +9,12 @@ from wikipulse.functions.json_fields import decode_events, event_struct_json
 from wikipulse.schema import ARCHIVE_SCHEMA, EVENT_NAMES, PARTITION_FIELDS
 from wikipulse.session import path_has_data
 
-# One complete JSON object, nested objects allowed one level deep: runs of non-brace,
-# non-quote characters, whole string literals (escapes included) or a flat inner object,
-# so braces and escaped quotes inside strings never end it. Possessive quantifiers keep
-# the scan linear on multi-megabyte bodies.
+# One complete JSON object at any depth. Outside strings, a closing brace is followed by an
+# opening one, or by the end, only where a top-level object ends; a nested object opens only
+# after a colon, a comma or a bracket. Whole string literals are skipped, so braces in them
+# don't count. Possessive quantifiers keep the scan linear on multi-megabyte bodies.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FLAT = r'\{(?:[^{}"]++|' + _STRING + r')*+\}'
-OBJECT_PATTERN = r'\{(?:[^{}"]++|' + _STRING + '|' + _FLAT + r')*+\}'
+OBJECT_PATTERN = (r'\{(?:[^"{}:,\[]++|' + _STRING + r'|[:,\[]\s*+\{?|\}(?!\s*+(?:\{|\z)))*+\}')
 
 
 def _with_partitions(decoded: DataFrame) -> DataFrame:
@@ -44,7 +43,8 @@ def concatenated_json_scan(blobs: DataFrame) -> DataFrame:
     """
     objects = blobs.select(F.explode(F.regexp_extract_all(F.col("body"), F.lit(OBJECT_PATTERN), 0)).alias("obj_text"),
                            *PARTITION_FIELDS)
-    return _with_partitions(decode_events(objects, F.col("obj_text"), PARTITION_FIELDS))
+    decoded = decode_events(objects, F.col("obj_text"), PARTITION_FIELDS, object_flag="_is_obj")
+    return _with_partitions(decoded.where("_is_obj"))
 
 
 def archive_lines(events: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wikipulse.functions.partitions import spread_for_cpu
 from wikipulse.functions.time import representable
 from wikipulse.session import path_has_data
 from wikipulse.sources.records import decode_payload
@@ -149,7 +148,7 @@ def chunked_writer(layout: SpeedLayout, size: int = 300, slide: int = 60, delay:
         mark = _read_state(spark, layout, "mark", previous, MARK_SCHEMA)
         cached: list[DataFrame] = []
         try:
-            emitted, new_counts, new_mark = apply_chunks(spread_for_cpu(batch), counts, mark, size, slide, delay,
+            emitted, new_counts, new_mark = apply_chunks(batch, counts, mark, size, slide, delay,
                                                          cache=cached)
             (emitted.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

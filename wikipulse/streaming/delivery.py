@@ -20,9 +20,8 @@ def archive_rows(records: DataFrame, data_col: str = "data") -> DataFrame:
     """JSON-object records as archive lines with their delivery partition."""
     text = payload_text(data_col)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
-    # One compact line per object; text the variant parser cannot hold (duplicate keys) is
-    # written as received.
-    line = F.coalesce(F.to_json(F.try_parse_json(text)), F.regexp_replace(text, r"[\r\n]+", " "))
+    # The accepted text itself; a line break between its values becomes a space.
+    line = F.regexp_replace(text, r"[\r\n]", " ")
     return (records.where(is_json_object(text))
                    .select(line.alias("value"), day.alias("d"))
                    .select("value",
