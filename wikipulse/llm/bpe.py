@@ -2,7 +2,7 @@
 
 Some pairs of neighbouring symbols occur inside no vocabulary token. No merge can ever
 cross such a pair, so a word is cut there and its fragments are encoded on their own and
-concatenated. Texts repeat their words, so each task keeps the encodings it has made.
+concatenated. Texts repeat their words, so each worker keeps the encodings it has made.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from operator import add
 
 import pyarrow as pa
@@ -104,6 +105,12 @@ class WordEncoder:
         return sum([p[0] for p in parts]), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(spec: str) -> WordEncoder:
+    """One encoder for each worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(spec)
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str, digests: bool = False) -> DataFrame:
     """``docs`` with ``n_tokens``, ``token_ids`` and ``decoded`` for each whole text.
 
@@ -122,7 +129,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, digests: bool = False
     at = columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(spec.value)
+        encoder = word_encoder(spec.value)
         for batch in batches:
             for rows in (batch.slice(k, 256) for k in range(0, batch.num_rows, 256)):
                 found = [encoder.encode(t) for t in rows.column(at).to_pylist()]
