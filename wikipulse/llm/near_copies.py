@@ -168,9 +168,12 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     others = placed.select("shingle", F.col("component").alias("other")).distinct()
     right = placed.select("shingle", F.col("component").alias("other"), F.col("node").alias("b"),
                           F.col("n_shingles").alias("size_b"), F.col("matches").alias("matches_b"))
+    # Prefixes that leave out r of a set's shingles hold all but r of the common ones.
+    left_out = [F.ceil(percent * F.col(size) / 100) - F.col(matches) for size, matches in (("n_shingles", "matches"), ("size_b", "matches_b"))]
+    asked = F.ceil(percent * (F.col("n_shingles") + F.col("size_b")) / (100 + percent)) - F.greatest(*left_out)
     crossing = (placed.join(others, "shingle").where("component < other").join(right, ["shingle", "other"])
                 .where(alike("n_shingles", "size_b")).groupBy(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-                .agg(F.count("*").alias("n"), F.first(F.least("matches", "matches_b")).alias("asked")).where("n >= asked"))
+                .agg(F.count("*").alias("n"), F.first(asked).alias("asked")).where("n >= asked"))
     crossing = crossing.select("a", "b").join(stars, ["a", "b"], "left_anti")
     more = stored(_verified(stored(crossing, "candidates"), classes, docs, words, percent), "links")
     if not more.isEmpty():
