@@ -6,7 +6,8 @@ takes the ``m`` that its shingles' frequencies make cheapest: a longer prefix co
 more rows but demands more matches before two sets are compared in full.
 
 Equal sets form one class and are compared once. Within a shingle's list, classes are first
-compared with one of them, which already connects large groups of near copies. Only
+compared with the one whose rarest shingle is the most frequent. In a group of near copies
+that is the text they derive from, so this already connects large groups. Only
 classes that are still in different components are then paired, so no link between
 components is missed and no group is expanded into all its pairs.
 """
@@ -81,7 +82,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
         frequency = shared.value
         usual = int(np.median(frequency))
         for batch in batches:
-            sizes, keys, asked, prefixes = [], [], [], []
+            sizes, keys, asked, prefixes, rarest = [], [], [], [], []
             for members in _sets(batch.column(2), words):
                 size = len(members)
                 sizes.append(size)
@@ -89,8 +90,10 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 if not size:
                     asked.append(0)
                     prefixes.append(members.view(np.int64))
+                    rarest.append(0)
                     continue
                 df = frequency[_slots(members)]
+                rarest.append(int(df.min()))
                 overlap = -(-percent * size // 100)
                 longest = min(size, size - overlap + _MATCHES)
                 order = np.lexsort((members, df))[:longest]
@@ -101,12 +104,12 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 prefixes.append(members[order[:size - overlap + matches]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(asked, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["doc_id", "text_id", "n_shingles", "set_key", "matches", "prefix"])
+                 pa.array(asked, pa.int32()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(rarest, pa.int64())],
+                names=["doc_id", "text_id", "n_shingles", "set_key", "matches", "prefix", "rarest"])
 
     fields = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     id_type = fields.schema["doc_id"].dataType.simpleString()
-    return fields.mapInArrow(run, f"doc_id {id_type}, text_id long, n_shingles long, set_key binary, matches int, prefix array<long>")
+    return fields.mapInArrow(run, f"doc_id {id_type}, text_id long, n_shingles long, set_key binary, matches int, prefix array<long>, rarest long")
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -146,12 +149,12 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     signed = stored(_signatures(docs, words, percent), "signatures")
     classes = stored(
         signed.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "text_id")).alias("first"), *[F.first(c).alias(c) for c in ("n_shingles", "matches", "prefix")])
-        .select(F.monotonically_increasing_id().alias("node"), "set_key", "first.*", "n_shingles", "matches", "prefix"), "classes")
-    postings = classes.select("node", "n_shingles", "matches", F.explode("prefix").alias("shingle"))
-    hubs = (postings.groupBy("shingle").agg(F.min(F.struct("node", "n_shingles")).alias("hub"), F.count("*").alias("n"))
+        .agg(F.min(F.struct("doc_id", "text_id")).alias("first"), *[F.first(c).alias(c) for c in ("n_shingles", "matches", "prefix", "rarest")])
+        .select(F.monotonically_increasing_id().alias("node"), "set_key", "first.*", "n_shingles", "matches", "prefix", "rarest"), "classes")
+    postings = classes.select("node", "n_shingles", "matches", "rarest", F.explode("prefix").alias("shingle"))
+    hubs = (postings.groupBy("shingle").agg(F.max(F.struct("rarest", "node", "n_shingles")).alias("hub"), F.count("*").alias("n"))
             .where("n > 1").select("shingle", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_size")))
-    postings = stored(postings.join(hubs, "shingle"), "postings")
+    postings = stored(postings.drop("rarest").join(hubs, "shingle"), "postings")
 
     def alike(x: str, y: str) -> F.Column:
         return 100 * F.least(x, y) >= percent * F.greatest(x, y)
