@@ -19,6 +19,8 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wikipulse.llm.storage import stored
+
 #: Uncompressed bytes of records after which a new file begins.
 FILE_BYTES = 16 << 20
 #: Smaller payloads are stored again rather than referred to.
@@ -221,6 +223,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     names = ["record_id", "record_type", "url", "date", "http_head", "payload_digest", "own_bytes", "refers_to"]
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(
         run, "record_id string, record_type string, url string, date string, http_head binary, payload_digest string, own_bytes long, refers_to string")
+    records = stored(records, "archive-records")
     responses = records.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("own_bytes").alias("first_bytes"))
     return records.join(responses, "refers_to", "left").select(
         "record_id", "record_type", "url", "date", "http_head", "payload_digest", F.coalesce("own_bytes", "first_bytes").alias("payload_bytes"), "refers_to")
