@@ -14,15 +14,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from wikipulse.llm.storage import stored
+
 #: Shorter lines are removed only when they are repeated exactly: one word in five is the
 #: most that nearly equal lines differ in.
 NEAR_WORDS = 5
-_SPACE = r"[\x20\x09-\x0D]+"
+_WORD = r"[^\x20\x09-\x0D]"
 _PLACE = ["row_id", "text_id", "line"]
 
 
+def _lines(text: Column) -> Column:
+    """Lines of a text, with a space for every other ASCII white space."""
+    for c in "\t\v\f\r":
+        text = F.replace(text, F.lit(c), F.lit(" "))
+    return F.split(text, "\n")
+
+
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, _SPACE), "")
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _half_keys(words: Column, count: Column) -> Column:
@@ -75,13 +84,14 @@ def remove_repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> Data
     Rows with both the same id and the same text count as one document and stay or go
     together. All columns pass through.
     """
-    lines = (docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    lines = (docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(_lines(F.col("text"))).alias("line", "value"))
              .select("doc_id", "text_id", "line", _words(F.col("value")).alias("words")).where(F.size("words") > 0))
     size = F.size("words")
     halves = F.when(size >= near_words, _half_keys(F.col("words"), size))
     firsts = (lines.select(F.xxhash64("words").alias("k"), F.xxhash64(F.lit(1), "words").alias("l"),
                            F.struct("doc_id", "text_id", "line").alias("first"), halves.alias("halves"))
-              .groupBy("k", "l").agg(F.min("first").alias("first"), F.first("halves").alias("halves")))
+              .groupBy("k", "l").agg(F.min("first").alias("first"), F.first("halves").alias("halves")).select("first", "halves"))
+    firsts = stored(firsts, "first-lines")
     halved = firsts.select("first", F.explode("halves").alias("half"))
     shared = halved.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     wanted = halved.join(shared, "half", "left_semi").select("first").distinct()
@@ -89,11 +99,13 @@ def remove_repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> Data
     def by_document(places: DataFrame, name: str) -> DataFrame:
         return places.groupBy(F.xxhash64("first.doc_id").alias("row_id"), F.col("first.text_id").alias("text_id")).agg(F.collect_set("first.line").alias(name))
 
-    texts = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id", "text", F.xxhash64("doc_id").alias("row_id"), F.xxhash64("text").alias("text_id"))
-    suspects = (texts.join(by_document(wanted, "wanted"), ["row_id", "text_id"]).select("doc_id", "row_id", "text_id", F.split("text", "\n").alias("all"), F.explode("wanted").alias("line"))
+    ids = [F.xxhash64("doc_id").alias("row_id"), F.xxhash64("text").alias("text_id")]
+    suspects = (docs.select("doc_id", "text", *ids).join(by_document(wanted, "wanted"), ["row_id", "text_id"])
+                .select("doc_id", "row_id", "text_id", _lines(F.col("text")).alias("all"), F.explode("wanted").alias("line"))
                 .select("row_id", "text_id", "line", F.struct("doc_id", "text_id", "line").alias("first"), _words(F.get("all", F.col("line"))).alias("words"))
                 .dropDuplicates(_PLACE))
-    keys = _without_a_word(suspects)
+    suspects = stored(suspects, "suspect-lines")
+    keys = _without_a_word(suspects.repartition(*_PLACE))
     earliest = keys.groupBy("key").agg(*[F.min(F.when(F.col("role") == r, F.col("first"))).alias(r) for r in ("replaced", "shortened", "whole")],
                                        F.count("*").alias("n")).where("n > 1").drop("n")
     partner = (F.when(F.col("role") == "replaced", F.col("replaced")).when(F.col("role") == "whole", F.col("shortened")).otherwise(F.col("whole")))
@@ -102,9 +114,10 @@ def remove_repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> Data
     near = (pairs.join(texts_of, "first").join(texts_of.toDF("other", "other_words"), "other")
             .where(_one_edit("words", "other_words")).select("first").distinct())
     stay = by_document(firsts.select("first").join(near, "first", "left_anti"), "stay")
-    line_list = F.split("text", "\n")
-    kept = F.concat_ws("\n", F.filter(F.transform(line_list, lambda v, i: F.when(
-        F.array_contains(F.coalesce("stay", F.array().cast("array<int>")), i) | (F.size(_words(v)) == 0), v)), lambda v: v.isNotNull()))
-    wordless = F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True))
-    return (texts.join(stay, ["row_id", "text_id"], "left").where(F.col("stay").isNotNull() | wordless)
-            .select(*[F.when(wordless, F.col("text")).otherwise(kept).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *ids)
+    text = F.col("row.text")
+    kept = F.concat_ws("\n", F.filter(F.transform(F.split(text, "\n"), lambda v, i: F.when(
+        F.array_contains(F.coalesce("stay", F.array().cast("array<int>")), i) | ~v.rlike(_WORD), v)), lambda v: v.isNotNull()))
+    wordless = F.coalesce(~text.rlike(_WORD), F.lit(True))
+    return (rows.join(stay, ["row_id", "text_id"], "left").where(F.col("stay").isNotNull() | wordless)
+            .select(*[F.when(wordless, text).otherwise(kept).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
