@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from wikipulse.llm.components import components
 from wikipulse.llm.storage import stored
@@ -151,7 +151,7 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         signed.where("n_shingles > 0").groupBy("set_key")
         .agg(F.min(F.struct("doc_id", "text_id")).alias("first"), *[F.first(c).alias(c) for c in ("n_shingles", "matches", "prefix", "rarest")])
         .select(F.monotonically_increasing_id().alias("node"), "set_key", "first.*", "n_shingles", "matches", "prefix", "rarest"), "classes")
-    postings = classes.select("node", "n_shingles", "matches", "rarest", F.explode("prefix").alias("shingle"))
+    postings = classes.select("node", "n_shingles", "matches", "rarest", F.posexplode("prefix").alias("place", "shingle"))
     hubs = (postings.groupBy("shingle").agg(F.max(F.struct("rarest", "node", "n_shingles")).alias("hub"), F.count("*").alias("n"))
             .where("n > 1").select("shingle", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_size")))
     postings = stored(postings.drop("rarest").join(hubs, "shingle"), "postings")
@@ -164,18 +164,23 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     stars = stored(stars, "candidates")
     links = stored(_verified(stars, classes, docs, words, percent), "links")
     groups = components(links)
-    placed = (postings.select("shingle", "node", "n_shingles", "matches").join(groups, "node", "left")
+    placed = (postings.select("shingle", "node", "n_shingles", "matches", "place").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    placed = stored(placed.join(mixed.select("shingle"), "shingle"), "unlinked")
+    placed = placed.join(mixed.select("shingle"), "shingle")
+    placed = stored(placed.withColumn("earlier", F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1), "unlinked")
     others = placed.select("shingle", F.col("component").alias("other")).distinct()
     right = placed.select("shingle", F.col("component").alias("other"), F.col("node").alias("b"),
-                          F.col("n_shingles").alias("size_b"), F.col("matches").alias("matches_b"))
+                          F.col("n_shingles").alias("size_b"), F.col("matches").alias("matches_b"),
+                          F.col("place").alias("place_b"), F.col("earlier").alias("earlier_b"))
+    # What two sets share before a common shingle is in both prefixes and in lists of several components.
+    most = F.least("earlier", "earlier_b") + F.least(F.col("n_shingles") - F.col("place"), F.col("size_b") - F.col("place_b"))
+    enough = (100 + percent) * most >= percent * (F.col("n_shingles") + F.col("size_b"))
     # Prefixes that leave out r of a set's shingles hold all but r of the common ones.
     left_out = [F.ceil(percent * F.col(size) / 100) - F.col(matches) for size, matches in (("n_shingles", "matches"), ("size_b", "matches_b"))]
     asked = F.ceil(percent * (F.col("n_shingles") + F.col("size_b")) / (100 + percent)) - F.greatest(*left_out)
     crossing = (placed.join(others, "shingle").where("component < other").join(right, ["shingle", "other"])
-                .where(alike("n_shingles", "size_b")).groupBy(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+                .where(alike("n_shingles", "size_b") & enough).groupBy(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
                 .agg(F.count("*").alias("n"), F.first(asked).alias("asked")).where("n >= asked"))
     crossing = crossing.select("a", "b").join(stars, ["a", "b"], "left_anti")
     more = stored(_verified(stored(crossing, "candidates"), classes, docs, words, percent), "links")
