@@ -169,18 +169,25 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     placed = placed.join(mixed.select("shingle"), "shingle")
     placed = stored(placed.withColumn("earlier", F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1), "unlinked")
-    others = placed.select("shingle", F.col("component").alias("other")).distinct()
+    others = (placed.groupBy("shingle", F.col("component").alias("other"))
+              .agg(F.max("earlier").alias("earlier_c"), F.max(F.col("n_shingles") - F.col("place")).alias("rest_c"), F.min("n_shingles").alias("size_c")))
     right = placed.select("shingle", F.col("component").alias("other"), F.col("node").alias("b"),
                           F.col("n_shingles").alias("size_b"), F.col("matches").alias("matches_b"),
                           F.col("place").alias("place_b"), F.col("earlier").alias("earlier_b"))
-    # What two sets share before a common shingle is in both prefixes and in lists of several components.
-    most = F.least("earlier", "earlier_b") + F.least(F.col("n_shingles") - F.col("place"), F.col("size_b") - F.col("place_b"))
-    enough = (100 + percent) * most >= percent * (F.col("n_shingles") + F.col("size_b"))
+
+    def enough(earlier: str, rest: F.Column, size: str) -> F.Column:
+        """Whether the places of a common shingle leave room for the overlap that a link needs.
+
+        What two sets share before it is in both prefixes and in lists of several components."""
+        most = F.least("earlier", earlier) + F.least(F.col("n_shingles") - F.col("place"), rest)
+        return (100 + percent) * most >= percent * (F.col("n_shingles") + F.col(size))
+
     # Prefixes that leave out r of a set's shingles hold all but r of the common ones.
     left_out = [F.ceil(percent * F.col(size) / 100) - F.col(matches) for size, matches in (("n_shingles", "matches"), ("size_b", "matches_b"))]
     asked = F.ceil(percent * (F.col("n_shingles") + F.col("size_b")) / (100 + percent)) - F.greatest(*left_out)
-    crossing = (placed.join(others, "shingle").where("component < other").join(right, ["shingle", "other"])
-                .where(alike("n_shingles", "size_b") & enough).groupBy(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+    crossing = (placed.join(others, "shingle").where((F.col("component") < F.col("other")) & enough("earlier_c", F.col("rest_c"), "size_c"))
+                .join(right, ["shingle", "other"])
+                .where(alike("n_shingles", "size_b") & enough("earlier_b", F.col("size_b") - F.col("place_b"), "size_b")).groupBy(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
                 .agg(F.count("*").alias("n"), F.first(asked).alias("asked")).where("n >= asked"))
     crossing = crossing.select("a", "b").join(stars, ["a", "b"], "left_anti")
     more = stored(_verified(stored(crossing, "candidates"), classes, docs, words, percent), "links")
