@@ -68,8 +68,9 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
                                          names=["block", "n"])
 
     total = np.zeros((_SLOTS // _BLOCK, _BLOCK), np.int64)
+    # A fixed number of blocks, whatever the corpus.
     for row in (docs.select("text").mapInArrow(count, "block int, n array<long>")
-                .groupBy("block").applyInArrow(add, "block int, n array<long>").toLocalIterator()):
+                .groupBy("block").applyInArrow(add, "block int, n array<long>").collect()):
         total[row["block"]] = row["n"]
     return total.reshape(-1)
 
