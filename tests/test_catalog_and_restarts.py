@@ -5,7 +5,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from wikipulse.schema import RECORD_SCHEMA, SNAPSHOT_SCHEMA
+from wikipulse.plans import refresh_jobs
+from wikipulse.schema import ARCHIVE_SCHEMA, RECORD_SCHEMA, SNAPSHOT_SCHEMA
 from wikipulse.sources.archive import read_archive
 from wikipulse.sources.catalog import register_external, sql_query
 from wikipulse.sources.records import stream_source, with_payload
@@ -64,3 +65,19 @@ def test_archive_delivery_appends_without_loss_or_repeats(spark, scratch_dir):
     got = sorted((r.wiki, r.day) for r in archived.collect())
     assert got == [("w0", 1), ("w0", 2), ("w1", 1), ("w1", 2), ("w2", 2)]
     assert archived.where(F.col("year") != 2024).count() == 0
+
+
+def test_second_refresh_replaces_the_stored_views(spark, scratch_dir):
+    """Two archives, made up for the test, refreshed to one place and read through SQL."""
+    views = f"{scratch_dir}/stored-views"
+    for k, wikis in enumerate((["a", "a", "b"], ["c"])):
+        root = f"{scratch_dir}/refresh-{k}"
+        rows = [("t", w, "u", False, "edit", 0, 1704067200, "s", 2024, 1, 1) for w in wikis]
+        spark.createDataFrame(rows, ARCHIVE_SCHEMA).write.parquet(f"{root}/edit_archive.parquet")
+        refresh_jobs.batch_views_refresh(spark, root, views)
+        refresh_jobs.declare_views(spark, views, "stored_views")
+        found = spark.sql("SELECT wiki, total_edits FROM stored_views.domain_counts").collect()
+        assert {tuple(r) for r in found} == ({("a", 2), ("b", 1)} if k == 0 else {("c", 1)})
+    for table in ("domain_counts", "type_counts", "bot_counts", "wiki_type_counts"):
+        spark.sql(f"DROP TABLE stored_views.{table}")
+    spark.sql("DROP DATABASE stored_views")

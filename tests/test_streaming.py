@@ -9,12 +9,13 @@ the window starting at T0 + 120 and (b, 5) in none.
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from wikipulse.schema import RECORD_SCHEMA
-from wikipulse.sources.records import stream_source
-from wikipulse.sources.snapshots import read_snapshots
-from wikipulse.streaming import chunked
+from wikipulse.sources.records import from_kafka, stream_source
+from wikipulse.sources.snapshots import read_snapshots, write_epoch
+from wikipulse.streaming import arrivals
 from wikipulse.streaming.speed_layer import SpeedLayout, read_state, start_speed_layer
 
 T0 = 1704067200
@@ -52,69 +53,62 @@ def test_native_watermark_drops_late_windows(spark, scratch_dir):
     assert epochs == [0, 2, 4]
 
 
-def test_chunk_rule_matches_native_watermark(spark):
-    allrec = _records(spark, 0, FILES[0]).unionByName(_records(spark, 1, FILES[1], 10)).unionByName(
-        _records(spark, 2, FILES[2], 20))
-    assert _as_dict(chunked.final_counts(chunked.replay_updates(spark, allrec))) == EXPECTED
+def _run(spark, landing, layout, **options):
+    stream = stream_source(spark, f"{landing}/*", options=options)
+    query = arrivals.start_arrival_counts(stream, layout, "availableNow")
+    query.awaitTermination()
+    return arrivals.read_updates(spark, layout)
 
 
-def test_chunked_stream_survives_restarts(spark, scratch_dir):
-    landing = f"{scratch_dir}/chunked-landing"
-    layout = SpeedLayout(f"{scratch_dir}/chunked-speed")
+def test_arrival_rule_survives_restarts(spark, scratch_dir):
+    landing, layout = f"{scratch_dir}/arrivals-landing", SpeedLayout(f"{scratch_dir}/arrivals")
     for k in range(3):
         _records(spark, k, FILES[k], seq0=10 * k).write.parquet(f"{landing}/f{k}")
-        query = chunked.start_chunked_speed_layer(stream_source(spark, f"{landing}/*"), layout, "availableNow")
-        query.awaitTermination()
-    assert _as_dict(chunked.final_counts(chunked.emitted_rows(spark, layout))) == EXPECTED
-    epochs = sorted(r.epoch for r in spark.read.parquet(layout.snapshots).select("epoch").distinct().collect())
-    assert epochs == [0, 1, 2], "epoch ids continue after each restart"
+        updates = _run(spark, landing, layout)
+    assert _as_dict(arrivals.final_counts(updates)) == EXPECTED
+    epochs = [r.epoch for r in spark.read.parquet(layout.snapshots).select("epoch").distinct().collect()]
+    assert len(epochs) == 3, "epoch ids continue after each restart"
 
 
-def test_backlog_in_one_batch_keeps_per_minute_rule(spark, scratch_dir):
-    landing = f"{scratch_dir}/backlog-landing"
-    layout = SpeedLayout(f"{scratch_dir}/backlog-speed")
+@pytest.mark.parametrize("options", [{}, {"maxFilesPerTrigger": "1"}], ids=["one batch", "a batch per file"])
+def test_arrival_rule_holds_within_a_backlog(spark, scratch_dir, options):
+    root = f"{scratch_dir}/backlog-{len(options)}"
     for k in range(3):
-        _records(spark, k, FILES[k], seq0=10 * k).write.parquet(f"{landing}/f{k}")
-    query = chunked.start_chunked_speed_layer(stream_source(spark, f"{landing}/*"), layout, "availableNow")
-    query.awaitTermination()
-    assert _as_dict(chunked.final_counts(chunked.emitted_rows(spark, layout))) == EXPECTED
-
-
-def test_update_rows_are_cumulative_changes(spark):
-    allrec = _records(spark, 0, FILES[0]).unionByName(_records(spark, 1, FILES[1], 10)).unionByName(
-        _records(spark, 2, FILES[2], 20))
-    rows = chunked.replay_updates(spark, allrec).where(F.col("wiki") == "a").collect()
-    last_chunk = max(r.chunk_minute for r in rows)
+        _records(spark, k, FILES[k], seq0=10 * k).write.parquet(f"{root}/landing/f{k}")
+    updates = _run(spark, f"{root}/landing", SpeedLayout(f"{root}/speed"), **options)
+    assert _as_dict(arrivals.final_counts(updates)) == EXPECTED
+    rows = updates.where(F.col("wiki") == "a").collect()
+    last = max(r.chunk_minute for r in rows)
     in_last = {int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) - T0: r.edit_count
-               for r in rows if r.chunk_minute == last_chunk}
-    assert in_last == {120: 2}
-
-
-def test_chunked_state_keeps_only_recent_epochs(spark, scratch_dir):
-    import os
-    landing = f"{scratch_dir}/retention-landing"
-    layout = SpeedLayout(f"{scratch_dir}/retention-speed")
-    for k in range(3):
-        _records(spark, k, FILES[k], seq0=10 * k).write.parquet(f"{landing}/f{k}")
-    query = chunked.start_chunked_speed_layer(
-        stream_source(spark, f"{landing}/*", options={"maxFilesPerTrigger": "1"}), layout, "availableNow")
-    query.awaitTermination()
-    kept = sorted(int(d.split("=")[1]) for d in os.listdir(f"{layout.root}/state/counts"))
-    last = max(p["batchId"] for p in query.recentProgress)
-    assert kept == [last - 1, last] and last >= 2
-    assert _as_dict(chunked.final_counts(chunked.emitted_rows(spark, layout))) == EXPECTED
-
-
-def test_chunk_split_across_batches_keeps_its_watermark(spark):
-    """A late record in the continuation of a split chunk still finds its window's count."""
-    first = _records(spark, 0, [("a", 10)]).unionByName(_records(spark, 1, [("a", 400)], 10))
-    cont = _records(spark, 1, [("a", 130)], 20)
-    empty_counts = spark.createDataFrame([], chunked.COUNTS_SCHEMA)
-    empty_mark = spark.createDataFrame([], chunked.MARK_SCHEMA)
-    _, counts, mark = chunked.apply_chunks(first, empty_counts, empty_mark)
-    emitted, _, _ = chunked.apply_chunks(cont, counts.cache(), mark.cache())
-    got = {int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) - T0: r.edit_count
-           for r in emitted.collect()}
-    whole = _as_dict(chunked.final_counts(chunked.replay_updates(spark, first.unionByName(cont))))
-    assert got == {s: whole[("a", s)] for s in got}
-    assert got[0] == 2
+               for r in rows if r.chunk_minute == last}
+    assert in_last == {120: 2}, "each arrival minute gives the windows it changed, with all their events"
+
+
+def test_late_rule_reaches_over_midnight(spark, scratch_dir):
+    """A record that arrives on the next day is late by the events of the day before."""
+    root = f"{scratch_dir}/midnight"
+    day = 24 * 60
+    _records(spark, 0, [("a", 4000)]).unionByName(_records(spark, day, [("a", 10), ("b", 3900)])).write.parquet(f"{root}/landing/f0")
+    counts = _as_dict(arrivals.final_counts(_run(spark, f"{root}/landing", SpeedLayout(f"{root}/speed"))))
+    assert {s for w, s in counts if w == "b"} == {3720, 3780, 3840, 3900} and ("a", 0) not in counts
+
+
+def test_unfinished_epochs_are_left_out(spark, scratch_dir):
+    path = f"{scratch_dir}/unfinished"
+    ts = dt.datetime(2024, 1, 1)
+    row = "window_start timestamp, window_end timestamp, wiki string, edit_count long"
+    spark.createDataFrame([(ts, ts, "half", 1)], row).write.parquet(f"{path}/epoch=1")
+    assert read_snapshots(spark, path).count() == 0
+    write_epoch(spark.createDataFrame([(ts, ts, "a", 1)], row), 0, path)
+    assert [r.wiki for r in read_snapshots(spark, path).collect()] == ["a"]
+    write_epoch(spark.createDataFrame([(ts, ts, "whole", 2)], row), 1, path)
+    assert {r.wiki for r in read_snapshots(spark, path).collect()} == {"a", "whole"}
+
+
+def test_kafka_rows_become_stream_records(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(b"enwiki", b'{"wiki":"enwiki"}', "edits", 3, 17, at, 0)],
+                                 "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    records = from_kafka(rows)
+    assert [(f.name, f.dataType) for f in records.schema] == [(f.name, f.dataType) for f in RECORD_SCHEMA]
+    assert tuple(records.first()) == (17, "3", "enwiki", at, b'{"wiki":"enwiki"}')

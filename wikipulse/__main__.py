@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     speed.add_argument("source")
     speed.add_argument("root", help="shared folder for snapshots and checkpoint")
     speed.add_argument("--trigger", default="1 minute")
-    speed.add_argument("--chunked", action="store_true", help="apply the late rule per arrival minute")
+    speed.add_argument("--by-arrival", action="store_true", help="count by arrival minute, for the late rule per arrival minute")
     delivery = sub.add_parser("archive-delivery", help="start the archive delivery stream")
     delivery.add_argument("source")
     delivery.add_argument("archive")
@@ -75,8 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     from wikipulse.sources.records import stream_source
     if args.command == "speed-layer":
         from wikipulse.streaming.speed_layer import SpeedLayout, start_speed_layer
-        from wikipulse.streaming.chunked import start_chunked_speed_layer
-        start = start_chunked_speed_layer if args.chunked else start_speed_layer
+        from wikipulse.streaming.arrivals import start_arrival_counts
+        start = start_arrival_counts if args.by_arrival else start_speed_layer
         query = start(stream_source(spark, args.source), SpeedLayout(args.root), trigger=args.trigger)
     else:
         from wikipulse.streaming.delivery import start_archive_delivery

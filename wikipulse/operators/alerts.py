@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikipulse.functions.time import event_time
-from wikipulse.operators.trends import PAIR, time_bound, history_counts, default_as_of, first_minute, usable
+from wikipulse.operators.trends import PAIR, time_bound, history_counts, default_as_of, first_minute, usable, with_bounds
 
 LOOKBACK = 3600
 THRESHOLD = 4.0
@@ -32,7 +32,6 @@ def velocity_alerts(events: DataFrame, as_of=None, size: int = 300, slide: int =
     """One row per alert: the pair, first window start, last window end, windows in the
     run, and the run's peak count and peak ratio."""
     end = time_bound(as_of, default_as_of(events))
-    start = first_minute(events)
     ts = F.col("timestamp")
     recent = usable(events).where((ts >= end - lookback - size) & (ts < end))
     per_bucket = recent.groupBy(*PAIR, (F.floor(ts / slide) * slide).alias("bucket")).agg(
@@ -42,7 +41,8 @@ def velocity_alerts(events: DataFrame, as_of=None, size: int = 300, slide: int =
                          .select(*PAIR, "n", (F.col("bucket") - F.col("i") * slide).alias("w"))
                          .where((F.col("w") + size <= end) & (F.col("w") + size > end - lookback))
                          .groupBy(*PAIR, "w").agg(F.sum("n").cast("long").alias("edits")))
-    history = history_counts(windows.select(*PAIR).distinct(), events, start, end - lookback)
+    windows, start, end = with_bounds(windows, first_minute(events), end)
+    history = history_counts(windows, events, start, end - lookback)
     h = history.select(F.col("wiki").alias("h_wiki"), F.col("title").alias("h_title"), "history_edits")
     joined = windows.join(h, windows["wiki"].eqNullSafe(h["h_wiki"]) & windows["title"].eqNullSafe(h["h_title"]), "left")
     span = end - lookback - start

@@ -93,12 +93,17 @@ def feed_reject_summary(lines: DataFrame) -> DataFrame:
                       "first_line_at", "last_line_at")
 
 
+#: Epochs compared in one task: about ten weeks of one a minute.
+EPOCH_RANGE = 100_000
+
+
 def epoch_inventory(snapshots: DataFrame) -> DataFrame:
     """Per stored epoch: rows, distinct rows, whether a retried write repeated rows, the
     previous stored epoch and the gap to it, and distinct wikis (NULL counted once).
 
     Rows are first collapsed to distinct rows with their multiplicity, so one shuffle feeds
-    every per-epoch figure; the final ordered window sees one row per epoch.
+    every per-epoch figure. The previous epoch is found within ranges of epochs, and for the
+    first of a range from the last epochs of the ranges.
     """
     cols = ["epoch", "window_start", "window_end", "wiki", "edit_count"]
     distinct_rows = snapshots.groupBy(*cols).agg(F.count(F.lit(1)).alias("m"))
@@ -107,8 +112,11 @@ def epoch_inventory(snapshots: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),
         (F.count_distinct("wiki") + F.max(F.col("wiki").isNull().cast("int"))).cast("long").alias("wikis"),
     )
-    prev = F.lag("epoch").over(Window.orderBy("epoch"))
-    return per_epoch.select(
+    per_epoch = per_epoch.withColumn("range", F.floor(F.col("epoch") / EPOCH_RANGE))
+    edges = (per_epoch.where(F.col("epoch").isNotNull()).groupBy("range").agg(F.max("epoch").alias("last"))
+             .select("range", F.lag("last").over(Window.orderBy("range")).alias("last_before")))
+    prev = F.coalesce(F.lag("epoch").over(Window.partitionBy("range").orderBy("epoch")), F.col("last_before"))
+    return per_epoch.join(edges, "range", "left").select(
         "epoch", "rows", "distinct_rows", (F.col("rows") > F.col("distinct_rows")).alias("retried"),
         prev.alias("prev_epoch"), (F.col("epoch") - prev).alias("gap"), "wikis",
     )

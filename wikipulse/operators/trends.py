@@ -78,15 +78,22 @@ def _pair_match(left: DataFrame, right: DataFrame) -> Column:
     return left["wiki"].eqNullSafe(right["r_wiki"]) & left["title"].eqNullSafe(right["r_title"])
 
 
+def with_bounds(recent: DataFrame, start: Column, end: Column) -> tuple[DataFrame, Column, Column]:
+    """``recent`` stored once together with the two time bounds, and the bounds read from it, so
+    that later steps read neither the events nor their bounds again."""
+    rows = measured(recent.withColumns({"first_time": start, "end_time": end}))
+    return rows.drop("first_time", "end_time"), rows.agg(F.max("first_time")).scalar(), rows.agg(F.max("end_time")).scalar()
+
+
 def history_counts(recent: DataFrame, archive_events: DataFrame, start: Column, stop: Column) -> DataFrame:
-    """Per recent pair, its archived events in ``[start, stop)``.
+    """Per pair of the stored table ``recent``, its archived events in ``[start, stop)``.
 
     The archive is first reduced to the recent pairs by a left-semi join. The recent side
-    is one window of pairs; it is stored, and broadcast when its size in bytes is within
+    is one window of pairs; it is broadcast when its stored size in bytes is within
     the session's limit, so only archive rows of those pairs are aggregated and shuffled.
     Beyond the limit the join shuffles both sides on the pair.
     """
-    keys = measured(recent.select(F.col("wiki").alias("r_wiki"), F.col("title").alias("r_title")))
+    keys = recent.select(F.col("wiki").alias("r_wiki"), F.col("title").alias("r_title"))
     ts = F.col("timestamp")
     window = usable(archive_events).where((ts >= start) & (ts < stop)).select(*PAIR, "timestamp")
     history = window.join(keys, _pair_match(window, keys), "left_semi")
@@ -110,8 +117,7 @@ def edit_velocity(events: DataFrame, as_of=None, size: int = SIZE, lo=None) -> D
     with the number of pages ever edited.
     """
     end = time_bound(as_of, default_as_of(events))
-    start = time_bound(lo, first_minute(events))
-    recent = recent_counts(events, end, size)
+    recent, start, end = with_bounds(recent_counts(events, end, size), time_bound(lo, first_minute(events)), end)
     return _with_history(recent, history_counts(recent, events, start, end - size), end, start, size)
 
 
@@ -127,8 +133,8 @@ def velocity_against_history(recent: DataFrame, archive_events: DataFrame, as_of
     """Recent per-pair counts (wiki, title, recent_edits) for the window ending at
     ``as_of``, against each pair's history in the archive from its first minute ``lo`` to
     ``as_of - size``."""
-    start = first_minute(archive_events)
-    return _with_history(recent, history_counts(recent, archive_events, start, as_of - size), as_of, start, size)
+    recent, start, end = with_bounds(recent, first_minute(archive_events), as_of)
+    return _with_history(recent, history_counts(recent, archive_events, start, end - size), end, start, size)
 
 
 def velocity_live_vs_archive(live_events: DataFrame, archive_events: DataFrame, size: int = SIZE) -> DataFrame:

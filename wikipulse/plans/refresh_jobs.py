@@ -1,6 +1,7 @@
 """Jobs that write: batch views, the rebuilt archive, snapshots, ingested feed records.
 
-Each writes under a fresh folder of the shared root and returns what it reads back.
+Each writes to the folder ``path``, replacing what an earlier run stored there, and returns
+what it reads back. Without ``path`` it takes a fresh folder under the shared root.
 """
 
 from __future__ import annotations
@@ -49,41 +50,48 @@ def refresh_views(spark: SparkSession, events: DataFrame, path: str) -> DataFram
     return out
 
 
-def batch_views_refresh(spark: SparkSession, root: str) -> DataFrame:
+def batch_views_refresh(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The batch layer's refresh: four count views over the whole archive, stored."""
-    return refresh_views(spark, tables.archive(spark, root), fresh_dir(spark, "batch-views"))
+    return refresh_views(spark, tables.archive(spark, root), path or fresh_dir(spark, "batch-views"))
 
 
-def view_write(spark: SparkSession, root: str) -> DataFrame:
-    """The per-wiki view written over its folder (twice: rewriting changes nothing)."""
-    path = fresh_dir(spark, "view")
-    view = counts.wiki_counts(tables.archive(spark, root))
-    views.view_write(view, path)
-    views.view_write(view, path)
+def declare_views(spark: SparkSession, path: str, database: str) -> None:
+    """Declare the views that :func:`batch_views_refresh` stores under ``path`` as tables of
+    ``database``. A table shows the newest refresh."""
+    names = {folder.replace("-", "_"): (f"{path}/{folder}", None) for folder in VIEW_FOLDERS.values()}
+    catalog.register_external(spark, database, names)
+    for name in names:
+        spark.catalog.refreshTable(f"`{database}`.`{name}`")
+
+
+def view_write(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The per-wiki view, written over its folder."""
+    path = path or fresh_dir(spark, "view")
+    views.view_write(counts.wiki_counts(tables.archive(spark, root)), path)
     return views.read_view(spark, path)
 
 
-def archive_rebuild(spark: SparkSession, root: str) -> DataFrame:
+def archive_rebuild(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Raw archive objects split into records and rewritten as a clean JSON-lines
     archive; only the rebuilt days are replaced."""
-    path = fresh_dir(spark, "archive")
+    path = path or fresh_dir(spark, "archive")
     rebuilt = archive_io.concatenated_json_scan(tables.archive_blobs(spark, root))
     archive_io.write_archive(rebuilt, path, mode="overwrite")
     return archive_io.read_archive(spark, path)
 
 
-def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
+def archive_compaction(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Raw archive objects split into records and compacted into a day-partitioned
     Parquet archive sorted by event time, read back."""
-    path = fresh_dir(spark, "compacted-archive")
+    path = path or fresh_dir(spark, "compacted-archive")
     archive_io.compact_archive(archive_io.concatenated_json_scan(tables.archive_blobs(spark, root)),
                                path)
     return archive_io.read_compacted_archive(spark, path)
 
 
-def snapshot_write(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_write(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Stored micro-batch outputs written as epoch folders, read back."""
-    path = fresh_dir(spark, "snapshots")
+    path = path or fresh_dir(spark, "snapshots")
     snapshots.snapshot_write(tables.snapshots(spark, root), path)
     return snapshots.read_snapshots(spark, path)
 

@@ -50,19 +50,27 @@ def stream_glob(path: str) -> str:
     return path
 
 
+def from_kafka(rows: DataFrame) -> DataFrame:
+    """Kafka's columns as those of the record stream: the offset numbers the records of a
+    partition, which is the shard, and the broker's time is the arrival time."""
+    return rows.select(F.col("offset").alias("seq_no"), F.col("partition").cast("string").alias("shard_id"),
+                       F.col("key").cast("string").alias("partition_key"), F.col("timestamp").alias("arrived_at"),
+                       F.col("value").alias("data"))
+
+
 def stream_source(spark: SparkSession, path: str, fmt: str = "parquet", schema=RECORD_SCHEMA,
                   options: dict[str, str] | None = None):
     """The record stream as an unbounded DataFrame.
 
     File formats watch ``path`` (each landed file is read once, and a restarted query
-    resumes from its checkpointed offsets); other formats such as ``kafka`` pass
-    ``options`` through and need their connector on the classpath.
+    resumes from its checkpointed offsets). ``kafka`` takes its ``options``, needs its
+    connector on the classpath and gives the same columns; other formats keep their own.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt in ("parquet", "json", "orc", "csv", "text"):
         reader = reader.schema(schema)
         return reader.load(stream_glob(path))
-    return reader.load()
+    return from_kafka(reader.load()) if fmt == "kafka" else reader.load()
 
 
 def with_payload(records: DataFrame, data_col: str = "data") -> DataFrame:
