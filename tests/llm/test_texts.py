@@ -70,6 +70,20 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict(table, None).collect()} == {"und"}
 
 
+def test_unknown_languages_and_junk_are_undetermined(spark):
+    rng = random.Random(6)
+
+    def text(syllables, words):
+        return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(words))
+
+    model = language.train(spark.createDataFrame([(text(s, 300), lang) for _ in range(40) for lang, s in SYLLABLES.items()], "text string, lang string"))
+    # Made up for the test: a third artificial language and random letters.
+    strange = [text([" wyx", "qop", "lzy", "fid"], 60), "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)), "Γειά σου Κόσμε, τι κάνεις σήμερα"]
+    clean = [text(s, n) for s in SYLLABLES.values() for n in (1, 2, 5, 60)]
+    found = language.predict(spark.createDataFrame([(t,) for t in strange + clean], "text string"), model).collect()
+    assert {r.text for r in found if r.lang_pred == "und"} == set(strange)
+
+
 def test_fingerprints_of_edited_and_next_texts(docs):
     rows = sorted(corpus(), key=lambda r: (r[0] is None, -(r[0] or 0)))
     following = {a[0]: b[1] or "" for a, b in zip(rows, rows[1:] + rows[:1], strict=True)}

@@ -19,15 +19,23 @@ SLOTS = 1 << 14
 UNDETERMINED = "und"
 #: Training texts wanted per language; the counts of common languages barely change beyond.
 TRAINING_TEXTS = 20_000
+#: How far a text's mean log-probability per n-gram may lie below that of its language's
+#: training texts. Texts in learned languages stay within 1.2, random letters lie at 3.5 or more.
+MARGIN = 1.5
 _ORDERS = (1, 2, 3)
 _PIECE = 1 << 18
 
 
 @dataclass
 class LanguageModel:
+    """``usual`` and ``spread`` are the mean and the standard deviation of the log-probability
+    of an n-gram in each language's training texts."""
+
     languages: list[str]
     prior: np.ndarray
     weights: np.ndarray
+    usual: np.ndarray
+    spread: np.ndarray
 
 
 def ngram_slots(text: str) -> np.ndarray:
@@ -72,23 +80,34 @@ def train(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Lang
     counts = np.ones((len(languages), SLOTS))
     np.add.at(counts, (np.searchsorted(languages, found["lang"].to_numpy(str)), found["slot"].to_numpy()), found["n"].to_numpy())
     prior = np.array([totals[k] for k in languages], float)
-    return LanguageModel(languages, np.log(prior / prior.sum()),
-                         np.log(counts / counts.sum(1, keepdims=True)).T.astype(np.float32))
+    share = counts / counts.sum(1, keepdims=True)
+    weights = np.log(share)
+    usual = (share * weights).sum(1)
+    return LanguageModel(languages, np.log(prior / prior.sum()), weights.T.astype(np.float32),
+                         usual, np.sqrt((share * (weights - usual[:, None]) ** 2).sum(1)))
 
 
-def log_scores(model: LanguageModel, text: str) -> np.ndarray:
-    """Log-probability of the text and each language, summed over pieces of its n-grams."""
-    slots = ngram_slots(text)
+def log_scores(model: LanguageModel, slots: np.ndarray) -> np.ndarray:
+    """Log-probability of a text's n-grams and each language, summed over pieces of them."""
     total = model.prior.copy()
     for k in range(0, len(slots), _PIECE):
         total += model.weights[slots[k:k + _PIECE]].sum(0, dtype=np.float64)
     return total
 
 
+def is_familiar(model: LanguageModel, language: int, log_score: float, ngrams: int) -> bool:
+    """Whether a text is about as likely under its best language as that one's training texts.
+
+    The mean of a few n-grams varies more, so short texts get three standard errors on top."""
+    mean = (log_score - model.prior[language]) / ngrams
+    return mean >= model.usual[language] - MARGIN - 3 * model.spread[language] / np.sqrt(ngrams)
+
+
 def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the language's posterior probability.
 
-    A null text, one without a letter, and any text under no model get ``und`` and 0.
+    A null text, one without a letter, one far less likely under every language than its
+    training texts (see ``is_familiar``), and any text under no model get ``und`` and 0.
     Only ``text`` is used; other columns pass through and columns of these names are replaced.
     """
     kept = docs.drop("lang_pred", "score")
@@ -106,8 +125,13 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                odds = log_scores(model, text.as_py())
+                slots = ngram_slots(text.as_py())
+                odds = log_scores(model, slots)
                 best = int(odds.argmax())
+                if not is_familiar(model, best, odds[best], len(slots)):
+                    langs.append(UNDETERMINED)
+                    scores.append(0.0)
+                    continue
                 langs.append(model.languages[best])
                 scores.append(float(1 / np.exp(odds - odds[best]).sum()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
