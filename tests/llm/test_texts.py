@@ -84,6 +84,20 @@ def test_unknown_languages_and_junk_are_undetermined(spark):
     assert {r.text for r in found if r.lang_pred == "und"} == set(strange)
 
 
+def test_every_word_counts_in_a_fingerprint(spark):
+    rng = random.Random(7)
+    words = [f"w{rng.randrange(5000)}" for _ in range(600)]
+    texts = [words[:k] + ["changed"] + words[k + 1:] for k in range(600)] + [["more"] * 9 + words]
+    short = [(words[k:k + 15], words[k:k + 16]) for k in range(100)]
+    pairs = [(" ".join(a), " ".join(b)) for a, b in [(words, t) for t in texts] + short]
+    a, b = fingerprints.anchors(F.col("a")), fingerprints.anchors(F.col("b"))
+    found = spark.createDataFrame(pairs, "a string, b string").select("a", "b", a.alias("x"), b.alias("y")).select(
+        "a", "b", fingerprints.likeness(F.col("x"), F.col("y")).alias("near"), (fingerprints.as_text(F.col("x")) == fingerprints.as_text(F.col("y"))).alias("same")).collect()
+    long = [r for r in found if len(r.a) > 1000]
+    assert len(long) == 601 and not any(r.same for r in long) and all(0.9 < r.near < 1 for r in long)
+    assert sum(r.near for r in found if len(r.a) < 1000) / 100 > 0.5
+
+
 def test_fingerprints_of_edited_and_next_texts(docs):
     rows = sorted(corpus(), key=lambda r: (r[0] is None, -(r[0] or 0)))
     following = {a[0]: b[1] or "" for a, b in zip(rows, rows[1:] + rows[:1], strict=True)}
