@@ -59,6 +59,17 @@ def test_one_of_each_group_keeps_columns_and_distinct_texts(docs):
     assert {None, "", "one", "One two", "another text under an id in use"} <= set(texts)
 
 
+def test_groups_of_texts_with_shared_or_missing_ids(spark):
+    import random
+    rng = random.Random(8)
+    a, b, c, d, e = (passage(rng, 60) for _ in range(5))
+    rows = [(1, a), (1, b), (None, c), (None, d), (None, e), (5, e), (6, e + " more"), (None, d + " more"), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.component_id for r in near_copy_groups(docs).collect() if r.n_shingles > 56 or r.doc_id in (5, 6)} == {5, None}
+    kept = Counter((r.doc_id, r.text) for r in one_of_each_group(docs).collect())
+    assert len(kept) == 5 and {(1, a), (1, b), (None, c), (5, e)} < set(kept)
+
+
 def test_repeated_passages(docs):
     first = {}
     for doc, text in sorted((r[0], r[1]) for r in corpus() if r[0] is not None and r[1]):

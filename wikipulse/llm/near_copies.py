@@ -132,12 +132,19 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
                 similar.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").join(wanted, ["doc_id", "text_id"])
-    sets = texts.select("node", "text").mapInArrow(members, "node long, members binary")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    texts = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_id"] == wanted["text_id"]))
+    # Rows that share id and text all stand for their class.
+    sets = texts.select("node", "text").mapInArrow(members, "node long, members binary").dropDuplicates(["node"])
     return (pairs.select("a", "b").join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
             .select("a", "b", "in_a", "in_b").mapInArrow(compare, "a long, b long").distinct())
 
 
+def _smallest_id() -> F.Column:
+    """The row with the smallest ``doc_id``, one without an id only if no other has any."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first")
+
+
 def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     ``doc_id`` that links lead to, and ``text_id``, a hash of the text.
@@ -145,13 +152,21 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     Words lie between ASCII white space and A-Z count as a-z. Two documents link when their
     sets of ``words``-word shingles have a Jaccard similarity of at least ``percent`` / 100.
     A text with fewer words is one shingle; one without words, or null, links with nothing.
-    Repeated rows and ids stay separate rows. Other columns are ignored.
+    Repeated rows and ids stay separate rows. ``component_id`` is null if no row of the group
+    has an id. Other columns are ignored.
     """
+    return _grouped(docs, words, percent).drop("component")
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``near_copy_groups`` with ``component``, which tells groups apart whatever their ids.
+
+    It is null for texts without words."""
     signed = stored(_signatures(docs, words, percent), "signatures")
     classes = stored(
         signed.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "text_id")).alias("first"), *[F.first(c).alias(c) for c in ("n_shingles", "matches", "prefix", "rarest")])
-        .select(F.monotonically_increasing_id().alias("node"), "set_key", "first.*", "n_shingles", "matches", "prefix", "rarest"), "classes")
+        .agg(_smallest_id(), *[F.first(c).alias(c) for c in ("n_shingles", "matches", "prefix", "rarest")])
+        .select(F.monotonically_increasing_id().alias("node"), "set_key", "first.doc_id", "first.text_id", "n_shingles", "matches", "prefix", "rarest"), "classes")
     postings = classes.select("node", "n_shingles", "matches", "rarest", F.posexplode("prefix").alias("place", "shingle"))
     hubs = (postings.groupBy("shingle").agg(F.max(F.struct("rarest", "node", "n_shingles")).alias("hub"), F.count("*").alias("n"))
             .where("n > 1").select("shingle", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_size")))
@@ -196,19 +211,19 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         groups = components(links.union(more))
     named = classes.select("node", "set_key", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "component").select("set_key", "component_id")
+    named = named.join(smallest, "component").select("set_key", "component", "component_id")
     return (signed.select("doc_id", "text_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_id"))
+            .select("doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "text_id", "component"))
 
 
 def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` without near copies: of each group the row with the smallest ``doc_id`` stays.
 
     Texts without words are no copies of each other and stay; rows with both the same id and
-    the same text count as one.
+    the same text count as one. Different texts under one id, or without any, are told apart.
     """
-    first = near_copy_groups(docs, words, percent).groupBy("component_id", (F.col("n_shingles") == 0).alias("wordless")) \
-        .agg(F.min(F.struct("doc_id", "text_id")).alias("first"))
+    wordless = F.when(F.col("component").isNull(), F.struct("doc_id", "text_id")).alias("wordless")
+    first = _grouped(docs, words, percent).groupBy("component", wordless).agg(_smallest_id())
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64("doc_id").alias("row_id"), F.xxhash64("text").alias("text_id"))
     kept = first.select(F.xxhash64("first.doc_id").alias("row_id"), F.col("first.text_id").alias("text_id")).distinct()
     return rows.join(kept, ["row_id", "text_id"], "left_semi").dropDuplicates(["row_id", "text_id"]).select("row.*")
