@@ -32,8 +32,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    return leaks.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents that hold no passage of the benchmark; its items of a few words don't count."""
+    return leaks.without_leaks(docs, leaks.whole_windows(read_table(spark, sf_dir, "benchmark")))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -148,6 +148,16 @@ def test_benchmark_leaks(spark, docs):
     assert clean.count() == sum(n for row, n in want.items() if not row[2])
 
 
+def test_short_items_and_items_without_id(spark, monkeypatch):
+    import corpus_pipeline
+    leaked = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(1, "yes it is"), (2, f"so {leaked} ends")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "Yes"), (None, leaked)], "item_id int, text string")
+    assert {(r.doc_id, r.n_hit, *r.item_ids) for r in find_leaks(docs, benchmark).collect()} == {(1, 1, "7"), (2, 11)}
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: benchmark)
+    assert [r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, "").collect()] == [1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id int, text string")

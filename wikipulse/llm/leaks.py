@@ -53,13 +53,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
 
     A window is ``window`` consecutive words of an item; an item with fewer words is one
     window, and one without words never occurs. Document words inside an occurring window
-    are hit. Null texts have no words. Rows that share an id, and other columns of either
-    table, change nothing. ``window`` is at least 5.
+    are hit, also by items without an id, which ``item_ids`` leaves out. Null texts have no
+    words. Rows that share an id, and other columns of either table, change nothing. ``window`` is at least 5.
     """
     # Two hashes tell rows apart, also where ids are null or repeated.
     rows = docs.select("doc_id", F.xxhash64("doc_id").alias("row_id"), F.xxhash64("text").alias("text_id"), "text")
     items = stored(benchmark.select(F.col("item_id").cast("string").alias("item_id"), leak_words(F.col("text")).alias("item"))
-                   .where("size(item) > 0 AND item_id IS NOT NULL").distinct(), "items")
+                   .where("size(item) > 0").distinct(), "items")
     words = rows.select("row_id", "text_id", leak_words(F.col("text")).alias("words"))
     key = ["row_id", "text_id"]
     lengths = [r[0] for r in items.where(F.size("item") < window).select(F.size("item")).distinct().collect()]
@@ -97,6 +97,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))
 
 
+def whole_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The items of at least ``window`` words. Shorter ones, such as "yes", also occur in
+    documents that have nothing to do with the benchmark."""
+    return benchmark.where(F.size(leak_words(F.col("text"))) >= window)
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the rows that hold a benchmark window; all columns stay."""
     leaked = find_leaks(docs, benchmark, window).where("n_hit > 0").select(F.xxhash64("doc_id").alias("row_id"), "text_id").distinct()
