@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.texts import SCHEMA, ascii_words, corpus, passage
+from wikipulse.llm import passages
 from wikipulse.llm.leaks import find_leaks, without_leaks
 from wikipulse.llm.lines import remove_repeated_lines
 from wikipulse.llm.near_copies import near_copy_groups, one_of_each_group
@@ -84,6 +85,15 @@ def test_repeated_passages(docs):
     assert Counter(map(tuple, remove_repeated_passages(docs, 13).collect())) == want
 
 
+def test_passages_in_split_buckets(docs, monkeypatch):
+    whole = Counter(map(tuple, remove_repeated_passages(docs, 13).collect()))
+    monkeypatch.setattr(passages, "_SAMPLE", 1)
+    monkeypatch.setattr(passages, "_PART_WINDOWS", 300)
+    parts = passages._parts(docs, 13, 8)
+    assert parts.min() == 1 < parts.max()
+    assert Counter(map(tuple, remove_repeated_passages(docs, 13).collect())) == whole
+
+
 def _near(a, b):
     """Whether one inserted, deleted or replaced word turns one line into the other."""
     if abs(len(a) - len(b)) > 1 or min(len(a), len(b)) < 5:

@@ -5,6 +5,10 @@ their minimiser, the smallest hash among their inner word runs, which depends on
 alone. Neighbouring windows mostly share it, so they travel to their bucket as one packed
 string. There, sorting brings equal windows together, and the smallest document id of each
 decides which other copies go.
+
+All copies of a passage meet in one bucket. Buckets that a common passage makes large are
+split by document: every part finds its smallest ids, and those of the other parts join it
+before it decides.
 """
 
 from __future__ import annotations
@@ -24,7 +28,12 @@ WINDOW_WORDS = 13
 _INNER = 3
 #: Bytes of text whose windows one bucket gathers, on average.
 _BUCKET_BYTES = 4 << 20
+#: Windows that one task sorts at once, about; buckets with more are split.
+_PART_WINDOWS = 2_000_000
+#: One document in so many is looked at to find large buckets. Results don't depend on it.
+_SAMPLE = 16
 _PARTS = [("minimiser", np.uint64), ("doc", np.int64), ("text", np.int64), ("first", np.int32), ("size", np.int32)]
+_REPEATS = "doc_id long, text_id long, first int, windows int"
 
 
 def _runs(chunk: Words, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,19 +53,47 @@ def _runs(chunk: Words, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return text[at[head]], at[head], np.diff(np.append(head, len(at))), lowest[at[head]]
 
 
-def _packed(docs: DataFrame, words: int, buckets: int) -> DataFrame:
-    """Rows (``bucket``, ``windows``): the packed strings of many texts for one bucket,
-    compressed together. Equal strings lie side by side, so copies take next to no room."""
+def _buckets(minimiser: np.ndarray, count: int) -> np.ndarray:
+    return (mix(minimiser) % np.uint64(count)).astype(np.int64)
+
+
+def _parts(docs: DataFrame, words: int, buckets: int) -> np.ndarray:
+    """Into how many parts each bucket is split, estimated from a sample of documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for chunk in split_words(batch.column(0)):
+                _, _, windows, minimiser = _runs(chunk, words)
+                np.add.at(seen, _buckets(minimiser, buckets), windows)
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], names=["bucket", "n"])
+
+    parts = np.ones(buckets, np.int64)
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE)) == 0).select("text")
+    for row in (sample.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+                .where(F.col("n") * _SAMPLE > _PART_WINDOWS).collect()):
+        parts[row["bucket"]] = -(-row["n"] * _SAMPLE // _PART_WINDOWS)
+    return parts
+
+
+def _packed(docs: DataFrame, words: int, parts: np.ndarray, split: bool) -> DataFrame:
+    """Rows (``bucket``, ``part``, ``windows``): the packed strings of many texts for one part
+    of a bucket, compressed together. Equal strings lie side by side, so copies take next to
+    no room. Only buckets that are ``split``, or only the others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, text_ids = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy()
             for chunk in split_words(batch.column(2)):
                 text, first, count, minimiser = _runs(chunk, words)
+                bucket = _buckets(minimiser, len(parts))
+                wanted = (parts[bucket] > 1) == split
+                text, first, count, minimiser, bucket = (x[wanted] for x in (text, first, count, minimiser, bucket))
+                part = (mix(ids[text + chunk.first_text].astype(np.uint64)) % parts[bucket].astype(np.uint64)).astype(np.int64)
                 start, end = chunk.start[first], chunk.end[first + count + words - 2]
-                order = np.lexsort((minimiser, bucket := (mix(minimiser) % np.uint64(buckets)).astype(np.int64)))
-                cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)) if len(order) else []
+                order = np.lexsort((minimiser, part, bucket))
+                cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1) | np.diff(part[order], prepend=-1, append=-1)) if len(order) else []
                 data = chunk.data.tobytes()
-                names, blobs = [], []
+                names, places, blobs = [], [], []
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                     rows = order[a:b]
                     row = text[rows] + chunk.first_text
@@ -64,10 +101,12 @@ def _packed(docs: DataFrame, words: int, buckets: int) -> DataFrame:
                     raw = b"".join([np.int64(b - a).tobytes(), *(x.astype(kind).tobytes() for x, (_, kind) in zip(fields, _PARTS, strict=True)),
                                     *(data[i:j] for i, j in zip(start[rows].tolist(), end[rows].tolist(), strict=True))])
                     names.append(int(bucket[rows[0]]))
+                    places.append(int(part[rows[0]]))
                     blobs.append(np.int64(len(raw)).tobytes() + pa.compress(raw, "zstd", asbytes=True))
-                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(blobs, pa.binary())], names=["bucket", "windows"])
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(places, pa.int64()), pa.array(blobs, pa.binary())],
+                                                 names=["bucket", "part", "windows"])
 
-    return docs.select("doc_id", "text_id", "text").mapInArrow(run, "bucket long, windows binary")
+    return docs.select("doc_id", "text_id", "text").mapInArrow(run, "bucket long, part long, windows binary")
 
 
 def _unpack(blob: bytes) -> tuple[dict[str, np.ndarray], pa.Array]:
@@ -80,37 +119,66 @@ def _unpack(blob: bytes) -> tuple[dict[str, np.ndarray], pa.Array]:
     return fields, pa.LargeStringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(raw[at:]))
 
 
-def _repeated(words: int):
-    """Per bucket, the windows that also start in a document with a smaller id."""
-    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = []
-        for batch in batches:
-            for blob in batch.column("windows"):
-                fields, strings = _unpack(blob.as_py())
-                for chunk in split_words(strings):
-                    windows = ngram_hashes(chunk.hash, words)
-                    counts = np.diff(chunk.offset) - words + 1
-                    row = np.repeat(np.arange(len(counts)), counts)
-                    inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-                    rows = row + chunk.first_text
-                    columns.append((fields["minimiser"][rows], windows[chunk.offset[row] + inside], fields["doc"][rows],
-                                    fields["text"][rows], (fields["first"][rows] + inside).astype(np.int32)))
-        minimiser, window, doc, text, first = (np.concatenate(c) for c in zip(*columns, strict=True))
-        order = np.lexsort((doc, window, minimiser))
-        minimiser, window, doc = minimiser[order], window[order], doc[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (window[1:] != window[:-1]) | (minimiser[1:] != minimiser[:-1])
-        later = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
-        doc, text, first = doc[later], text[order][later], first[order][later]
-        order = np.lexsort((first, text, doc))
-        doc, text, first = doc[order], text[order], first[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (np.diff(first) != 1) | (np.diff(text) != 0) | (np.diff(doc) != 0)
-        head = np.flatnonzero(new)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[head], text[head], first[head], np.diff(np.append(head, len(new))).astype(np.int32))],
-                                         names=["doc_id", "text_id", "first", "windows"])
-
-    return run
+def _windows(blobs: Iterator[pa.Scalar], words: int) -> list[np.ndarray]:
+    """Minimiser, hash, document, text and first word of every window."""
+    columns = []
+    for blob in blobs:
+        fields, strings = _unpack(blob.as_py())
+        for chunk in split_words(strings):
+            windows = ngram_hashes(chunk.hash, words)
+            counts = np.diff(chunk.offset) - words + 1
+            row = np.repeat(np.arange(len(counts)), counts)
+            inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            rows = row + chunk.first_text
+            columns.append((fields["minimiser"][rows], windows[chunk.offset[row] + inside], fields["doc"][rows],
+                            fields["text"][rows], (fields["first"][rows] + inside).astype(np.int32)))
+    return [np.concatenate(c) for c in zip(*columns, strict=True)]
+
+
+def _sorted(minimiser: np.ndarray, window: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of windows by hash and document, and where in it another hash begins."""
+    order = np.lexsort((doc, window, minimiser))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(window[order]) != 0) | (np.diff(minimiser[order]) != 0)
+    return order, new
+
+
+def _repeated(minimiser: np.ndarray, window: np.ndarray, doc: np.ndarray, text: np.ndarray, first: np.ndarray) -> pa.Table:
+    """The windows that also start in a document with a smaller id, as runs of neighbours."""
+    order, new = _sorted(minimiser, window, doc)
+    doc = doc[order]
+    later = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+    doc, text, first = doc[later], text[order][later], first[order][later]
+    order = np.lexsort((first, text, doc))
+    doc, text, first = doc[order], text[order], first[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(first) != 1) | (np.diff(text) != 0) | (np.diff(doc) != 0)
+    head = np.flatnonzero(new)
+    return pa.Table.from_arrays([pa.array(x) for x in (doc[head], text[head], first[head], np.diff(np.append(head, len(new))).astype(np.int32))],
+                                names=["doc_id", "text_id", "first", "windows"])
+
+
+def _repeats_in_parts(packed: DataFrame, words: int) -> DataFrame:
+    """What ``_repeated`` finds in buckets that are split into parts."""
+    def smallest(key: tuple, table: pa.Table) -> pa.Table:
+        minimiser, window, doc, *_ = _windows(table.column("windows"), words)
+        order, new = _sorted(minimiser, window, doc)
+        at = order[new]
+        return pa.table({"bucket": pa.array([key[0].as_py()] * len(at), pa.int64()), "part": pa.array([key[1].as_py()] * len(at), pa.int64()),
+                         "minimiser": minimiser[at].view(np.int64), "window": window[at].view(np.int64), "doc": doc[at]})
+
+    def decide(table: pa.Table, earlier: pa.Table) -> pa.Table:
+        # An earlier document of another part counts like one more copy, at no place of its own.
+        minimiser, window, doc = (earlier.column(c).to_numpy() for c in ("minimiser", "window", "least"))
+        others = minimiser.view(np.uint64), window.view(np.uint64), doc, np.zeros(len(doc), np.int64), np.full(len(doc), -1, np.int32)
+        return _repeated(*map(np.concatenate, zip(_windows(table.column("windows"), words), others, strict=True)))
+
+    packed = stored(packed, "large-buckets")
+    key = ["bucket", "part"]
+    own = stored(packed.groupBy(*key).applyInArrow(smallest, "bucket long, part long, minimiser long, window long, doc long"), "smallest-ids")
+    least = own.groupBy("minimiser", "window").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
+    earlier = own.join(least, ["minimiser", "window"]).where("least < doc").select(*key, "minimiser", "window", "least")
+    return packed.groupBy(*key).cogroup(earlier.groupBy(*key)).applyInArrow(decide, _REPEATS)
 
 
 def remove_repeated_passages(docs: DataFrame, words: int = WINDOW_WORDS, digest: bool = False) -> DataFrame:
@@ -126,8 +194,12 @@ def remove_repeated_passages(docs: DataFrame, words: int = WINDOW_WORDS, digest:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = _packed(rows.where("doc_id IS NOT NULL"), words, max(partitions, size // _BUCKET_BYTES))
-    found = stored(packed.groupBy("bucket").applyInArrow(_repeated(words), "doc_id long, text_id long, first int, windows int"), "repeats")
+    named = rows.where("doc_id IS NOT NULL")
+    parts = _parts(named, words, max(partitions, size // _BUCKET_BYTES))
+    found = _packed(named, words, parts, False).groupBy("bucket").applyInArrow(lambda table: _repeated(*_windows(table.column("windows"), words)), _REPEATS)
+    if parts.max() > 1:
+        found = found.union(_repeats_in_parts(_packed(named, words, parts, True), words))
+    found = stored(found, "repeats")
     # One row per place: identical rows of a repeated document find the same places.
     gone = (found.distinct().groupBy(F.col("doc_id").alias("gone_id"), F.col("text_id").alias("gone_text"))
             .agg(F.collect_list(F.struct("first", "windows")).alias("gone")))
