@@ -168,6 +168,14 @@ def _arc(version, captures):
         yield f"{url} 192.0.2.1 {date} text/html{extra} {len(body)}\n".encode() + body + b"\n"
 
 
+def test_arc_members_hold_any_number_of_records():
+    captures = [("http://a.test/", "20260101120000", b"one\n\nhttp://x 1 2 3 4\n"), ("http://b.test/x y", "20260102120000", b""), ("http://c.test/", "20260103120000", b"three")]
+    for version in (1, 2):
+        records = list(_arc(version, captures))
+        for data in (b"".join(map(archives.gzip_member, records)), archives.gzip_member(b"".join(records)), b"".join(records)):
+            assert [(n, h["URL"], h["Archive-date"], block) for n, h, block in archives.parse_arc(data)] == [(n, *c) for n, c in enumerate(captures, 1)]
+
+
 def test_arc_files_become_warc_files(spark):
     head = b"HTTP/1.1 200 OK\r\nX-Rank: %d\r\n\r\n"
     same, odd = b"s" * 200, "né\r\n\r\nWARC/1.1\r\n\0".encode() * 20

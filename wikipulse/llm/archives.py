@@ -6,12 +6,14 @@ converter keeps the captured bytes and derives what WARC adds: record ids, ISO t
 record types and digests. The ids depend only on the source file and the place in it, so a
 repeated task writes the same records.
 
-Both kinds of files are sequences of gzip members, one for each record.
+WARC files are sequences of gzip members, one for each record. ARC files may also be plain,
+or hold many records in a member.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -25,6 +27,8 @@ from wikipulse.llm.storage import stored
 FILE_BYTES = 16 << 20
 #: Smaller payloads are stored again rather than referred to.
 REVISIT_BYTES = 100
+#: A header line after any line ends.
+_LINE = re.compile(rb"[\r\n]*([^\n]+)\n?")
 _META = "source string, record_id string, url string, date string, rank long, http_head binary, payload_digest string, payload_bytes long"
 
 
@@ -76,21 +80,27 @@ def pack_files(head: bytes, records: Iterable[bytes | tuple[bytes, int]]) -> Ite
 def parse_arc(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Number, header fields and block of each capture in an ARC file of version 1 or 2.
 
-    The declared length is the last field; an address with spaces takes what the others
-    leave. A record cut short by the end of its member is kept as far as it goes.
+    The file is plain or a sequence of gzip members with any number of records each. The
+    declared length is the last field; an address with spaces takes what the others leave. A
+    record cut short by the end of its member is kept as far as it goes. What follows a
+    record without being a header line is skipped up to the end of the member.
     """
     fields = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
-    for number, member in enumerate(gzip_members(data)):
-        line, _, rest = member.lstrip(b"\n").partition(b"\n")
-        if not line:
-            continue
-        parts = line.decode("utf-8", "replace").rsplit(" ", len(fields) - 1)
-        if line.startswith(b"filedesc://"):
-            block = rest[:int(line.rsplit(b" ", 1)[1])].decode("utf-8", "replace").splitlines()
-            fields = block[1].split(" ")
-            continue
-        header = dict(zip(fields, parts, strict=True))
-        yield number, header, rest[:int(header["Archive-length"])]
+    number = 0
+    for member in gzip_members(data) if data.startswith(b"\x1f\x8b") else [data]:
+        at = 0
+        while line := _LINE.match(member, at):
+            parts = line[1].decode("utf-8", "replace").rsplit(" ", len(fields) - 1)
+            version = line[1].startswith(b"filedesc://")
+            if at and not version and not (len(parts) == len(fields) and parts[-1].strip().isdecimal()):
+                break
+            at = line.end() + int(parts[-1])
+            block = member[line.end():at]
+            if version:
+                fields = block.decode("utf-8", "replace").splitlines()[1].split(" ")
+            else:
+                yield number, dict(zip(fields, parts, strict=True)), block
+            number += 1
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
