@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import SCHEMA, corpus
 from wikipulse.llm import archives, bpe, fingerprints, language, personal_data, token_counts
+from wikipulse.llm.personal_examples import labelled_examples
 from wikipulse.session import fresh_dir
 
 # Made up for the test: two artificial languages with their own syllables.
@@ -132,7 +133,7 @@ def _plain_spans(text):
 
 def test_personal_data(spark):
     table = spark.createDataFrame(list(enumerate(SAMPLES)), "doc_id long, text string")
-    field = personal_data.train(personal_data.labelled_texts(table))
+    field = personal_data.train(labelled_examples())
     for row in personal_data.find_personal_data(table, field).collect():
         plain = list(_plain_spans(SAMPLES[row.doc_id] or ""))
         assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(s[0] == k for s in plain) for k in personal_data.KINDS]
@@ -158,6 +159,27 @@ def test_field_learns_spans_that_no_pattern_finds():
     assert right >= 38
 
 
+# Invented personal data in forms that no pattern takes, each between bars.
+UNUSUAL = ["you can reach our office at |555-010-2485| until noon", "Please phone |030 5550102| tomorrow", "her number is |555 010 7788| I think", "tel. |0171/555010|, ask for Kim",
+           "send it to |root@localhost| today", "questions go to |kim at example dot org| please", "or |sam.lee [at] example [dot] com| for help", "the log shows |2001:db8:85a3:12::7| twice",
+           "she paid with |4111.1111.1111.1111| in May", "mail |admin@intranet| about it"]
+HARMLESS = ["it opened in 1998 with 250 seats", "order 48213377 has 12 items", "on 2024-05-17 at 10:30 we met", "version 3.11.4 of the tool", "she looked at the small dot above", "pages 120-134 and 7,500 people"]
+
+
+def test_field_finds_forms_that_the_patterns_miss():
+    field = personal_data.train(labelled_examples())
+
+    def added(text):
+        runs = personal_data.marked_runs(text)
+        known = personal_data.pattern_spans(text)
+        return [text[a:b] for _, a, b in personal_data._added(text, runs, personal_data.decode(field, [personal_data.features(text, r) for r in runs]), known)]
+
+    assert not any(personal_data.pattern_spans(t.replace("|", "")) for t in UNUSUAL)
+    found = [added(t.replace("|", "")) == [t.split("|")[1]] for t in UNUSUAL]
+    assert sum(found) >= 8, [(t, added(t.replace("|", ""))) for t in UNUSUAL]
+    assert not any(map(added, HARMLESS)), [added(t) for t in HARMLESS]
+
+
 def _arc(version, captures):
     fields = {1: "URL IP-address Archive-date Content-type Archive-length",
               2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}[version]

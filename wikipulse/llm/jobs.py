@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wikipulse.llm import bpe, fingerprints, language, leaks, lines, near_copies, passages, personal_data, token_counts
+from wikipulse.llm.personal_examples import labelled_examples
 from wikipulse.sources.tables import read_table
 
 
@@ -41,7 +42,7 @@ def context_limits(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in each document."""
     docs = read_table(spark, root, "documents")
-    return personal_data.find_personal_data(docs, personal_data.train(personal_data.labelled_texts(docs)))
+    return personal_data.find_personal_data(docs, personal_data.train(labelled_examples()))
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:

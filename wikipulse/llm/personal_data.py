@@ -1,39 +1,44 @@
 """Personal data in whole texts: exact patterns, and a conditional random field on top.
 
 The patterns find e-mail addresses, IP addresses, card and phone numbers in their usual
-forms. The field labels words by their shapes and finds further spans that the patterns
-don't match. It is a linear chain over runs of neighbouring words with a digit or an at
-sign: any other word is outside by definition, which parts the chain, so runs are decoded
-on their own and in batches.
+forms. The field labels words by their shapes and by telling words nearby, and finds further
+spans that the patterns don't match. It is a linear chain over the surroundings of digits, at
+signs and spelled-out signs: words further away are outside by definition, which parts the
+chain, so runs are decoded on their own and in batches.
 """
 
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 KINDS = ("email", "ip", "card", "phone")
 #: Labels: outside, then the begin and the inside of each kind.
 _LABELS = 1 + 2 * len(KINDS)
-_SLOTS = 1 << 12
+_SLOTS = 1 << 16
 #: How much likelier than outside a span found by the field must be, as a difference of logs.
 CAUTION = 3.0
-#: Labelled texts that the field learns from at most.
-TRAINING_TEXTS = 2_000
+#: Words before and after a mark that belong to its run.
+_BEFORE, _AFTER = 3, 2
+#: Words that tell what a number or name beside them is.
+_CUES = frozenset("at dot tel phone telephone call fax mobile dial ring mail email e-mail write contact card ip host server order no version isbn id room in pm euros org com net de edu".split())
 
 # Each run of local-part characters or digits is taken whole: no later start in it can match.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"[0-9]++(\.[0-9]+\.[0-9]+\.[0-9]+)?")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_MARK, _SPACE = re.compile("[0-9@]"), re.compile(r"\s")
+_DIGIT, _WORD = re.compile("[0-9]"), re.compile(r"\S+")
+_MARK = re.compile(r"[0-9@]+|[\[({<](?:at|dot)[\])}>]|\bdot\b", re.IGNORECASE)
 
 Span = tuple[str, int, int]
 
@@ -49,7 +54,7 @@ def pattern_spans(text: str) -> list[Span]:
     found: list[Span] = []
     if "@" in text:
         found += [("email", *m.span()) for m in _EMAIL.finditer(text) if m[1]]
-    if _MARK.search(text):
+    if _DIGIT.search(text):
         found += [("ip", *m.span()) for m in _IP.finditer(text) if m[1] and all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 13:
@@ -62,20 +67,20 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def marked_runs(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of neighbouring words with a digit or an at sign, as word spans."""
-    runs: list[list[tuple[int, int]]] = []
-    mark = _MARK.search(text)
-    while mark:
-        start = mark.start()
-        while start and not text[start - 1].isspace():
-            start -= 1
-        end = space.start() if (space := _SPACE.search(text, mark.end())) else len(text)
-        if runs and not text[runs[-1][-1][1]:start].strip():
-            runs[-1].append((start, end))
+    """Runs of words around digits, at signs and spelled-out signs, as word spans."""
+    marks = [m.start() for m in _MARK.finditer(text)]
+    if not marks:
+        return []
+    words = [m.span() for m in _WORD.finditer(text)]
+    starts = [a for a, _ in words]
+    runs: list[list[int]] = []
+    for mark in marks:
+        at = bisect_right(starts, mark) - 1
+        if runs and at - _BEFORE <= runs[-1][1]:
+            runs[-1][1] = at + _AFTER + 1
         else:
-            runs.append([(start, end)])
-        mark = _MARK.search(text, end)
-    return runs
+            runs.append([max(0, at - _BEFORE), at + _AFTER + 1])
+    return [words[a:b] for a, b in runs]
 
 
 def shape(word: str) -> str:
@@ -83,10 +88,21 @@ def shape(word: str) -> str:
     return re.sub("[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", re.sub(r"[^\W\d_]+", "a", word[:80]))
 
 
+def _long_address(word: str) -> bool:
+    """Whether the word is an IP address of version 6."""
+    try:
+        return word.count(":") > 1 and ipaddress.ip_address(word.strip(".,;()[]")).version == 6
+    except ValueError:
+        return False
+
+
 def features(text: str, run: list[tuple[int, int]]) -> np.ndarray:
-    """Feature slots of each word: its shape, its neighbours' shapes, and number checks."""
+    """Feature slots of each word: its shape, its neighbours' shapes, telling words up to three
+    places away, and number checks."""
     words = [text[a:b] for a, b in run]
-    shapes = ["^", *map(shape, words), "$"]
+    cues = [c if (c := w.strip("[](){}<>.,:;").lower()) in _CUES else "" for w in words]
+    cues = ["", "", "", *cues, "", "", ""]
+    shapes = ["^", *map(shape, words), "$", "$"]
     digits = re.sub("[^0-9]", "", "".join(words[:20]))
     card = 13 <= len(digits) <= 19 and luhn(digits)
     rows = []
@@ -95,8 +111,11 @@ def features(text: str, run: list[tuple[int, int]]) -> np.ndarray:
         parts = word.strip(".,;:()").split(".")
         octets = len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts)
         number = 13 <= len(own) <= 19 and luhn(own)
+        # The word's place in an address like "name at host dot org", if it is in one.
+        spelled = next((j for j in range(5) if cues[max(0, i + 3 - j)] == "at" and cues[min(i + 5 - j, len(cues) - 1)] == "dot"), None)
         names = (f"s{shapes[i]}", f"p{shapes[i - 1]}|{shapes[i]}", f"n{shapes[i]}|{shapes[i + 1]}", f"@{'@' in word}", f"+{word[:1]}",
-                 f"o{octets}", f"c{card}{number}{min(len(own), 20)}")
+                 f"t{shapes[i]}|{shapes[i + 1]}|{shapes[i + 2]}", f"m{shapes[i - 1]}|{shapes[i]}|{shapes[i + 1]}", f"e{spelled}",
+                 f"o{octets}{_long_address(word)}", f"c{card}{number}{min(len(own), 20)}", *(f"k{j}{cues[i + j - 1]}" for j in range(7)))
         rows.append([zlib.crc32(n.encode()) % _SLOTS for n in names])
     return np.array(rows)
 
@@ -166,7 +185,7 @@ def decode(field: Field, runs: list[np.ndarray]) -> list[np.ndarray]:
         lengths.setdefault(len(slots), []).append(k)
     for steps, ks in lengths.items():
         score = field.emit[np.stack([runs[k] for k in ks])].sum(2)
-        score[:, :, 0] += CAUTION
+        score[:, :, 1::2] -= CAUTION  # once for each span, however many words it has
         best, came = score[:, 0].copy(), np.zeros((len(ks), steps, _LABELS), np.int8)
         best[:, 2::2] = -1e4
         for t in range(1, steps):
@@ -192,14 +211,6 @@ def label_run(run: list[tuple[int, int]], spans: list[Span]) -> np.ndarray:
     return labels
 
 
-def labelled_texts(docs: DataFrame, texts: int = TRAINING_TEXTS) -> list[tuple[str, list[Span]]]:
-    """A small labelled table: up to ``texts`` texts with a digit or an at sign, in the order
-    of a hash, each with what the patterns find in it. Texts of over 20,000 characters don't teach."""
-    rows = (docs.select("text").where(F.col("text").rlike("[0-9@]") & (F.char_length("text") <= 20_000))
-            .orderBy(F.xxhash64("text"), "text").limit(texts).collect())
-    return [(r["text"], pattern_spans(r["text"])) for r in rows]
-
-
 def train(labelled: list[tuple[str, list[Span]]]) -> Field:
     """Fit the field to texts with their true spans."""
     return fit([(features(text, run), label_run(run, spans)) for text, spans in labelled for run in marked_runs(text)])
