@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("edit_archive", "edit_records", "feed_lines", "archive_blobs", "speed_snapshots")
+TABLES = ("edit_archive", "edit_records", "feed_lines", "archive_blobs", "speed_snapshots", "page_log")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

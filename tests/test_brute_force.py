@@ -36,7 +36,8 @@ def test_feed_ingest_publishes_normalised_events(spark):
         assert rec.key == (ev.wiki if ev.wiki not in (None, "") else "unknown")
 
 
-def _brute_baseline(spark, root):
+def _brute_baseline(spark, root, recent=0):
+    """Slots of all hours but the last ``recent`` ones, and the counts of every hour."""
     timed = tables.archive(spark, root).where(F.col("timestamp") > 0)
     hourly = collections.Counter()
     for r in timed.groupBy((F.floor(F.col("timestamp") / 3600)).alias("h"), "wiki").count().collect():
@@ -45,7 +46,7 @@ def _brute_baseline(spark, root):
     hi = max(h for _, h in hourly)
     wikis = {w for w, _ in hourly}
     cells = collections.defaultdict(list)
-    for h in range(lo, hi + 1):
+    for h in range(lo, hi + 1 - recent):
         t = dt.datetime.fromtimestamp(h * 3600, dt.timezone.utc)
         for w in wikis:
             cells[(w, t.isoweekday(), t.hour)].append(hourly.get((w, h), 0))
@@ -71,18 +72,18 @@ def test_rate_baseline_equals_brute_force(spark):
 
 def test_rate_deviation_equals_brute_force(spark):
     root = dataset("sf0.01")
-    base, hourly = _brute_baseline(spark, root)
+    base, hourly = _brute_baseline(spark, root, recent=24)
     last = max(h for _, h in hourly)
     want = {}
     for (w, h), n in hourly.items():
         if h > last - 24:
             t = dt.datetime.fromtimestamp(h * 3600, dt.timezone.utc)
-            _, _, mean, sd = base[(w, t.isoweekday(), t.hour)]
-            want[(w, t.replace(tzinfo=None))] = (n, mean, (n - mean) / sd if sd > 1e-12 else None)
+            _, _, mean, sd = base.get((w, t.isoweekday(), t.hour), (0, 0, 0, 0))
+            want[(w, t.replace(tzinfo=None))] = (n, mean, (n - mean) / max(sd, math.sqrt(mean), 1))
     got = {(r.wiki, r.hour_start): (r.observed, r.expected_edits_per_hour, r.z_score)
            for r in archive_jobs.rate_deviation(spark, root).collect()}
     assert got.keys() == want.keys()
     for key, (n, mean, z) in want.items():
         g = got[key]
         assert g[0] == n and math.isclose(g[1], mean)
-        assert (g[2] is None) == (z is None) and (z is None or math.isclose(g[2], z, rel_tol=1e-6, abs_tol=1e-9))
+        assert math.isclose(g[2], z, rel_tol=1e-6, abs_tol=1e-9)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wikipulse.plans import refresh_jobs
 from wikipulse.schema import ARCHIVE_SCHEMA, RECORD_SCHEMA, SNAPSHOT_SCHEMA
 from wikipulse.sources.archive import read_archive
-from wikipulse.sources.catalog import register_external, sql_query
+from wikipulse.sources.catalog import declare_tables, sql_query
 from wikipulse.sources.records import stream_source, with_payload
 from wikipulse.sources.snapshots import snapshot_write
 from wikipulse.streaming.delivery import start_archive_delivery
@@ -24,8 +24,9 @@ def test_external_snapshot_table_and_bound_parameters(spark, scratch_dir):
     path = f"{scratch_dir}/catalog-snapshots"
     rows = [(e, _ts(0), _ts(300), w, n) for e, w, n in ((7, "a", 1), (7, "b", 2), (71, "a", 5), (71, "a", 5))]
     snapshot_write(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), path)
-    register_external(spark, "wikipulse_test", {"speed_counts": (path, "epoch")})
-    register_external(spark, "wikipulse_test", {"speed_counts": (path, "epoch")})
+    columns = "window_start TIMESTAMP, window_end TIMESTAMP, wiki STRING, edit_count BIGINT, epoch BIGINT"
+    for _ in range(2):
+        declare_tables(spark, "wikipulse_test", {"speed_counts": (columns, path, "epoch")})
     sql = ("SELECT wiki, CAST(SUM(edit_count) AS BIGINT) AS n FROM wikipulse_test.speed_counts "
            "WHERE epoch = :epoch GROUP BY wiki ORDER BY wiki")
     assert [tuple(r) for r in sql_query(spark, sql, {"epoch": 7}).collect()] == [("a", 1), ("b", 2)]

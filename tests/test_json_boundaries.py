@@ -38,6 +38,14 @@ def test_bodies_split_at_any_depth(spark, glue):
     assert first == ["a"] if not glue else first[:3] == ["a", "b", "c"]
 
 
+@pytest.mark.parametrize("glue", ["", "\n", " ", "\n[1]\n", " junk "])
+def test_objects_followed_by_other_text_are_kept(spark, glue):
+    objects = ['{"wiki":"a"}', '{"wiki":"b","x":{"y":[{}]}}', '{"wiki":"c"}']
+    blobs = pin_utc(spark).createDataFrame([(glue.join(objects) + glue, 2026, 1, 1)], "body string, year int, month int, day int")
+    assert sorted(r.wiki for r in concatenated_json_scan(blobs).collect()) == ["a", "b", "c"]
+    assert [r.wiki for r in json_scan(blobs).collect()][0] == "a"
+
+
 def test_burst_on_a_new_page_raises_an_alert(spark):
     start = 1_772_409_600
     rows = [("w", "old", start + 600 * k) for k in range(60)] + [("w", "new", start + 34_000 + k) for k in range(1700)]
@@ -50,3 +58,11 @@ def test_spike_scores_high_against_earlier_weeks(spark):
     rows = [("w", start + 3600 * h + m) for h in range(hours) for m in range(2 + h // 168 % 2)] + [("w", start + 3600 * (hours - 1) + 60)] * 1000
     scores = [r.z_score for r in recent_rate_deviation(spark, spark.createDataFrame(rows, "wiki string, timestamp long")).collect()]
     assert max(s for s in scores if s is not None) > 100
+
+
+def test_burst_in_a_quiet_slot_stands_out_after_two_weeks(spark):
+    start, hours = 1_772_409_600, 14 * 24
+    rows = [("busy", start + 3600 * h + m) for h in range(hours) for m in range(5)] + [("quiet", start), *[("quiet", start + 3600 * (hours - 2) + m) for m in range(40)]]
+    scored = recent_rate_deviation(spark, spark.createDataFrame(rows, "wiki string, timestamp long")).collect()
+    assert {(r.expected_edits_per_hour, r.z_score) for r in scored if r.wiki == "busy"} == {(5.0, 0.0)}
+    assert [(r.expected_edits_per_hour, r.z_score) for r in scored if r.wiki == "quiet"] == [(0.0, 40.0)]

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from wikipulse.schema import EVENT_FIELDS, FIELD_DEFAULTS
 
-_INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def _accepted_types(dtype: T.DataType) -> tuple[str, ...]:
@@ -34,7 +34,7 @@ def _accepted_types(dtype: T.DataType) -> tuple[str, ...]:
     if isinstance(dtype, T.BooleanType):
         return ("BOOLEAN",)
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return _INTEGRAL
+        return INTEGRAL
     raise TypeError(f"no JSON mapping for {dtype}")
 
 
@@ -57,7 +57,7 @@ def _object_flag(raw: Column) -> Column:
     return raw.isNotNull() & raw.getField(_MALFORMED).isNull()
 
 
-def _single_value(text: Column) -> Column:
+def is_single_value(text: Column) -> Column:
     """Whether ``text`` holds one JSON value and nothing after it: put between two keys of an
     object, it leaves that object with exactly these keys."""
     keys = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')))
@@ -66,7 +66,7 @@ def _single_value(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is a strict JSON object, whole and alone."""
-    return F.coalesce(_object_flag(_raw_fields(text)) & _single_value(text), F.lit(False))
+    return F.coalesce(_object_flag(_raw_fields(text)) & is_single_value(text), F.lit(False))
 
 
 def _typed_from_raw(raw: Column, is_object: Column, name: str, dtype: T.DataType, fill_default: bool) -> Column:
@@ -84,7 +84,7 @@ def decode_events(df: DataFrame, text: Column, keep: tuple[str, ...] = (), fill_
     Rows whose text is not a JSON object get NULL in every field (or are still returned,
     flagged false in ``object_flag`` when a flag name is given).
     """
-    parsed = df.select(*keep, _raw_fields(text).alias("_j"), _single_value(text).alias("_single"))
+    parsed = df.select(*keep, _raw_fields(text).alias("_j"), is_single_value(text).alias("_single"))
     is_obj = F.coalesce(_object_flag(F.col("_j")) & F.col("_single"), F.lit(False))
     raw = parsed.select(*keep, is_obj.alias("_is_obj"),
                         *[F.when(is_obj, F.col("_j").getField(n)).alias(f"_raw_{n}") for n, _ in EVENT_FIELDS])

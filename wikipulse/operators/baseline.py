@@ -51,19 +51,25 @@ def expected_rate_baseline(spark: SparkSession, events: DataFrame) -> DataFrame:
                          mean.alias("expected_edits_per_hour"), F.sqrt(var).alias("stddev_edits_per_hour"))
 
 
-def rate_deviation(current: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Score hourly counts (wiki, hour_start, total_edits) against the baseline:
-    z = (observed - expected) / stddev, NULL when the slot never varied. The baseline has
-    one row per wiki and slot, a size bounded by wikis x 168."""
+def rate_deviation(current: DataFrame, baseline: DataFrame, known_from: F.Column) -> DataFrame:
+    """Score hourly counts (wiki, hour_start, total_edits) against the baseline, which has at
+    most one row per wiki and slot.
+
+    z = (observed - expected) / spread. A slot without events in the hours since ``known_from``
+    has an expected rate of 0; one that those hours don't reach has neither expectation nor
+    score. The spread is the slot's standard deviation, but at least that of random arrivals at
+    the expected rate and at least 1, so that two weeks of history give scores too."""
     ts = F.col("hour_start")
     cur = current.select(F.col("wiki").alias("c_wiki"), "hour_start", F.col("total_edits").alias("observed"),
                          _iso_weekday(ts).alias("c_weekday"), F.hour(ts).alias("c_hour"))
     cond = (F.col("c_wiki").eqNullSafe(F.col("wiki")) & (F.col("c_weekday") == F.col("weekday"))
             & (F.col("c_hour") == F.col("hour_of_day")))
     joined = cur.join(measured(baseline), cond, "left")
-    z = (F.col("observed") - F.col("expected_edits_per_hour")) / F.nullif(F.col("stddev_edits_per_hour"), F.lit(0.0))
-    return joined.select(F.col("c_wiki").alias("wiki"), "hour_start", "observed", "expected_edits_per_hour",
-                         z.alias("z_score"))
+    quiet = F.when(ts - F.expr("INTERVAL 7 DAYS") >= known_from, F.lit(0.0))
+    expected = F.coalesce("expected_edits_per_hour", quiet)
+    spread = F.greatest(F.coalesce("stddev_edits_per_hour", F.lit(0.0)), F.sqrt(expected), F.lit(1.0))
+    return joined.select(F.col("c_wiki").alias("wiki"), "hour_start", "observed", expected.alias("expected_edits_per_hour"),
+                         ((F.col("observed") - expected) / spread).alias("z_score"))
 
 
 def recent_rate_deviation(spark: SparkSession, events: DataFrame, hours: int = 24) -> DataFrame:
@@ -74,8 +80,8 @@ def recent_rate_deviation(spark: SparkSession, events: DataFrame, hours: int = 2
     hourly = (events.where(ts > 0)
                     .groupBy(event_time(F.floor(ts / HOUR) * HOUR).alias("hour_start"), "wiki")
                     .agg(F.count(F.lit(1)).cast("long").alias("total_edits")))
-    last = hourly.agg(F.max("hour_start")).scalar()
-    scored = F.col("hour_start") > last - F.expr(f"INTERVAL {int(hours)} HOURS")
+    bounds = hourly.agg(F.max("hour_start").alias("last"), F.min("hour_start").alias("first"))
+    scored = F.col("hour_start") > bounds.select("last").scalar() - F.expr(f"INTERVAL {int(hours)} HOURS")
     last_hour = events.where(ts > 0).agg(F.max(F.floor(representable(ts) / HOUR))).scalar()
     earlier = events.where(ts < (last_hour - hours + 1) * HOUR)
-    return rate_deviation(hourly.where(scored), expected_rate_baseline(spark, earlier))
+    return rate_deviation(hourly.where(scored), expected_rate_baseline(spark, earlier), bounds.select("first").scalar())

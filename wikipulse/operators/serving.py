@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikipulse.functions.json_fields import decode_events
 from wikipulse.functions.labels import grouped_count, local_stamp, text_or_empty
 from wikipulse.functions.ordering import (group_top_k, leader_order, top_k, with_percent_of_leader,
                                           with_position)
+from wikipulse.sources.records import payload_text
 from wikipulse.sources.snapshots import SNAPSHOT_COLUMNS, snapshot_scan
 
 LIVE_K = 15
@@ -97,6 +99,22 @@ def lambda_merge(history: DataFrame, live: DataFrame, live_metric: str = "edit_c
     return batch.unionByName(speed)
 
 
+def lambda_totals(archive: DataFrame, records: DataFrame) -> DataFrame:
+    """All-time events per wiki without overlap: the archive up to the day on which ``records``
+    begin, and the records from then on.
+
+    The day of arrival decides the side, never the event time, so a late event counts once.
+    Without records the whole archive counts."""
+    cut = records.agg(F.to_date(F.min("arrived_at")).alias("cut")).scalar()
+    delivered = F.make_date("year", "month", "day")
+    old = archive.where(cut.isNull() | (delivered < cut)).groupBy("wiki").agg(F.count(F.lit(1)).alias("a"))
+    events = decode_events(records, payload_text(), object_flag="is_object").where("is_object")
+    new = events.groupBy("wiki").agg(F.count(F.lit(1)).alias("s"))
+    sides = old.select("wiki", "a", F.lit(0).alias("s")).union(new.select("wiki", F.lit(0), "s"))
+    return sides.groupBy("wiki").agg(F.sum("a").alias("archived_edits"), F.sum("s").alias("streamed_edits"),
+                                     F.sum(F.col("a") + F.col("s")).alias("total_edits"))
+
+
 def merged_top(merged: DataFrame, k: int = MERGED_K) -> DataFrame:
     """The ``k`` largest rows of the whole stacked union."""
     return top_k(merged, k, "total_edits", "wiki", "source").select("wiki", "total_edits", "source")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wikipulse.functions.time import event_time as _event_time
-from wikipulse.operators import alerts, audit, baseline, counts, editors, sessions, sketches, trends, windows
+from wikipulse.operators import alerts, audit, baseline, boards, counts, editors, related, renames, sessions, sketches, trends, windows
 from wikipulse.sources import tables
 from wikipulse.sources.records import keyed_encode as _keyed_encode
 from wikipulse.sources.views import json_export as _json_export
@@ -210,3 +210,18 @@ def velocity_alerts(spark: SparkSession, root: str, as_of: int | None = None) ->
 def namespace_share_by_wiki(spark: SparkSession, root: str) -> DataFrame:
     """Per wiki, events on articles, talk, user and other pages, and the article share."""
     return counts.namespace_share_by_wiki(_archive(spark, root))
+
+
+def trending_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per page that ever trended, for how many minutes, when, how high and how long at a stretch."""
+    return boards.trending_history(_archive(spark, root))
+
+
+def related_pages(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each trending page, the ``k`` pages that share most editors with it."""
+    return related.related_pages(_archive(spark, root), k=k)
+
+
+def title_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Per page move, where the page is now, and the events of the old title and of the whole page."""
+    return renames.title_renames(tables.page_log(spark, root), _archive(spark, root))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikipulse.operators import audit
+from wikipulse.operators import audit, coverage
 from wikipulse.sources import archive, feed, records, tables
 
 
@@ -63,3 +63,8 @@ def json_scan(spark: SparkSession, root: str) -> DataFrame:
 def concatenated_json_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every record of the archive objects, including concatenated ones."""
     return archive.concatenated_json_scan(_blobs(spark, root))
+
+
+def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken stretches of feed offsets, what is missing between them and what came twice."""
+    return coverage.feed_coverage(_lines(spark, root))

@@ -7,16 +7,19 @@ what it reads back. Without ``path`` it takes a fresh folder under the shared ro
 from __future__ import annotations
 
 import logging
+import zlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.functions.json_fields import event_struct_json
 from wikipulse.operators import counts
-from wikipulse.session import fresh_dir
+from wikipulse.session import fresh_dir, shared_root
 from wikipulse.sources import archive as archive_io
 from wikipulse.sources import catalog, feed, records, snapshots, tables, views
-from wikipulse.schema import EVENT_NAMES
+from wikipulse.sources.daily_view import DailyView
+from wikipulse.schema import EVENT_NAMES, PARTITION_FIELDS
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +58,47 @@ def batch_views_refresh(spark: SparkSession, root: str, path: str | None = None)
     return refresh_views(spark, tables.archive(spark, root), path or fresh_dir(spark, "batch-views"))
 
 
-def declare_views(spark: SparkSession, path: str, database: str) -> None:
-    """Declare the views that :func:`batch_views_refresh` stores under ``path`` as tables of
+VIEW_COLUMNS = {"wiki": "wiki STRING", "type": "type STRING", "bot": "bot BOOLEAN", "wiki_type": "wiki STRING, type STRING"}
+
+
+def declare_views(spark: SparkSession, path: str, database: str, views: tuple[str, ...] = tuple(VIEW_FOLDERS)) -> None:
+    """Declare the views that :func:`refresh_views` stores under ``path`` as tables of
     ``database``. A table shows the newest refresh."""
-    names = {folder.replace("-", "_"): (f"{path}/{folder}", None) for folder in VIEW_FOLDERS.values()}
-    catalog.register_external(spark, database, names)
-    for name in names:
-        spark.catalog.refreshTable(f"`{database}`.`{name}`")
+    catalog.declare_tables(spark, database, {
+        VIEW_FOLDERS[v].replace("-", "_"): (f"{VIEW_COLUMNS[v]}, total_edits BIGINT", f"{path}/{VIEW_FOLDERS[v]}", None) for v in views})
+
+
+def refresh_catalog(spark: SparkSession, events: DataFrame, epochs: DataFrame, path: str, database: str) -> None:
+    """Replace the count views and epochs stored under ``path`` and show them as the tables
+    ``domain_counts``, ``type_counts``, ``bot_counts`` and ``speed_counts`` of ``database``."""
+    refresh_views(spark, events, path)
+    snapshots.snapshot_write(epochs, f"{path}/speed-counts")
+    declare_views(spark, path, database, ("wiki", "type", "bot"))
+    columns = "window_start TIMESTAMP, window_end TIMESTAMP, wiki STRING, edit_count BIGINT, epoch BIGINT"
+    catalog.declare_tables(spark, database, {"speed_counts": (columns, f"{path}/speed-counts", "epoch")})
+
+
+def catalog_register(spark: SparkSession, root: str, path: str | None = None, database: str | None = None) -> DataFrame:
+    """Rows and totals of the tables declared over the stored views and epochs, after a refresh.
+
+    Without ``path`` and ``database``, a dataset keeps one folder under the shared root and one
+    database, both named after ``root``: later refreshes replace and show the same tables."""
+    own = f"serving_{zlib.crc32(root.rstrip('/').encode()):08x}"
+    path, database = path or f"{shared_root(spark)}/{own}", database or own
+    refresh_catalog(spark, tables.archive(spark, root), tables.snapshots(spark, root), path, database)
+    parts = [spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("stored_rows"), F.coalesce(F.sum(value), F.lit(0)).alias("total"))
+             .select(F.lit(name).alias("table_name"), "stored_rows", "total")
+             for name, value in (("domain_counts", "total_edits"), ("type_counts", "total_edits"), ("bot_counts", "total_edits"), ("speed_counts", "edit_count"))]
+    return reduce(DataFrame.union, parts)
+
+
+def daily_view_update(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The stored all-time counts per wiki extended by each delivery day of the archive in turn."""
+    view = DailyView(spark, path or fresh_dir(spark, "daily-view"))
+    archive = tables.archive(spark, root)
+    for day in sorted(tuple(r) for r in archive.select(*PARTITION_FIELDS).distinct().collect()):
+        view.update(archive, day)
+    return view.history()
 
 
 def view_write(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

@@ -123,3 +123,8 @@ def lambda_reconcile(spark: SparkSession, root: str) -> DataFrame:
     arch = tables.archive(spark, root).where((ts >= end - serving.WINDOW_SIZE) & (ts < end))
     archive_window = counts.group_counts(arch, "wiki", name="archive_edits")
     return serving.lambda_reconcile(live, archive_window)
+
+
+def lambda_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All-time events per wiki: the archive up to a cut-over day, the record stream from then on."""
+    return serving.lambda_totals(tables.archive(spark, root), tables.records(spark, root))

@@ -13,7 +13,10 @@ baseline AS (SELECT wiki, weekday::INTEGER AS weekday, hour_of_day::INTEGER AS h
              FROM per_slot JOIN slots USING (weekday, hour_of_day))
 ,
 recent AS (SELECT wiki, h, count(*) AS n FROM every WHERE h > (SELECT max(h) FROM every) - 24 GROUP BY wiki, h)
-SELECT r.wiki, make_timestamp(r.h * 3600000000) AS hour_start, r.n::BIGINT AS observed, b.expected_edits_per_hour,
-       (r.n - b.expected_edits_per_hour) / nullif(b.stddev_edits_per_hour, 0) AS z_score
-FROM recent r LEFT JOIN baseline b ON r.wiki IS NOT DISTINCT FROM b.wiki
-  AND b.weekday = isodow(make_timestamp(r.h * 3600000000)) AND b.hour_of_day = hour(make_timestamp(r.h * 3600000000))
+expected AS (SELECT r.wiki, r.h, r.n, stddev_edits_per_hour AS sd,
+                    coalesce(b.expected_edits_per_hour, CASE WHEN r.h - 168 >= (SELECT min(h) FROM every) THEN 0 END) AS e
+             FROM recent r LEFT JOIN baseline b ON r.wiki IS NOT DISTINCT FROM b.wiki
+               AND b.weekday = isodow(make_timestamp(r.h * 3600000000)) AND b.hour_of_day = hour(make_timestamp(r.h * 3600000000)))
+SELECT wiki, make_timestamp(h * 3600000000) AS hour_start, n::BIGINT AS observed, e::DOUBLE AS expected_edits_per_hour,
+       CASE WHEN e IS NOT NULL THEN (n - e) / greatest(coalesce(sd, 0), sqrt(e), 1) END AS z_score
+FROM expected

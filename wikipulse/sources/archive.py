@@ -9,12 +9,11 @@ from wikipulse.functions.json_fields import decode_events, event_struct_json
 from wikipulse.schema import ARCHIVE_SCHEMA, EVENT_NAMES, PARTITION_FIELDS
 from wikipulse.session import path_has_data
 
-# One complete JSON object at any depth. Outside strings, a closing brace is followed by an
-# opening one, or by the end, only where a top-level object ends; a nested object opens only
-# after a colon, a comma or a bracket. Whole string literals are skipped, so braces in them
-# don't count. Possessive quantifiers keep the scan linear on multi-megabyte bodies.
+# One complete JSON object at any depth. Outside strings, a closing brace inside an object is
+# followed by a comma or another closing sign; a nested object opens only after a colon, a comma
+# or a bracket. Whole string literals are skipped, so braces in them don't count. Possessive quantifiers keep the scan linear on multi-megabyte bodies.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-OBJECT_PATTERN = (r'\{(?:[^"{}:,\[]++|' + _STRING + r'|[:,\[]\s*+\{?|\}(?!\s*+(?:\{|\z)))*+\}')
+OBJECT_PATTERN = (r'\{(?:[^"{}:,\[]++|' + _STRING + r'|[:,\[]\s*+\{?|\}(?=\s*+[,}\]]))*+\}')
 
 
 def _with_partitions(decoded: DataFrame) -> DataFrame:
@@ -81,7 +80,6 @@ def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).json(path)
 
 
-
 def compact_archive(events: DataFrame, path: str) -> None:
     """Write archive events as Parquet under ``year=/month=/day=``, each day's files sorted
     by event time, replacing only the days present in ``events``.

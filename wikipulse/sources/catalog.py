@@ -14,17 +14,21 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[st
     return sorted(tables)
 
 
-def register_external(spark: SparkSession, database: str, tables: dict[str, tuple[str, str | None]]) -> None:
-    """Idempotently declare a database and external Parquet tables over stored folders.
+def declare_tables(spark: SparkSession, database: str, tables: dict[str, tuple[str, str, str | None]]) -> None:
+    """Declare a database and Parquet tables over stored folders, where they are missing.
 
-    ``tables`` maps a name to ``(location, partition_column_or_None)``; partitioned tables
-    have their partitions recovered so new epoch folders become visible.
+    ``tables`` maps a name to its columns in SQL, its folder and its partition column, if any.
+    Each call also makes the tables show what their folders hold now: replaced files and
+    partitions that came or went since the last one.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    for name, (location, partition) in tables.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{location}'")
+    for name, (columns, folder, partition) in tables.items():
+        table = f"`{database}`.`{name}`"
+        by = f"PARTITIONED BY ({partition})" if partition else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {by} LOCATION '{folder}'")
         if partition:
-            spark.catalog.recoverPartitions(f"`{database}`.`{name}`")
+            spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+        spark.catalog.refreshTable(table)
 
 
 def sql_query(spark: SparkSession, sql: str, args: dict[str, Any] | None = None) -> DataFrame:

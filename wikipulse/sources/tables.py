@@ -11,6 +11,7 @@ RECORDS = "edit_records"
 FEED = "feed_lines"
 BLOBS = "archive_blobs"
 SNAPSHOTS = "speed_snapshots"
+PAGE_LOG = "page_log"
 
 
 def table_path(root: str, name: str) -> str:
@@ -48,3 +49,8 @@ def archive_blobs(spark: SparkSession, root: str) -> DataFrame:
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Epoch snapshots of the speed layer's sliding-window counts."""
     return read_table(spark, root, SNAPSHOTS)
+
+
+def page_log(spark: SparkSession, root: str) -> DataFrame:
+    """Log entries with their details: moves, deletions, protections, uploads, patrols."""
+    return read_table(spark, root, PAGE_LOG)
