@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wikipulse.llm import bpe, fingerprints, language, leaks, lines, near_copies, passages, personal_data, token_counts
+from wikipulse.llm import bpe, centroids, divergence, fingerprints, language, leaks, lines, near_copies, passages, personal_data, token_counts
 from wikipulse.llm.personal_examples import labelled_examples
 from wikipulse.sources.tables import read_table
 
@@ -66,3 +66,15 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint, compared with that of an edited copy and of the next document."""
     return fingerprints.compare_with_edits(read_table(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's cluster after five rounds, with a digest of the cluster's centroid."""
+    found = centroids.cluster_vectors(read_table(spark, root, "embeddings"))
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the words of each source lie from those of the other sources of its language."""
+    return divergence.audit_sources(read_table(spark, root, "documents"))
