@@ -12,7 +12,7 @@ baseline AS (SELECT wiki, weekday::INTEGER AS weekday, hour_of_day::INTEGER AS h
                     sqrt((slot_hours * sum_sq - total::HUGEINT * total)::DOUBLE / (slot_hours::DOUBLE * slot_hours)) AS stddev_edits_per_hour
              FROM per_slot JOIN slots USING (weekday, hour_of_day))
 ,
-recent AS (SELECT wiki, h, count(*) AS n FROM every WHERE h > (SELECT max(h) FROM every) - 24 GROUP BY wiki, h)
+recent AS (SELECT wiki, h, count(*) AS n FROM every WHERE h > (SELECT max(h) FROM every) - 24 GROUP BY wiki, h),
 expected AS (SELECT r.wiki, r.h, r.n, stddev_edits_per_hour AS sd,
                     coalesce(b.expected_edits_per_hour, CASE WHEN r.h - 168 >= (SELECT min(h) FROM every) THEN 0 END) AS e
              FROM recent r LEFT JOIN baseline b ON r.wiki IS NOT DISTINCT FROM b.wiki
