@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wikipulse.llm import bpe, centroids, divergence, fingerprints, language, leaks, lines, near_copies, passages, personal_data, token_counts
+from wikipulse.llm import bpe, centroids, divergence, fingerprints, language, leaks, likelihood, lines, near_copies, passages, personal_data, token_counts
 from wikipulse.llm.personal_examples import labelled_examples
 from wikipulse.sources.tables import read_table
 
@@ -78,3 +78,11 @@ def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How far the words of each source lie from those of the other sources of its language."""
     return divergence.audit_sources(read_table(spark, root, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log-probability; a tenth of the documents is held out from training."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0, F.lit(False))
+    return likelihood.log_likelihoods(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
