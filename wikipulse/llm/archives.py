@@ -27,6 +27,7 @@ from wikipulse.llm.storage import stored
 FILE_BYTES = 16 << 20
 #: Smaller payloads are stored again rather than referred to.
 REVISIT_BYTES = 100
+_SLICE = 4096
 #: A header line after any line ends.
 _LINE = re.compile(rb"[\r\n]*([^\n]+)\n?")
 _META = "source string, record_id string, url string, date string, rank long, http_head binary, payload_digest string, payload_bytes long"
@@ -39,10 +40,17 @@ def gzip_member(data: bytes) -> bytes:
 
 def gzip_members(data: bytes) -> Iterator[bytes]:
     """The content of each gzip member of a file."""
-    while data:
-        unpacker = zlib.decompressobj(31)
-        yield unpacker.decompress(data) + unpacker.flush()
-        data = unpacker.unused_data.lstrip(b"\0")
+    view, at = memoryview(data), 0
+    while at < len(view):
+        unpacker, parts = zlib.decompressobj(31), []
+        # A member leaves the rest of its last slice over, not the rest of the file.
+        while at < len(view) and not unpacker.eof:
+            parts.append(unpacker.decompress(view[at:at + _SLICE]))
+            at += _SLICE
+        at = min(at, len(view)) - len(unpacker.unused_data)
+        yield b"".join(parts) + unpacker.flush()
+        while at < len(view) and not view[at]:
+            at += 1
 
 
 def write_files(files: DataFrame, path: str) -> None:
