@@ -8,6 +8,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from wikipulse.llm.storage import stored
+
 #: The split pattern that belongs to byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Lengths in a block of the running sums.
@@ -49,8 +51,9 @@ def context_table(lengths: DataFrame) -> DataFrame:
     The suffix sums run in blocks of 1,024 lengths, joined by the blocks' own totals, so no
     task holds the whole histogram.
     """
-    histogram = (lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
-                 .withColumn("block", F.floor(F.col("n_tokens") / _RANGE)))
+    # Stored, since it is read twice and the lengths take far longer to find than to keep.
+    histogram = stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+                       .withColumn("block", F.floor(F.col("n_tokens") / _RANGE)), "lengths")
     tokens = F.col("n_tokens") * F.col("documents")
     blocks = histogram.groupBy("block").agg(F.sum("documents").alias("d"), F.sum(tokens).alias("t"))
     later = Window.orderBy("block").rowsBetween(1, Window.unboundedFollowing)
