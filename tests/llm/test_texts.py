@@ -71,7 +71,7 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict(table, None).collect()} == {"und"}
 
 
-def test_unknown_languages_and_junk_are_undetermined(spark):
+def test_unknown_languages_and_junk_are_unfamiliar(spark):
     rng = random.Random(6)
 
     def text(syllables, words):
@@ -82,7 +82,8 @@ def test_unknown_languages_and_junk_are_undetermined(spark):
     strange = [text([" wyx", "qop", "lzy", "fid"], 60), "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)), "Γειά σου Κόσμε, τι κάνεις σήμερα"]
     clean = [text(s, n) for s in SYLLABLES.values() for n in (1, 2, 5, 60)]
     found = language.predict(spark.createDataFrame([(t,) for t in strange + clean], "text string"), model).collect()
-    assert {r.text for r in found if r.lang_pred == "und"} == set(strange)
+    assert {r.text for r in found if not r.familiar} == set(strange)
+    assert {r.lang_pred for r in found} == set(SYLLABLES)
 
 
 def test_every_word_counts_in_a_fingerprint(spark):

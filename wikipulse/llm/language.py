@@ -104,13 +104,14 @@ def is_familiar(model: LanguageModel, language: int, log_score: float, ngrams: i
 
 
 def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the language's posterior probability.
+    """``docs`` with ``lang_pred``, ``score``, the language's posterior probability, and ``familiar``.
 
-    A null text, one without a letter, one far less likely under every language than its
-    training texts (see ``is_familiar``), and any text under no model get ``und`` and 0.
+    A null text, one without a letter, and any text under no model get ``und`` and 0. ``familiar``
+    is false for these and for texts far less likely under their language than its training
+    texts (see ``is_familiar``): those in a language that was never learned, and junk.
     Only ``text`` is used; other columns pass through and columns of these names are replaced.
     """
-    kept = docs.drop("lang_pred", "score")
+    kept = docs.drop("lang_pred", "score", "familiar")
     columns = kept.columns
     at = columns.index("text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -119,25 +120,23 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         model = shared.value
         for batch in batches:
             letters = pc.match_substring_regex(batch.column(at), r"\p{L}").fill_null(False).to_pylist()
-            langs, scores = [], []
+            langs, scores, familiar = [], [], []
             for text, lettered in zip(batch.column(at), letters, strict=True):
                 if not lettered or model is None:
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
+                    familiar.append(False)
                     continue
                 slots = ngram_slots(text.as_py())
                 odds = log_scores(model, slots)
                 best = int(odds.argmax())
-                if not is_familiar(model, best, odds[best], len(slots)):
-                    langs.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
+                familiar.append(bool(is_familiar(model, best, odds[best], len(slots))))
                 langs.append(model.languages[best])
                 scores.append(float(1 / np.exp(odds - odds[best]).sum()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                             names=[*columns, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(familiar, pa.bool_())],
+                                             names=[*columns, "lang_pred", "score", "familiar"])
 
-    return kept.mapInArrow(run, T.StructType([*kept.schema]).add("lang_pred", "string").add("score", "double"))
+    return kept.mapInArrow(run, T.StructType([*kept.schema]).add("lang_pred", "string").add("score", "double").add("familiar", "boolean"))
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
