@@ -18,7 +18,7 @@ from wikipulse.sources.tables import read_table
 def in_some_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in one of the corpus' languages: other languages, junk and texts without letters go."""
     found = language.predict(docs, language.train(docs.where(~language.held_out())))
-    return found.where(found.lang_pred != language.UNDETERMINED).select(*docs.columns)
+    return found.where(found.familiar).select(*docs.columns)
 
 
 def with_unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
