@@ -37,7 +37,9 @@ def pairs(symbols: str) -> Iterator[str]:
 #: Python's ``split`` also cuts at these four separators, which are no white space here.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _CHUNKS = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
-_REMEMBERED = 300_000
+#: Estimated bytes of encodings that a worker remembers, and what each takes beside its text.
+_REMEMBERED = 48 << 20
+_ENTRY = 300
 
 
 class WordEncoder:
@@ -59,6 +61,18 @@ class WordEncoder:
         self._joined = {pair for token in model["vocab"] for pair in pairs(token.removesuffix(end))}
         self._known: dict[str, tuple[int, str, str]] = {}
         self._known_words: dict[str, list[int]] = {}
+        self._held = 0
+
+    def forget(self) -> None:
+        """Give back the memory of all remembered encodings."""
+        self._known.clear()
+        self._known_words.clear()
+        self._held = 0
+
+    def _hold(self, size: int) -> None:
+        self._held += size + _ENTRY
+        if self._held > _REMEMBERED:
+            self.forget()
 
     def fragments(self, word: str) -> list[str]:
         """``word`` cut between the symbols that no vocabulary token holds side by side."""
@@ -67,9 +81,9 @@ class WordEncoder:
 
     def _word(self, word: str) -> list[int]:
         *inner, last = self.fragments("".join([BYTE_SYMBOLS[b] for b in word.encode()]))
-        if len(self._known_words) >= _REMEMBERED:
-            self._known_words.clear()
-        self._known_words[word] = ids = [t.id for f in inner for t in self._inner(f)] + [t.id for t in self._last(last)]
+        ids = [t.id for f in inner for t in self._inner(f)] + [t.id for t in self._last(last)]
+        self._hold(len(word) + 40 * len(ids))
+        self._known_words[word] = ids
         return ids
 
     def encode_chunk(self, chunk: str) -> list[int]:
@@ -91,9 +105,9 @@ class WordEncoder:
 
     def _chunk(self, chunk: str) -> tuple[int, str, str]:
         ids = self.encode_chunk(chunk)
-        if len(self._known) >= _REMEMBERED:
-            self._known.clear()
-        self._known[chunk] = found = (len(ids), " ".join(map(str, ids)), self.decode(ids))
+        found = (len(ids), " ".join(map(str, ids)), self.decode(ids))
+        self._hold(len(chunk) + len(found[1]) + len(found[2]))
+        self._known[chunk] = found
         return found
 
     def encode(self, text: str | None) -> tuple[int, str, str]:
@@ -107,7 +121,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(spec: str) -> WordEncoder:
-    """One encoder for each worker, so that later tasks know the words of earlier ones."""
+    """One encoder for each worker, so that the vocabulary is read once."""
     return WordEncoder(spec)
 
 
@@ -139,6 +153,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, digests: bool = False
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, pa.array([f[0] for f in found], pa.int64()), *(pa.array(s, pa.string()) for s in strings)],
                     names=[*columns, *names])
+        # Workers are used again, also by other operators.
+        encoder.forget()
 
     schema = T.StructType([*kept.schema])
     for name, kind in zip(names, ("long", "string", "string"), strict=True):

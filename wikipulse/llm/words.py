@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
-_CHUNK = 2 << 20
+_CHUNK = 256 << 10
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTES = np.random.default_rng(7).integers(1, 2**64 - 1, 256, dtype=np.uint64)
@@ -72,7 +72,7 @@ def _raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Words of every text, a few megabytes of whole texts at a time.
+    """Words of every text, some 256 KB of whole texts at a time.
 
     ``lower`` hashes A-Z as a-z; the bytes stay as they are."""
     if not len(texts):
