@@ -90,7 +90,19 @@ def windows(tokens: np.ndarray, lengths: np.ndarray, lanes: int = LANES) -> Iter
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    x *= np.float32(0.5)
+    np.tanh(x, out=x)
+    x += np.float32(1)
+    x *= np.float32(0.5)
+    return x
+
+
+def _weights(odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of each row and their sum. States lie within 1, so odds stay small; the
+    limit only keeps a model gone astray finite."""
+    np.minimum(odds, np.float32(80), out=odds)
+    shares = np.exp(odds)
+    return shares, shares @ np.ones(shares.shape[1], shares.dtype)
 
 
 class Reader:
@@ -125,9 +137,7 @@ class Reader:
         part, n = self.part, np.arange(len(tokens))
         group = tokens // CLASS_SIZE
         odds = states @ part["to_class"] + part["class_bias"]
-        odds -= odds.max(1, keepdims=True)
-        shares = np.exp(odds)
-        total = shares.sum(1)
+        shares, total = _weights(odds)
         result = odds[n, group] - np.log(total)
         back = None
         if slopes is not None:
@@ -142,9 +152,7 @@ class Reader:
             rows = order[edges[c]:edges[c + 1]]
             x, place = states[rows], tokens[rows] % CLASS_SIZE
             odds = x @ part["to_token"][c] + part["token_bias"][c]
-            odds -= odds.max(1, keepdims=True)
-            shares = np.exp(odds)
-            total, k = shares.sum(1), np.arange(len(rows))
+            (shares, total), k = _weights(odds), np.arange(len(rows))
             result[rows] += odds[k, place] - np.log(total)
             if slopes is not None:
                 shares /= total[:, None]

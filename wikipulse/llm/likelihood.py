@@ -22,10 +22,11 @@ from wikipulse.llm import gated_model as model
 from wikipulse.llm.storage import stored
 
 #: One document in this many is read in each round of training.
-ONE_IN = 32
+ONE_IN = 64
 ROUNDS = 2
-#: Frequent tokens whose counts go to every task; those of the others are joined.
-FREQUENT = 1 << 16
+#: Tokens that make up at least one in this many, so there are no more of them than that. Their
+#: counts go to every task; those of the others are joined.
+FREQUENT = 1 << 20
 #: Whole documents are read together up to about this many tokens.
 _CHUNK = 1 << 20
 _BLOCK = 1024
@@ -55,10 +56,17 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
 
 class _Numbers(dict):
-    """Frequent tokens numbered by frequency; every other token gets the number ``FREQUENT``."""
+    """Frequent tokens numbered by frequency; every other token gets the number ``other``."""
+
+    def __init__(self, frequent: list[tuple[bytes, int]]):
+        super().__init__({token: i for i, (token, _) in enumerate(frequent)})
+        self.other = max(len(frequent), model.VOCABULARY)
 
     def __missing__(self, token: bytes) -> int:
-        return FREQUENT
+        return self.other
+
+    def __reduce__(self):
+        return _Numbers, ([(token, 0) for token in self],)
 
 
 def _streams(texts: Iterator[pa.Array], numbers: _Numbers) -> Iterator[tuple[np.ndarray, np.ndarray, list[list[bytes]]]]:
@@ -70,7 +78,7 @@ def _streams(texts: Iterator[pa.Array], numbers: _Numbers) -> Iterator[tuple[np.
             n = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
             found.append(n)
             lengths.append(len(n))
-            rest.append([tokens[i] for i in np.flatnonzero(n == FREQUENT)])
+            rest.append([tokens[i] for i in np.flatnonzero(n == numbers.other)])
             size += len(n)
             if size >= _CHUNK:
                 yield np.concatenate(found), np.array(lengths), rest
@@ -83,7 +91,7 @@ def train(docs: DataFrame, frequent: list[tuple[bytes, int]], total: int, rounds
     """Model parameters learned from ``docs``, as one vector of fixed size."""
     counts = np.array([c for _, c in frequent[:model.VOCABULARY]], float)
     vector = model.initial(counts, total - int(counts.sum()))
-    numbers = docs.sparkSession.sparkContext.broadcast(_Numbers({t: i for i, (t, _) in enumerate(frequent)}))
+    numbers = docs.sparkSession.sparkContext.broadcast(_Numbers(frequent))
     for k in range(rounds):
         start = docs.sparkSession.sparkContext.broadcast(vector)
 
@@ -124,15 +132,15 @@ def log_likelihoods(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = stored(token_counts(training), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    frequent = [(bytes(r["token"]), r["c"]) for r in counts.orderBy(F.desc("c"), "token").limit(FREQUENT).collect()]
+    frequent = sorted(((bytes(r["token"]), r["c"]) for r in counts.where(F.col("c") * FREQUENT > total).collect()), key=lambda r: (-r[1], r[0]))
     vector = train(training, frequent, total)
     seen = np.array([c for _, c in frequent], float)
     rare = total - seen[:model.VOCABULARY].sum() + 0.1 * (max(0, distinct - model.VOCABULARY) + 1)
     # What each number adds to the base score, and to what the model says of it.
-    alone, inside = np.zeros(FREQUENT + 1), np.zeros(FREQUENT + 1)
+    alone, inside = np.zeros((2, max(len(seen), model.VOCABULARY) + 1))
     alone[:len(seen)] = np.log(seen + 0.1)
     inside[model.VOCABULARY:] = alone[model.VOCABULARY:] - log(rare)
-    shared = docs.sparkSession.sparkContext.broadcast((_Numbers({t: i for i, (t, _) in enumerate(frequent)}), alone, inside, vector))
+    shared = docs.sparkSession.sparkContext.broadcast((_Numbers(frequent), alone, inside, vector))
     everything = log(total + 0.1 * (distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +150,7 @@ def log_likelihoods(docs: DataFrame, training: DataFrame) -> DataFrame:
             for tokens, lengths, rest in _streams([batch.column(2)], numbers):
                 starts = np.cumsum(lengths) - lengths
                 scores = model.score(vector, np.minimum(tokens, model.VOCABULARY), lengths) + inside[tokens]
-                sums = [np.add.reduceat(x, starts) for x in ((tokens < FREQUENT).astype(np.int64), alone[tokens] - everything, scores)]
+                sums = [np.add.reduceat(x, starts) for x in ((tokens < numbers.other).astype(np.int64), alone[tokens] - everything, scores)]
                 yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(at, len(lengths)) for k in (0, 1)), pa.array(lengths), *map(pa.array, sums),
                                                   pa.array(rest, pa.list_(pa.binary()))], names=["row", "doc_id", "n", "known", "base", "model", "rest"])
                 at += len(lengths)
