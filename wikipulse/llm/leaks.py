@@ -8,12 +8,15 @@ counts only where the extended match covers a whole window.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from wikipulse.llm.storage import stored
 
 WINDOW_WORDS = 10
 _RUN = 5
+_SLOTS = 1 << 20
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -32,11 +35,20 @@ def _run_hashes(words: Column, length: int | Column) -> Column:
     return F.transform(_positions(F.size(words) - length + 1), lambda i: F.xxhash64(F.slice(words, i, length)))
 
 
-def _fingerprints(words: Column, window: int) -> Column:
-    """Hashes of the runs that the text's windows choose."""
-    runs, span = _run_hashes(words, _RUN), window - _RUN + 1
-    return F.get(F.transform(F.array(runs), lambda r: F.array_distinct(F.transform(
-        _positions(F.size(r) - span + 1), lambda i: F.array_min(F.slice(r, i, span))))), F.lit(0))
+def _windows_smallest(runs: Column, span: int) -> Column:
+    """The hashes that the text's windows choose, each once."""
+    return F.array_distinct(F.transform(_positions(F.size(runs) - span + 1), lambda i: F.array_min(F.slice(runs, i, span))))
+
+
+def _places(runs: Column, prints: Column) -> Column:
+    """Hash (``print``) and place (``at``, from 1) of every run whose hash is among ``prints``."""
+    found = F.transform(runs, lambda h, i: F.when(F.array_contains(prints, h), F.struct(h.alias("print"), (i + 1).alias("at"))))
+    return F.when(F.size(prints) > 0, F.filter(found, lambda p: p.isNotNull()))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _extent(doc: str, at: str, item: str, item_at: str, step: int, most: int) -> Column:
@@ -63,26 +75,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
     words = rows.select("row_id", "text_id", leak_words(F.col("text")).alias("words"))
     key = ["row_id", "text_id"]
     lengths = [r[0] for r in items.where(F.size("item") < window).select(F.size("item")).distinct().collect()]
-    whole = items.where(F.size("item") >= window).select("item_id", "item", F.explode(_fingerprints(F.col("item"), window)).alias("print"), F.lit(_RUN).alias("length"))
-    hits = words.select(*key, F.explode(_fingerprints(F.col("words"), window)).alias("print"), F.lit(_RUN).alias("length"))
+    side, span = window - _RUN, window - _RUN + 1
+    chosen = _with(_run_hashes(F.col("item"), _RUN), lambda runs: _places(runs, _windows_smallest(runs, span)))
+    whole = items.where(F.size("item") >= window).select("item_id", "item", F.explode(chosen).alias("p"), F.lit(_RUN).alias("length"))
+    for length in lengths:
+        whole = whole.union(items.where(F.size("item") == length).select("item_id", "item", F.struct(F.xxhash64("item"), F.lit(1)), F.lit(length)))
+    whole = stored(whole.select("item_id", "item", "length", "p.print", F.col("p.at").alias("item_at")), "prints")
+    # One byte for each possible end of a hash tells whether the benchmark has any such hash.
+    table = bytearray(_SLOTS)
+    for row in whole.select(F.col("print").bitwiseAND(_SLOTS - 1).alias("slot")).distinct().collect():
+        table[row["slot"]] = 1
+
+    def in_benchmark(h: Column) -> Column:
+        return F.substring(F.lit(table), h.bitwiseAND(_SLOTS - 1).cast("int") + 1, F.lit(1)) == F.lit(bytearray(b"\1"))
+
+    def excerpts(length: int, short: bool) -> DataFrame:
+        """Each run of the documents that the benchmark may hold, with the words around it, so that
+        no text is read again."""
+        def excerpt(p: Column) -> Column:
+            start = F.greatest(F.lit(1), p["at"] - side)
+            return F.struct(p["print"].alias("print"), p["at"].alias("at"), start.alias("from"), F.slice("words", start, F.lit(window + side)).alias("near"))
+
+        def places(runs: Column) -> Column:
+            prints = F.array_distinct(runs) if short else _windows_smallest(runs, span)
+            return _with(F.filter(prints, in_benchmark), lambda known: _places(runs, known))
+
+        found = F.transform(_with(_run_hashes(F.col("words"), length), places), excerpt)
+        return words.select(*key, F.lit(length).alias("length"), F.explode(found).alias("p")).select(*key, "length", "p.*")
+
+    found = excerpts(_RUN, False)
     for length in lengths:
-        whole = whole.union(items.where(F.size("item") == length).select("item_id", "item", F.xxhash64("item"), F.lit(length)))
-        hits = hits.union(words.select(*key, F.explode(F.array_distinct(_run_hashes(F.col("words"), length))), F.lit(length)))
-    hits = stored(hits.join(whole.select("print", "length").distinct(), ["print", "length"], "left_semi"), "hits")
-
-    def occurrences(text: str, at: str) -> Column:
-        """Every place, from 1, of a run whose hash is among ``prints``."""
-        runs = F.transform(_run_hashes(F.col(text), F.col("length")), lambda h, i: F.when(F.array_contains("prints", h), F.struct((i + 1).alias(at), h.alias("print"))))
-        return F.explode(F.filter(runs, lambda h: h.isNotNull())).alias("h")
-
-    found = words.join(hits.distinct().groupBy(*key, "length").agg(F.collect_set("print").alias("prints")), key)
-    items_at = (whole.groupBy("item_id", "item", "length").agg(F.collect_set("print").alias("prints"))
-                .select("item_id", "item", "length", occurrences("item", "item_at")).select("item_id", "item", "length", "h.*"))
-    side = window - _RUN
-    start = F.greatest(F.lit(1), F.col("at") - side)
-    places = (found.select(*key, "words", "length", occurrences("words", "at")).select(*key, "words", "length", "h.*")
-              .select(*key, "length", "print", "at", start.alias("from"), F.slice("words", start, F.lit(window + side)).alias("near"))
-              .join(items_at, ["print", "length"]))
+        found = found.union(excerpts(length, True))
+    # The benchmark's side doesn't grow with the documents.
+    places = found.join(whole, ["print", "length"])
     # Zero-based places of the shared run in the excerpt and in the item.
     places = (places.withColumn("p", F.col("at") - F.col("from")).withColumn("q", F.col("item_at") - 1)
               .withColumn("p0", F.col("p") - 1).withColumn("q0", F.col("q") - 1))
