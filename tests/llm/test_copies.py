@@ -1,5 +1,6 @@
 """Near copies, repeated passages, repeated lines and benchmark leaks against brute force."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -23,8 +24,9 @@ def _shingles(text, n):
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def test_near_copy_groups(docs):
-    rows = [(r[0], _shingles(r[1], 3)) for r in corpus()]
+def _groups(rows, words, percent):
+    """Documents with the size of their set and the smallest id that links lead to, by comparing all pairs."""
+    rows = [(doc, _shingles(text, words)) for doc, text in rows]
     up = list(range(len(rows)))
 
     def top(i):
@@ -34,18 +36,46 @@ def test_near_copy_groups(docs):
 
     for i, (_, a) in enumerate(rows):
         for j, (_, b) in enumerate(rows[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 up[top(i)] = top(j)
     smallest = defaultdict(list)
     for i, (doc, _) in enumerate(rows):
         smallest[top(i)].append(doc)
-    want = Counter((doc, len(s), min((d for d in smallest[top(i)] if d is not None), default=None)) for i, (doc, s) in enumerate(rows))
-    got = Counter((r.doc_id, r.n_shingles, r.component_id) for r in near_copy_groups(docs, 3, 90).collect())
-    assert got == want
+    return Counter((doc, len(s), min((d for d in smallest[top(i)] if d is not None), default=None)) for i, (doc, s) in enumerate(rows))
+
+
+def _found(groups):
+    return Counter((r.doc_id, r.n_shingles, r.component_id) for r in groups.collect())
+
+
+def test_near_copy_groups(docs):
+    assert _found(near_copy_groups(docs, 3, 90)) == _groups([r[:2] for r in corpus()], 3, 90)
+
+
+def test_texts_that_resemble_each_other_without_linking(spark):
+    """Copies of one text with edits of their own, and copies of some of these copies in turn."""
+    rng = random.Random(8)
+    base, texts = passage(rng, 200).split(" "), []
+
+    def edited(words, edits):
+        words = list(words)
+        for at in rng.sample(range(len(words)), edits):
+            words[at] = f"w{rng.randrange(10**6)}"
+        return words
+
+    for _ in range(60):
+        texts.append(edited(base, rng.choice([0, 2, 4, 6, 8])))
+        if rng.random() < 0.4:
+            texts += [edited(texts[-1], rng.choice([1, 3, 5])) for _ in range(3)]
+    shared = passage(rng, 30).split(" ")
+    texts += [edited(base, 7) + shared[:rng.randint(10, 30)] for _ in range(20)] + [passage(rng, 40).split(" ") + shared for _ in range(20)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    want = _groups(rows, 3, 90)
+    assert 30 < len({c for _, _, c in want}) < len(rows) - 30
+    assert _found(near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)) == want
 
 
 def test_large_group_of_edited_copies_is_one_component(spark):
-    import random
     words = passage(random.Random(3), 300).split(" ")
     rows = [(i, " ".join(words[:i] + [f"w{i}"] + words[i + 1:])) for i in range(60)]
     found = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
