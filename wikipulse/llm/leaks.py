@@ -16,7 +16,7 @@ from wikipulse.llm.storage import stored
 
 WINDOW_WORDS = 10
 _RUN = 5
-_SLOTS = 1 << 20
+_SLOTS = 1 << 16
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -101,7 +101,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
             return _with(F.filter(prints, in_benchmark), lambda known: _places(runs, known))
 
         found = F.transform(_with(_run_hashes(F.col("words"), length), places), excerpt)
-        return words.select(*key, F.lit(length).alias("length"), F.explode(found).alias("p")).select(*key, "length", "p.*")
+        # A plain explode would first filter by the size of ``found`` and so compute it again; the
+        # row that this one gives for a text without any run joins with nothing.
+        return words.select(*key, F.lit(length).alias("length"), F.explode_outer(found).alias("p")).select(*key, "length", "p.*")
 
     found = excerpts(_RUN, False)
     for length in lengths:
