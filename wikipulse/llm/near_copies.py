@@ -6,19 +6,24 @@ takes the ``m`` that its shingles' frequencies make cheapest: a longer prefix co
 more rows but demands more matches before two sets are compared in full.
 
 Equal sets form one class and are compared once. Within a shingle's list, classes are first
-compared with the one whose rarest shingle is the most frequent. In a group of near copies
-that is the text they derive from, so this already connects large groups. Only
-classes that are still in different components are then paired, so no link between
-components is missed and no group is expanded into all its pairs.
+compared with a hub, the class whose rarest shingle is the most frequent. In a group of near
+copies that is the text they derive from, so this already connects large groups.
+
+What is still apart is told by how it differs from its hub. Two sets that link, one of which
+doesn't link with the hub, differ from the hub in common shingles. These differences are
+matched by the same kind of prefix, what the hub lacks first. So texts that merely resemble
+each other meet only where they share a change, and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, functions as F
 
 from wikipulse.llm.components import components
@@ -75,9 +80,8 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     return total.reshape(-1)
 
 
-def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _signatures(docs: DataFrame, shared: Broadcast, words: int, percent: int) -> DataFrame:
     """Per document the size and key of its set, its prefix and the matches it asks for."""
-    shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
@@ -113,31 +117,84 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return fields.mapInArrow(run, f"doc_id {id_type}, text_id long, n_shingles long, set_key binary, matches int, prefix array<long>, rarest long")
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of classes whose full sets are similar enough."""
+def _with_texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of classes with a text of each. Texts take less room than their sets."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = classes.select("node", "doc_id", "text_id").join(nodes, "node")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    texts = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_id"] == wanted["text_id"]))
+    # Rows that share id and text all stand for their class.
+    texts = texts.select("node", "text").dropDuplicates(["node"])
+    return (pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            .select("a", "b", "text_a", "text_b"))
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in _sets(batch.column(1), words)], pa.binary())],
-                                             names=["node", "members"])
 
+def _both_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return zip(_sets(batch.column(2), words), _sets(batch.column(3), words), strict=True)
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of classes whose full sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in _both_sets(batch, words):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 similar.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    texts = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_id"] == wanted["text_id"]))
-    # Rows that share id and text all stand for their class.
-    sets = texts.select("node", "text").mapInArrow(members, "node long, members binary").dropDuplicates(["node"])
-    return (pairs.select("a", "b").join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
-            .select("a", "b", "in_a", "in_b").mapInArrow(compare, "a long, b long").distinct())
+    return _with_texts(pairs, classes, docs).mapInArrow(compare, "a long, b long").distinct()
+
+
+def _differences(stars: DataFrame, classes: DataFrame, docs: DataFrame, shared: Broadcast, words: int, percent: int) -> DataFrame:
+    """Per pair of a hub ``a`` and a class ``b``: whether they link, in how many shingles they
+    differ, the first of these shingles and how many of them a partner has to share.
+
+    Shingles that the hub lacks come first, rare ones before others. The prefix is as long as
+    any possible partner may need. It asks for more matches if the hub lacks enough shingles
+    to fill it: those are rare among the hub's other classes and cost few candidates.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = shared.value
+        for batch in batches:
+            rows = []
+            for hub, members in _both_sets(batch, words):
+                own = np.setdiff1d(members, hub, assume_unique=True)
+                lost = np.setdiff1d(hub, members, assume_unique=True)
+                size, differing = len(members), len(own) + len(lost)
+                both = size - len(own)
+                linked = 100 * both >= percent * (size + len(lost))
+                # The most shingles in which a partner, at most size * 100 / percent large, may differ.
+                most = (100 - percent) * (size + 100 * size // percent) // (100 + percent)
+                common = max(1, differing - most)
+                if linked:  # then the partner doesn't link with the hub
+                    common = max(common, -(-((100 + percent) * differing - (100 - percent) * (size - len(hub))) // (200 + 2 * percent)))
+                matches = min(_MATCHES, max(1, len(own) - most // 2))
+                ordered = np.concatenate([part[np.lexsort((part, frequency[_slots(part)]))] for part in (own, lost)])
+                rows.append((linked, size, differing, matches, ordered[:max(0, differing - common + matches)].view(np.int64)))
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            types = (pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns, types)],
+                                             names=["hub", "node", "linked", "size", "differing", "matches", "prefix"])
+
+    return _with_texts(stars, classes, docs).mapInArrow(
+        run, "hub long, node long, linked boolean, size long, differing long, matches long, prefix array<long>")
+
+
+def _sharing_changes(differences: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes in different groups that share enough of their differences from a hub."""
+    rows = (differences.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            .select("*", F.posexplode("prefix").alias("place", "shingle")).drop("prefix"))
+    far = rows.where("not linked").select("hub", "shingle", *[F.col(c).alias(f"{c}_a") for c in rows.columns if c not in ("hub", "shingle")])
+    apart = F.expr(f"({100 - percent} * (size + size_a)) div {100 + percent}")
+    common = F.greatest(F.lit(1), F.expr("(differing + differing_a + 1 - apart) div 2"))
+    return (far.join(rows, ["hub", "shingle"])
+            .where("component != component_a and (linked or node_a < node)")
+            .where(100 * F.least("size", "size_a") >= percent * F.greatest("size", "size_a"))
+            .withColumn("apart", apart).withColumn("common", common).withColumn("asked", F.least("matches", "matches_a", "common"))
+            .where("place < differing - common + asked and place_a < differing_a - common + asked")
+            .groupBy("hub", F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
+            .agg(F.count("*").alias("n"), F.first("asked").alias("asked")).where("n >= asked").select("a", "b").distinct())
 
 
 def _smallest_id() -> F.Column:
@@ -162,51 +219,42 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``near_copy_groups`` with ``component``, which tells groups apart whatever their ids.
 
     It is null for texts without words."""
-    signed = stored(_signatures(docs, words, percent), "signatures")
+    shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words))
+    signed = stored(_signatures(docs, shared, words, percent), "signatures")
     classes = stored(
         signed.where("n_shingles > 0").groupBy("set_key")
         .agg(_smallest_id(), *[F.first(c).alias(c) for c in ("n_shingles", "matches", "prefix", "rarest")])
         .select(F.monotonically_increasing_id().alias("node"), "set_key", "first.doc_id", "first.text_id", "n_shingles", "matches", "prefix", "rarest"), "classes")
-    postings = classes.select("node", "n_shingles", "matches", "rarest", F.posexplode("prefix").alias("place", "shingle"))
+    postings = classes.select("node", "n_shingles", "matches", "rarest", F.explode("prefix").alias("shingle"))
     hubs = (postings.groupBy("shingle").agg(F.max(F.struct("rarest", "node", "n_shingles")).alias("hub"), F.count("*").alias("n"))
             .where("n > 1").select("shingle", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_size")))
-    postings = stored(postings.drop("rarest").join(hubs, "shingle"), "postings")
-
-    def alike(x: str, y: str) -> F.Column:
-        return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    postings = stored(postings.join(hubs, "shingle"), "postings")
 
-    stars = (postings.where((F.col("node") != F.col("hub")) & alike("n_shingles", "hub_size"))
+    alike = 100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")
+    stars = (postings.where((F.col("node") != F.col("hub")) & alike)
              .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
     stars = stored(stars, "candidates")
     links = stored(_verified(stars, classes, docs, words, percent), "links")
     groups = components(links)
-    placed = (postings.select("shingle", "node", "n_shingles", "matches", "place").join(groups, "node", "left")
+    # A list needs another look if classes beside its hub are still apart. Those of similar size
+    # then get a hub of their own: sets that may link are at most one size band apart.
+    placed = (postings.select("shingle", "node", "n_shingles", "matches", "rarest", "hub").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    placed = placed.join(mixed.select("shingle"), "shingle")
-    placed = stored(placed.withColumn("earlier", F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1), "unlinked")
-    others = (placed.groupBy("shingle", F.col("component").alias("other"))
-              .agg(F.max("earlier").alias("earlier_c"), F.max(F.col("n_shingles") - F.col("place")).alias("rest_c"), F.min("n_shingles").alias("size_c")))
-    right = placed.select("shingle", F.col("component").alias("other"), F.col("node").alias("b"),
-                          F.col("n_shingles").alias("size_b"), F.col("matches").alias("matches_b"),
-                          F.col("place").alias("place_b"), F.col("earlier").alias("earlier_b"))
-
-    def enough(earlier: str, rest: F.Column, size: str) -> F.Column:
-        """Whether the places of a common shingle leave room for the overlap that a link needs.
-
-        What two sets share before it is in both prefixes and in lists of several components."""
-        most = F.least("earlier", earlier) + F.least(F.col("n_shingles") - F.col("place"), rest)
-        return (100 + percent) * most >= percent * (F.col("n_shingles") + F.col(size))
-
-    # Prefixes that leave out r of a set's shingles hold all but r of the common ones.
-    left_out = [F.ceil(percent * F.col(size) / 100) - F.col(matches) for size, matches in (("n_shingles", "matches"), ("size_b", "matches_b"))]
-    asked = F.ceil(percent * (F.col("n_shingles") + F.col("size_b")) / (100 + percent)) - F.greatest(*left_out)
-    crossing = (placed.join(others, "shingle").where((F.col("component") < F.col("other")) & enough("earlier_c", F.col("rest_c"), "size_c"))
-                .join(right, ["shingle", "other"])
-                .where(alike("n_shingles", "size_b") & enough("earlier_b", F.col("size_b") - F.col("place_b"), "size_b")).groupBy(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-                .agg(F.count("*").alias("n"), F.first(asked).alias("asked")).where("n >= asked"))
-    crossing = crossing.select("a", "b").join(stars, ["a", "b"], "left_anti")
-    more = stored(_verified(stored(crossing, "candidates"), classes, docs, words, percent), "links")
+    beside = F.when(F.col("node") != F.col("hub"), F.col("component"))
+    mixed = placed.groupBy("shingle").agg(F.min(beside).alias("x"), F.max(beside).alias("y"), F.min("matches").alias("fewest")).where("x != y")
+    band = F.floor(F.log("n_shingles") / math.log(100 / (percent - 0.5)))
+    # A class that is in fewer such lists than the matches it has to share with anyone is done.
+    lists = Window.partitionBy("node")
+    placed = stored(placed.join(mixed.select("shingle", "fewest"), "shingle")
+                    .withColumn("asked", F.least("matches", F.min("fewest").over(lists))).withColumn("lists", F.count("*").over(lists)).where("lists >= asked")
+                    .select("shingle", "node", "rarest", "component", F.explode(F.array(band, band + 1)).alias("band")), "unlinked")
+    hubs = (placed.groupBy("shingle", "band").agg(F.max(F.struct("rarest", "node")).alias("hub"), F.min("component").alias("x"), F.max("component").alias("y"))
+            .where("x != y").select("shingle", "band", F.col("hub.node").alias("a")))
+    stars = placed.join(hubs, ["shingle", "band"]).where("node != a").select("a", F.col("node").alias("b")).distinct()
+    differences = stored(_differences(stored(stars, "candidates"), classes, docs, shared, words, percent), "differences")
+    crossing = stored(_sharing_changes(differences, groups, percent), "candidates")
+    more = stored(differences.where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+                  .union(_verified(crossing, classes, docs, words, percent)), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
     named = classes.select("node", "set_key", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
