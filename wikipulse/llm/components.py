@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from wikipulse.llm.storage import stored
+from wikipulse.llm.storage import discard, stored
 
 
 def _digest(edges: DataFrame) -> tuple:
@@ -32,7 +32,9 @@ def components(links: DataFrame) -> DataFrame:
         joined = hung.join(low, "u")
         after = stored(joined.select(F.col("v").alias("u"), F.col("low").alias("v")).where("u != v")
                        .union(joined.select("u", F.col("low").alias("v"))).distinct(), "links")
-        if (now := _digest(after)) == before:
+        now = _digest(after)
+        discard(edges)
+        if now == before:
             tops = after.select("v").distinct()
             return after.union(tops.select("v", "v")).toDF("node", "component")
         edges, before = after, now

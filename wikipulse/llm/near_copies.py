@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, functions as F
 
 from wikipulse.llm.components import components
-from wikipulse.llm.storage import stored
+from wikipulse.llm.storage import discard, stored
 from wikipulse.llm.words import ngram_hashes, split_words
 
 SHINGLE_WORDS = 5
@@ -225,16 +225,22 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
         signed.where("n_shingles > 0").groupBy("set_key")
         .agg(_smallest_id(), *[F.first(c).alias(c) for c in ("n_shingles", "matches", "prefix", "rarest")])
         .select(F.monotonically_increasing_id().alias("node"), "set_key", "first.doc_id", "first.text_id", "n_shingles", "matches", "prefix", "rarest"), "classes")
+    # Prefixes take most of the room and are only needed for the lists of shingles.
+    prefixed = [signed, classes]
+    signed = stored(signed.select("doc_id", "text_id", "n_shingles", "set_key"), "documents")
     postings = classes.select("node", "n_shingles", "matches", "rarest", F.explode("prefix").alias("shingle"))
     hubs = (postings.groupBy("shingle").agg(F.max(F.struct("rarest", "node", "n_shingles")).alias("hub"), F.count("*").alias("n"))
             .where("n > 1").select("shingle", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_size")))
     postings = stored(postings.join(hubs, "shingle"), "postings")
+    classes = stored(classes.select("node", "set_key", "doc_id", "text_id"), "classes")
+    discard(*prefixed)
 
     alike = 100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")
     stars = (postings.where((F.col("node") != F.col("hub")) & alike)
              .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
     stars = stored(stars, "candidates")
     links = stored(_verified(stars, classes, docs, words, percent), "links")
+    discard(stars)
     groups = components(links)
     # A list needs another look if classes beside its hub are still apart. Those of similar size
     # then get a hub of their own: sets that may link are at most one size band apart.
@@ -248,13 +254,16 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     placed = stored(placed.join(mixed.select("shingle", "fewest"), "shingle")
                     .withColumn("asked", F.least("matches", F.min("fewest").over(lists))).withColumn("lists", F.count("*").over(lists)).where("lists >= asked")
                     .select("shingle", "node", "rarest", "component", F.explode(F.array(band, band + 1)).alias("band")), "unlinked")
+    discard(postings)
     hubs = (placed.groupBy("shingle", "band").agg(F.max(F.struct("rarest", "node")).alias("hub"), F.min("component").alias("x"), F.max("component").alias("y"))
             .where("x != y").select("shingle", "band", F.col("hub.node").alias("a")))
-    stars = placed.join(hubs, ["shingle", "band"]).where("node != a").select("a", F.col("node").alias("b")).distinct()
-    differences = stored(_differences(stored(stars, "candidates"), classes, docs, shared, words, percent), "differences")
+    stars = stored(placed.join(hubs, ["shingle", "band"]).where("node != a").select("a", F.col("node").alias("b")).distinct(), "candidates")
+    discard(placed)
+    differences = stored(_differences(stars, classes, docs, shared, words, percent), "differences")
     crossing = stored(_sharing_changes(differences, groups, percent), "candidates")
     more = stored(differences.where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
                   .union(_verified(crossing, classes, docs, words, percent)), "links")
+    discard(stars, differences, crossing)
     if not more.isEmpty():
         groups = components(links.union(more))
     named = classes.select("node", "set_key", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
