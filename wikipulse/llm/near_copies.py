@@ -118,19 +118,30 @@ def _signatures(docs: DataFrame, shared: Broadcast, words: int, percent: int) ->
 
 
 def _with_texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of classes with a text of each. Texts take less room than their sets."""
+    """The pairs with a text of their classes ``a`` and ``b``. Texts take less room than their sets.
+
+    ``a`` is joined last: a hub's text is shuffled once, not once per pair, and its pairs
+    follow each other."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = classes.select("node", "doc_id", "text_id").join(nodes, "node")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     texts = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_id"] == wanted["text_id"]))
     # Rows that share id and text all stand for their class.
     texts = texts.select("node", "text").dropDuplicates(["node"])
-    return (pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b"))
+    return (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+            .select("a", "b", "text_a", "text_b", *[c for c in pairs.columns if c not in ("a", "b")]))
 
 
 def _both_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return zip(_sets(batch.column(2), words), _sets(batch.column(3), words), strict=True)
+    """The sets of each row's two texts; that of ``a`` is made once for rows that follow each other."""
+    a = batch.column(0).to_numpy()
+    new = np.ones(len(a), bool)
+    new[1:] = a[1:] != a[:-1]
+    firsts = _sets(batch.column(2).filter(pa.array(new)), words)
+    first = None
+    for changed, second in zip(new, _sets(batch.column(3), words), strict=True):
+        first = next(firsts) if changed else first
+        yield first, second
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -152,18 +163,22 @@ def _differences(stars: DataFrame, classes: DataFrame, docs: DataFrame, shared:
 
     Shingles that the hub lacks come first, rare ones before others. The prefix is as long as
     any possible partner may need. It asks for more matches if the hub lacks enough shingles
-    to fill it: those are rare among the hub's other classes and cost few candidates.
+    to fill it: those are rare among the hub's other classes and cost few candidates. It is
+    empty for pairs that aren't ``crowded``: no third class shares a list with both.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
         for batch in batches:
             rows = []
-            for hub, members in _both_sets(batch, words):
+            for crowded, (hub, members) in zip(batch.column(4).to_pylist(), _both_sets(batch, words), strict=True):
                 own = np.setdiff1d(members, hub, assume_unique=True)
                 lost = np.setdiff1d(hub, members, assume_unique=True)
                 size, differing = len(members), len(own) + len(lost)
                 both = size - len(own)
                 linked = 100 * both >= percent * (size + len(lost))
+                if not crowded:
+                    rows.append((linked, size, differing, 0, members[:0].view(np.int64)))
+                    continue
                 # The most shingles in which a partner, at most size * 100 / percent large, may differ.
                 most = (100 - percent) * (size + 100 * size // percent) // (100 + percent)
                 common = max(1, differing - most)
@@ -253,11 +268,14 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     lists = Window.partitionBy("node")
     placed = stored(placed.join(mixed.select("shingle", "fewest"), "shingle")
                     .withColumn("asked", F.least("matches", F.min("fewest").over(lists))).withColumn("lists", F.count("*").over(lists)).where("lists >= asked")
-                    .select("shingle", "node", "rarest", "component", F.explode(F.array(band, band + 1)).alias("band")), "unlinked")
+                    .select("shingle", "node", "rarest", "component", "asked", F.explode(F.array(band, band + 1)).alias("band")), "unlinked")
     discard(postings)
-    hubs = (placed.groupBy("shingle", "band").agg(F.max(F.struct("rarest", "node")).alias("hub"), F.min("component").alias("x"), F.max("component").alias("y"))
-            .where("x != y").select("shingle", "band", F.col("hub.node").alias("a")))
-    stars = stored(placed.join(hubs, ["shingle", "band"]).where("node != a").select("a", F.col("node").alias("b")).distinct(), "candidates")
+    hubs = (placed.groupBy("shingle", "band").agg(F.max(F.struct("rarest", "node")).alias("hub"), F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+            .where("x != y").select("shingle", "band", F.col("hub.node").alias("a"), (F.col("n") > 2).alias("crowded")))
+    # The matches have to be found within one band.
+    stars = (placed.join(hubs, ["shingle", "band"]).withColumn("lists", F.count("*").over(Window.partitionBy("node", "band")))
+             .where("lists >= asked and node != a").groupBy("a", F.col("node").alias("b")).agg(F.max("crowded").alias("crowded")))
+    stars = stored(stars, "candidates")
     discard(placed)
     differences = stored(_differences(stars, classes, docs, shared, words, percent), "differences")
     crossing = stored(_sharing_changes(differences, groups, percent), "candidates")
