@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wikipulse.functions.time import event_time as _event_time
-from wikipulse.operators import alerts, audit, baseline, boards, counts, editors, related, renames, sessions, sketches, trends, windows
+from wikipulse.operators import alerts, audit, baseline, boards, counts, disputes, editors, related, renames, retention, sessions, sketches, trends, windows
 from wikipulse.sources import tables
 from wikipulse.sources.records import keyed_encode as _keyed_encode
 from wikipulse.sources.views import json_export as _json_export
@@ -225,3 +225,13 @@ def related_pages(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def title_renames(spark: SparkSession, root: str) -> DataFrame:
     """Per page move, where the page is now, and the events of the old title and of the whole page."""
     return renames.title_renames(tables.page_log(spark, root), _archive(spark, root))
+
+
+def edit_wars(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of a page's edits in which two editors keep following each other."""
+    return disputes.edit_wars(_archive(spark, root))
+
+
+def editor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per wiki and first day, how many newly seen editors were active on each later day."""
+    return retention.editor_retention(_archive(spark, root))

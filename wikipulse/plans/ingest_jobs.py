@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikipulse.operators import audit, coverage
+from wikipulse.operators import audit, board_accuracy, coverage
 from wikipulse.sources import archive, feed, records, tables
 
 
@@ -68,3 +68,8 @@ def concatenated_json_scan(spark: SparkSession, root: str) -> DataFrame:
 def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Unbroken stretches of feed offsets, what is missing between them and what came twice."""
     return coverage.feed_coverage(_lines(spark, root))
+
+
+def live_board_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per minute, what the live trending board missed because events had not arrived yet."""
+    return board_accuracy.live_board_accuracy(records.decode_payload(_records(spark, root), keep=("arrived_at",)))
