@@ -2,8 +2,10 @@
 
 import random
 import re
+import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.texts import SCHEMA, ascii_words, corpus, passage
@@ -124,6 +126,15 @@ def test_passages_in_split_buckets(docs, monkeypatch):
     assert Counter(map(tuple, remove_repeated_passages(docs, 13).collect())) == whole
 
 
+def test_a_task_packs_the_windows_of_a_bucket_once(spark):
+    """The number of strings would grow with texts times buckets otherwise."""
+    rng = random.Random(4)
+    rows = [(i, i, " ".join(rng.choices(string.ascii_letters, k=4000))) for i in range(200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text_id long, text string").coalesce(1)
+    packed = passages._packed(texts, 13, np.ones(50, np.int64), False)
+    assert sorted(r.bucket for r in packed.select("bucket").collect()) == list(range(50))
+
+
 def _near(a, b):
     """Whether one inserted, deleted or replaced word turns one line into the other."""
     if abs(len(a) - len(b)) > 1 or min(len(a), len(b)) < 5:

@@ -28,6 +28,8 @@ WINDOW_WORDS = 13
 _INNER = 3
 #: Bytes of text whose windows one bucket gathers, on average.
 _BUCKET_BYTES = 4 << 20
+#: Bytes of text that a task reads before it packs their windows for the buckets.
+_PACKED_BYTES = 16 << 20
 #: Windows that one task sorts at once, about; buckets with more are split.
 _PART_WINDOWS = 2_000_000
 #: One document in so many is looked at to find large buckets. Results don't depend on it.
@@ -76,35 +78,54 @@ def _parts(docs: DataFrame, words: int, buckets: int) -> np.ndarray:
     return parts
 
 
+def _strings(runs: list[tuple[np.ndarray, ...]], data: list[bytes], buckets: int) -> pa.RecordBatch:
+    """Collected runs as one packed string per part of a bucket, compressed."""
+    bucket, part, start, *fields = map(np.concatenate, zip(*runs, strict=True))
+    order = np.lexsort((fields[0], part, bucket))
+    place = (part * buckets + bucket)[order]
+    cuts = np.flatnonzero(np.diff(place, prepend=-1, append=-1)) if len(order) else []
+    text, blobs = b"".join(data), []
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        rows = order[a:b]
+        first, size = start[rows], fields[-1][rows]
+        raw = b"".join([np.int64(b - a).tobytes(), *(x[rows].astype(kind).tobytes() for x, (_, kind) in zip(fields, _PARTS, strict=True)),
+                        *(text[i:j] for i, j in zip(first.tolist(), (first + size).tolist(), strict=True))])
+        blobs.append(np.int64(len(raw)).tobytes() + pa.compress(raw, "zstd", asbytes=True))
+    heads = order[cuts[:-1]] if len(order) else order
+    return pa.RecordBatch.from_arrays([pa.array(bucket[heads], pa.int64()), pa.array(part[heads], pa.int64()), pa.array(blobs, pa.binary())],
+                                      names=["bucket", "part", "windows"])
+
+
 def _packed(docs: DataFrame, words: int, parts: np.ndarray, split: bool) -> DataFrame:
     """Rows (``bucket``, ``part``, ``windows``): the packed strings of many texts for one part
     of a bucket, compressed together. Equal strings lie side by side, so copies take next to
-    no room. Only buckets that are ``split``, or only the others."""
+    no room. Only buckets that are ``split``, or only the others.
+
+    A task packs some megabytes of text at a time: the more buckets there are, the fewer
+    windows each gets from one piece of text, and a string of its own for each costs far more
+    than its windows do."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, data, held = [], [], 0
         for batch in batches:
             ids, text_ids = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy()
             for chunk in split_words(batch.column(2)):
                 text, first, count, minimiser = _runs(chunk, words)
                 bucket = _buckets(minimiser, len(parts))
                 wanted = (parts[bucket] > 1) == split
+                if not wanted.any():
+                    continue
                 text, first, count, minimiser, bucket = (x[wanted] for x in (text, first, count, minimiser, bucket))
-                part = (mix(ids[text + chunk.first_text].astype(np.uint64)) % parts[bucket].astype(np.uint64)).astype(np.int64)
+                row = text + chunk.first_text
+                part = (mix(ids[row].astype(np.uint64)) % parts[bucket].astype(np.uint64)).astype(np.int64)
                 start, end = chunk.start[first], chunk.end[first + count + words - 2]
-                order = np.lexsort((minimiser, part, bucket))
-                cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1) | np.diff(part[order], prepend=-1, append=-1)) if len(order) else []
-                data = chunk.data.tobytes()
-                names, places, blobs = [], [], []
-                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                    rows = order[a:b]
-                    row = text[rows] + chunk.first_text
-                    fields = (minimiser[rows], ids[row], text_ids[row], first[rows] - chunk.offset[text[rows]], end[rows] - start[rows])
-                    raw = b"".join([np.int64(b - a).tobytes(), *(x.astype(kind).tobytes() for x, (_, kind) in zip(fields, _PARTS, strict=True)),
-                                    *(data[i:j] for i, j in zip(start[rows].tolist(), end[rows].tolist(), strict=True))])
-                    names.append(int(bucket[rows[0]]))
-                    places.append(int(part[rows[0]]))
-                    blobs.append(np.int64(len(raw)).tobytes() + pa.compress(raw, "zstd", asbytes=True))
-                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(places, pa.int64()), pa.array(blobs, pa.binary())],
-                                                 names=["bucket", "part", "windows"])
+                runs.append((bucket, part, start + held, minimiser, ids[row], text_ids[row], first - chunk.offset[text], end - start))
+                data.append(chunk.data.tobytes())
+                held += len(chunk.data)
+                if held >= _PACKED_BYTES:
+                    yield _strings(runs, data, len(parts))
+                    runs, data, held = [], [], 0
+        if runs:
+            yield _strings(runs, data, len(parts))
 
     return docs.select("doc_id", "text_id", "text").mapInArrow(run, "bucket long, part long, windows binary")
 
@@ -119,19 +140,19 @@ def _unpack(blob: bytes) -> tuple[dict[str, np.ndarray], pa.Array]:
     return fields, pa.LargeStringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(raw[at:]))
 
 
-def _windows(blobs: Iterator[pa.Scalar], words: int) -> list[np.ndarray]:
+def _windows(blobs: pa.ChunkedArray, words: int) -> list[np.ndarray]:
     """Minimiser, hash, document, text and first word of every window."""
+    unpacked, strings = zip(*(_unpack(blob.as_py()) for blob in blobs), strict=True)
+    fields = {name: np.concatenate([f[name] for f in unpacked]) for name, _ in _PARTS}
     columns = []
-    for blob in blobs:
-        fields, strings = _unpack(blob.as_py())
-        for chunk in split_words(strings):
-            windows = ngram_hashes(chunk.hash, words)
-            counts = np.diff(chunk.offset) - words + 1
-            row = np.repeat(np.arange(len(counts)), counts)
-            inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            rows = row + chunk.first_text
-            columns.append((fields["minimiser"][rows], windows[chunk.offset[row] + inside], fields["doc"][rows],
-                            fields["text"][rows], (fields["first"][rows] + inside).astype(np.int32)))
+    for chunk in split_words(pa.concat_arrays(strings)):
+        windows = ngram_hashes(chunk.hash, words)
+        counts = np.diff(chunk.offset) - words + 1
+        row = np.repeat(np.arange(len(counts)), counts)
+        inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        rows = row + chunk.first_text
+        columns.append((fields["minimiser"][rows], windows[chunk.offset[row] + inside], fields["doc"][rows],
+                        fields["text"][rows], (fields["first"][rows] + inside).astype(np.int32)))
     return [np.concatenate(c) for c in zip(*columns, strict=True)]
 
 
