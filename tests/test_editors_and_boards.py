@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from wikipulse.operators import disputes
 from wikipulse.operators.board_accuracy import live_board_accuracy
 from wikipulse.operators.disputes import DAY, edit_wars
 from wikipulse.operators.trends import trending_titles
@@ -42,6 +43,26 @@ def test_edit_wars_equal_all_windows(spark):
     assert len(want) > 20 and len(got) == len(want) and set(got) == want
 
 
+def test_disputes_on_busy_pages(spark):
+    """Most turns of a busy day belong to no dispute and are gone before a page is put in order."""
+    rng, rows, want = random.Random(8), [], set()
+    for page in range(12):
+        time, edits = DAY - 3000, set()
+        while len(edits) < 90:
+            users = rng.choice(["ab", "bc", "abcdef", "abcdef", "abcdef"])
+            for i in range(rng.randrange(1, 9)):
+                time += rng.randrange(1, 90)
+                edits.add((time, rng.choice(users) if len(users) > 2 else users[i % 2]))
+        rows += [("w", f"p{page}", u, "edit", t) for t, u in edits]
+        want |= {("w", f"p{page}", *s) for s in _stretches(sorted(edits))}
+    got = [tuple(r) for r in edit_wars(spark.createDataFrame(rows, EVENT)).collect()]
+    assert len(want) > 20 and len(got) == len(want) and set(got) == want
+
+    crowd = [("p", i, i, f"user{i % 7}", 1, False) for i in range(1, 500)]
+    runs = spark.createDataFrame(crowd, "title string, started_at long, ended_at long, user string, edits long, cut boolean")
+    assert disputes._near_disputes(runs, ["title"], 4).count() == 8
+
+
 @pytest.mark.parametrize("k", [1, 3])
 def test_live_boards_equal_boards_of_what_had_arrived(spark, k):
     rng, start = random.Random(3), 1_772_409_600
