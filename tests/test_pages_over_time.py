@@ -4,7 +4,7 @@ import collections
 
 import pytest
 
-from wikipulse.operators.boards import trending_history
+from wikipulse.operators.boards import minute_boards, trending_history
 from wikipulse.operators.related import related_pages
 from wikipulse.operators.renames import title_renames
 from wikipulse.operators.trends import trending_titles
@@ -50,6 +50,12 @@ def test_related_pages_share_editors(spark):
     assert got == [("hot", 1, "w", "near", 3, 4), ("hot", 2, "v", "far", 1, 3), ("hot", 3, None, None, 1, 1)]
 
 
+def test_rows_of_overlapping_windows_are_not_shuffled(spark):
+    """Events are shuffled once, and each task's first pages of a minute once."""
+    events = spark.createDataFrame([("w", "p", 1_772_409_600)], "wiki string, title string, timestamp long")
+    assert minute_boards(events)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+
+
 @pytest.mark.parametrize("k", [1, 2])
 def test_boards_equal_the_trending_board_of_each_minute(spark, k):
     start = 1_772_409_600
