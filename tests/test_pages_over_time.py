@@ -6,7 +6,7 @@ import pytest
 
 from wikipulse.operators.boards import minute_boards, trending_history
 from wikipulse.operators.related import related_pages
-from wikipulse.operators.renames import title_renames
+from wikipulse.operators.renames import first_move_away, title_renames
 from wikipulse.operators.trends import trending_titles
 
 LOG = "entry_id long, wiki string, title string, user string, log_type string, log_action string, target string, timestamp long"
@@ -37,6 +37,15 @@ def test_reused_titles_and_a_long_chain(spark):
     assert got[50] == ("kept", 0, 2) and got[51] == ("kept", 1, 2)
 
 
+def test_later_moves_are_not_searched_for_each_event(spark):
+    """A frame that ends with the last row is read anew for every row of a hot title."""
+    places = spark.createDataFrame([("w", "A", 5, 0)], "wiki string, title string, seconds long, entry long")
+    moves = spark.createDataFrame([(1, "w", "A", "B", 9)], "entry_id long, wiki string, old_title string, new_title string, moved_at long")
+    found = first_move_away(places, moves)
+    assert [r.next_move for r in found.collect()] == [1]
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_no_moves_give_no_rows(spark):
     assert _renames(spark, [(1, "A", "A", 5), (2, "A", "", 5), (3, "A", "B", 0)], [("A", 1)]) == {}
 

@@ -35,21 +35,22 @@ def first_move_away(places: DataFrame, moves: DataFrame) -> DataFrame:
     of the first move away from the title from that place on, or NULL.
 
     Places and moves are ordered within a day of a title, and days by one row each, so a hot
-    title is spread over as many tasks as it has days.
+    title is spread over as many tasks as it has days. Both orders run backwards in time, so each
+    row takes over what the one before it knows, instead of looking through all later ones.
     """
     away = F.struct("seconds", "entry")
     marks = moves.select("wiki", F.col("old_title").alias("title"), F.col("moved_at").alias("seconds"), F.col("entry_id").alias("entry"))
     day = F.floor(F.col("seconds") / DAY).alias("day")
     title = ["wiki", "title"]
-    later_days = Window.partitionBy(*title).orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    later_days = Window.partitionBy(*title).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     rows = places.select("*", day, F.lit(None).cast("struct<seconds:bigint,entry:bigint>").alias("away")).unionByName(
         marks.select("*", day, away.alias("away")), allowMissingColumns=True)
-    within = Window.partitionBy(*title, "day").orderBy("seconds", "entry", F.col("away").isNull()).rowsBetween(0, Window.unboundedFollowing)
-    rows = rows.withColumn("same_day", F.first("away", ignorenulls=True).over(within)).where("away IS NULL")
+    within = Window.partitionBy(*title, "day").orderBy(F.desc("seconds"), F.desc("entry"), F.col("away").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("same_day", F.last("away", ignorenulls=True).over(within)).where("away IS NULL")
     # Days with a place but no move take part, so that each finds the next day with a move.
     days = (places.select(*title, day, F.lit(None).cast("struct<seconds:bigint,entry:bigint>").alias("away"))
             .union(marks.select(*title, day, away)).groupBy(*title, "day").agg(F.min("away").alias("away")))
-    days = days.select(*title, "day", F.first("away", ignorenulls=True).over(later_days).alias("later"))
+    days = days.select(*title, "day", F.last("away", ignorenulls=True).over(later_days).alias("later"))
     return rows.join(days, [*title, "day"]).select(*places.columns, F.coalesce("same_day", "later").getField("entry").alias("next_move"))
 
 
