@@ -6,7 +6,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
-from wikipulse.operators import counts, editors, sessions, trends
+from wikipulse.operators import audit, counts, editors, sessions, trends
 from wikipulse.schema import ARCHIVE_SCHEMA
 
 T0 = 1704067200
@@ -65,3 +65,10 @@ def test_velocity_of_a_hot_page(skewed):
     assert (hot.recent_edits, hot.history_edits) == (recent, history)
     assert abs(hot.velocity_ratio - recent * (as_of - 300 - lo) / (history * 300)) < 1e-9
     assert "partial_count" in _plan(df.groupBy("wiki").agg(F.count(F.lit(1))))
+
+
+def test_only_rows_that_may_repeat_are_grouped(skewed):
+    df, rows = skewed
+    copies = audit.duplicate_records(df.union(df.where("user = 'user5'")))
+    assert {tuple(r)[:-1]: r.copies for r in copies.collect()} == {r: n for r, n in collections.Counter(rows + [r for r in rows if r[2] == "user5"]).items() if n > 1}
+    assert "LeftSemi" in _plan(copies)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wikipulse.functions.joins import measured
 from wikipulse.functions.json_fields import is_json_object
 from wikipulse.functions.time import representable
 from wikipulse.schema import ARCHIVE_NAMES, EVENT_FIELDS, FIELD_DEFAULTS
@@ -14,10 +15,15 @@ from wikipulse.sources.feed import payload_of
 def duplicate_records(events: DataFrame) -> DataFrame:
     """Distinct archive rows occurring more than once, with their number of copies.
 
+    Hashes of rows are counted first, so that whole rows are only grouped where a hash repeats.
     Grouping on all eleven columns treats NULL as equal to NULL; map-side partial counts
     collapse a hot replayed record before the shuffle.
     """
-    copies = events.groupBy(*ARCHIVE_NAMES).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    row_hash = F.xxhash64(*ARCHIVE_NAMES)
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Nearly all hashes differ: they are dealt out before they are counted, not after.
+    repeated = measured(events.select(row_hash.alias("row_hash")).repartition(tasks, "row_hash").groupBy("row_hash").count().where("count >= 2").select("row_hash"))
+    copies = events.join(repeated, row_hash == F.col("row_hash"), "left_semi").groupBy(*ARCHIVE_NAMES).agg(F.count(F.lit(1)).cast("long").alias("copies"))
     return copies.where(F.col("copies") >= 2)
 
 
