@@ -90,3 +90,10 @@ def test_training_is_the_same_in_one_task_and_lost_ones(spark):
     docs = spark.createDataFrame(_texts(300), SCHEMA).coalesce(1)
     frequent = [(f"{a}{k}".encode(), 400) for a in "xy" for k in range(30)]
     assert np.array_equal(train(docs, frequent, 24_000, one_in=4), train(docs, frequent, 24_000, one_in=4))
+
+
+@pytest.mark.parametrize("k", range(3))
+def test_every_document_is_learned_from(spark, k):
+    docs = spark.createDataFrame([(k, "a b " * 200, None)], SCHEMA)
+    frequent = [(b"a", 200), (b"b", 200), (b"\n", 1)]
+    assert not np.array_equal(train(docs, frequent, 401), model.initial(np.array([200.0, 200, 1]), 0))

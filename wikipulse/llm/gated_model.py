@@ -21,6 +21,8 @@ CLASS_SIZE = 64
 VOCABULARY = CLASSES * CLASS_SIZE
 WINDOW = 16
 LANES = 512
+#: Steps of training on one stretch of text, at least about so many if it is long enough.
+STEPS = 128
 RATE = 0.1
 _SHAPES = {"gates": (VOCABULARY + 2, 3 * HIDDEN), "recurrent": (HIDDEN, 3 * HIDDEN), "to_class": (HIDDEN, CLASSES + 1), "class_bias": (CLASSES + 1,),
            "to_token": (CLASSES, HIDDEN, CLASS_SIZE), "token_bias": (CLASSES, CLASS_SIZE)}
@@ -199,11 +201,14 @@ def slopes_of(reader: Reader, window: Window) -> tuple[np.ndarray, int]:
     return vector / count, count
 
 
-def learn(vector: np.ndarray, seen: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, lanes: int = 32) -> int:
+def learn(vector: np.ndarray, seen: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, lanes: int | None = None) -> int:
     """Improve ``vector`` in place on the documents, one step a window; returns their tokens.
 
+    Much text is read in more lanes at once, but never in so many that few steps are left.
+
     ``seen`` sums the squared derivatives, which set each parameter's own pace. A window with
     few tokens takes a shorter step, so that a single document doesn't bend the model to itself."""
+    lanes = lanes or min(LANES, max(32, len(tokens) // (STEPS * WINDOW)))
     reader, total = Reader(vector), 0
     for window in windows(tokens, lengths, lanes):
         slope, count = slopes_of(reader, window)

@@ -5,7 +5,7 @@ Token counts cover every training document and stay in Spark. The recurrent mode
 token costs among those follows from its count, so the probabilities of all tokens sum to one.
 
 The model is trained where the data lies: each task improves its own copy on its share of the
-documents, and the copies are averaged. The number of documents read grows with the corpus.
+documents, and the copies are averaged. Every training document is read.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, functions as F
 from wikipulse.llm import gated_model as model
 from wikipulse.llm.storage import stored
 
-#: One document in this many is read in each round of training.
-ONE_IN = 64
+#: Rounds of training, after each of which the tasks' copies are averaged. Each document is read
+#: in one of them.
 ROUNDS = 2
 #: Tokens that make up at least one in this many, so there are no more of them than that. Their
 #: counts go to every task; those of the others are joined.
@@ -87,8 +87,10 @@ def _streams(texts: Iterator[pa.Array], numbers: _Numbers) -> Iterator[tuple[np.
             yield np.concatenate(found), np.array(lengths), rest
 
 
-def train(docs: DataFrame, frequent: list[tuple[bytes, int]], total: int, rounds: int = ROUNDS, one_in: int = ONE_IN) -> np.ndarray:
-    """Model parameters learned from ``docs``, as one vector of fixed size."""
+def train(docs: DataFrame, frequent: list[tuple[bytes, int]], total: int, rounds: int = ROUNDS, one_in: int = ROUNDS) -> np.ndarray:
+    """Model parameters learned from ``docs``, as one vector of fixed size.
+
+    Each round reads another one of ``one_in`` shares of the documents."""
     counts = np.array([c for _, c in frequent[:model.VOCABULARY]], float)
     vector = model.initial(counts, total - int(counts.sum()))
     numbers = docs.sparkSession.sparkContext.broadcast(_Numbers(frequent))
