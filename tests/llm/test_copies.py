@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import SCHEMA, ascii_words, corpus, passage
-from wikipulse.llm import passages
+from wikipulse.llm import near_copies, passages
 from wikipulse.llm.leaks import find_leaks, without_leaks
 from wikipulse.llm.lines import remove_repeated_lines
 from wikipulse.llm.near_copies import near_copy_groups, one_of_each_group
@@ -77,6 +77,22 @@ def test_texts_that_resemble_each_other_without_linking(spark):
     assert _found(near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)) == want
 
 
+def test_texts_that_only_share_passages_are_not_compared(spark, monkeypatch):
+    """Such pairs grow faster than a corpus does."""
+    compared, with_texts = [], near_copies._with_texts
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return with_texts(pairs, *args)
+
+    monkeypatch.setattr(near_copies, "_with_texts", counted)
+    edges = [{i, (i + step) % 40} for i in range(40) for step in (1, 7, 13)]
+    rows = [(i, " ".join(f"w{k}x{n}" for k, edge in enumerate(edges) if i in edge for n in range(20))) for i in range(40)]
+    found = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r.component_id for r in found} == set(range(40))
+    assert sum(compared) == 0
+
+
 def test_large_group_of_edited_copies_is_one_component(spark):
     words = passage(random.Random(3), 300).split(" ")
     rows = [(i, " ".join(words[:i] + [f"w{i}"] + words[i + 1:])) for i in range(60)]

@@ -1,18 +1,17 @@
-"""Near copies by word-shingle Jaccard similarity, with adaptive multi-match prefixes.
+"""Near copies by word-shingle Jaccard similarity, matched by equal parts of their sets.
 
-Every set is put in one global order, rare shingles first. Two sets that are similar
-enough share at least ``m`` shingles of their first ``|set| - overlap + m``. Each document
-takes the ``m`` that its shingles' frequencies make cheapest: a longer prefix costs a few
-more rows but demands more matches before two sets are compared in full.
+Two sets that are similar enough differ in a limited number of shingles. Dealt by hash into
+more parts than that, they agree in some whole parts. A part holds several shingles, so texts
+that merely share words or a phrase have hardly any part in common, however large the corpus.
 
-Equal sets form one class and are compared once. Within a shingle's list, classes are first
-compared with a hub, the class whose rarest shingle is the most frequent. In a group of near
-copies that is the text they derive from, so this already connects large groups.
+Equal sets form one class and are compared once. Within a part's list, classes are compared
+with a hub, the class that has the most company in its lists. In a group of near copies that
+is the text they derive from, so this already connects large groups.
 
 What is still apart is told by how it differs from its hub. Two sets that link, one of which
-doesn't link with the hub, differ from the hub in common shingles. These differences are
-matched by the same kind of prefix, what the hub lacks first. So texts that merely resemble
-each other meet only where they share a change, and no group is expanded into all its pairs.
+doesn't link with the hub, share many of these differences. They are matched by a prefix of
+them, what the hub lacks first. So texts that merely resemble each other meet only where they
+share a change, and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -20,22 +19,21 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, functions as F
 
 from wikipulse.llm.components import components
 from wikipulse.llm.storage import discard, stored
-from wikipulse.llm.words import ngram_hashes, split_words
+from wikipulse.llm.words import mix, ngram_hashes, split_words
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-_SLOTS = 1 << 18
-_BLOCK = 1 << 12
 _MATCHES = 4
-_VERIFY_COST = 8
+_SHARED_PARTS = 3
+_ROWS = 1 << 17
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -49,81 +47,113 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield ngram_hashes(chunk.hash[a:b], b - a) if b > a else hashes[:0]
 
 
-def _slots(members: np.ndarray) -> np.ndarray:
-    return (members >> np.uint64(40)).astype(np.int64) & (_SLOTS - 1)
+def _node(members: np.ndarray) -> int | None:
+    """The number of a set's class."""
+    return int.from_bytes(hashlib.blake2b(members.tobytes(), digest_size=8).digest(), "big", signed=True) if len(members) else None
 
 
-def _key(members: np.ndarray) -> bytes:
-    return hashlib.blake2b(members.tobytes(), digest_size=16).digest()
-
-
-def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """How many documents hold a shingle of each hash slot, over all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(_SLOTS, np.int64)
-        for batch in batches:
-            for members in _sets(batch.column(0), words):
-                np.add.at(seen, _slots(members), 1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(_SLOTS // _BLOCK), pa.int32()),
-                                          pa.array(list(seen.reshape(-1, _BLOCK)), pa.list_(pa.int64()))], names=["block", "n"])
-
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(b.column("n").flatten().to_numpy().reshape(-1, _BLOCK).sum(0) for b in batches)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total], pa.list_(pa.int64()))],
-                                         names=["block", "n"])
-
-    total = np.zeros((_SLOTS // _BLOCK, _BLOCK), np.int64)
-    # A fixed number of blocks, whatever the corpus.
-    for row in (docs.select("text").mapInArrow(count, "block int, n array<long>")
-                .groupBy("block").applyInArrow(add, "block int, n array<long>").collect()):
-        total[row["block"]] = row["n"]
-    return total.reshape(-1)
-
-
-def _signatures(docs: DataFrame, shared: Broadcast, words: int, percent: int) -> DataFrame:
-    """Per document the size and key of its set, its prefix and the matches it asks for."""
-
+def _signatures(docs: DataFrame, words: int) -> DataFrame:
+    """Per document the size and class of its set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = shared.value
-        usual = int(np.median(frequency))
         for batch in batches:
-            sizes, keys, asked, prefixes, rarest = [], [], [], [], []
-            for members in _sets(batch.column(2), words):
-                size = len(members)
-                sizes.append(size)
-                keys.append(_key(members) if size else None)
-                if not size:
-                    asked.append(0)
-                    prefixes.append(members.view(np.int64))
-                    rarest.append(0)
-                    continue
-                df = frequency[_slots(members)]
-                rarest.append(int(df.min()))
-                overlap = -(-percent * size // 100)
-                longest = min(size, size - overlap + _MATCHES)
-                order = np.lexsort((members, df))[:longest]
-                rows = np.cumsum(np.maximum(1, df[order] - usual))
-                costs = [rows[size - overlap + m - 1] * (1 + _VERIFY_COST / m) for m in range(1, _MATCHES + 1) if size - overlap + m <= size]
-                matches = int(np.argmin(costs)) + 1
-                asked.append(matches)
-                prefixes.append(members[order[:size - overlap + matches]].view(np.int64))
+            found = [(len(members), _node(members)) for members in _sets(batch.column(2), words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(asked, pa.int32()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(rarest, pa.int64())],
-                names=["doc_id", "text_id", "n_shingles", "set_key", "matches", "prefix", "rarest"])
+                [batch.column(0), batch.column(1), pa.array([n for n, _ in found], pa.int64()), pa.array([node for _, node in found], pa.int64())],
+                names=["doc_id", "text_id", "n_shingles", "node"])
 
     fields = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     id_type = fields.schema["doc_id"].dataType.simpleString()
-    return fields.mapInArrow(run, f"doc_id {id_type}, text_id long, n_shingles long, set_key binary, matches int, prefix array<long>, rarest long")
-
-
-def _with_texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    return fields.mapInArrow(run, f"doc_id {id_type}, text_id long, n_shingles long, node long")
+
+
+@cache
+def _parts(band: int, percent: int) -> tuple[int, int]:
+    """Into how many parts the sets of a size band and the one below are dealt, and in how many
+    of them two sets that link agree at least. No parts if only equal sets link."""
+    ratio = 100 / (percent - 0.5)
+    largest, smallest = int(ratio ** (band + 1)) + 1, ratio ** (band - 1)
+    most = (100 - percent) * 2 * largest // (100 + percent)
+    if not most:
+        return 0, 0
+    equal = _SHARED_PARTS
+    for _ in range(2):  # leave room for parts that are empty in both
+        empty = (most + equal) * math.exp(-smallest / (most + equal))
+        equal = _SHARED_PARTS + int(empty + 3 * math.sqrt(empty))
+    return most + equal, equal
+
+
+def _part_keys(members: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of a set's parts, and how many of them any other set that links shares at least.
+
+    Sets that may link are at most one size band apart, so each is dealt for its own band and
+    the next. Empty parts have no hash; sets with too many of them share one instead."""
+    band = int(math.log(len(members)) / math.log(100 / (percent - 0.5)))
+    keys, asked = [], []
+    for level in (band, band + 1):
+        parts, equal = _parts(level, percent)
+        if parts:
+            total = np.zeros(parts + 1, np.uint64)
+            np.add.at(total, (members % np.uint64(parts)).astype(np.int64), members)
+            filled = np.flatnonzero(total)
+            asked.append(max(1, equal - (parts - len(filled))))
+            if parts - len(filled) >= equal:
+                filled = np.append(filled, parts)
+            keys.append(mix(total[filled] + mix((filled + (level << 32)).astype(np.uint64))))
+    return (np.concatenate(keys), min(asked)) if keys else (members[:0], 0)
+
+
+def _shared_parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The parts that different classes have in common: ``part``, ``node`` and ``asked``."""
+    rounds = -(-(100 - percent) // 10)  # parts grow with the differences allowed
+
+    def keys(turn: int) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                seen, rows, n = set(), [], 0
+                for members in _sets(batch.column(0), words):
+                    node = _node(members)
+                    if node is None or node in seen:
+                        continue
+                    seen.add(node)
+                    found, asked = _part_keys(members, percent)
+                    found = found[found % np.uint64(rounds) == turn]
+                    rows.append((found.view(np.int64), np.full(len(found), node), np.full(len(found), asked, np.int32)))
+                    n += len(found)
+                    if n >= _ROWS:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names=["part", "node", "asked"])
+                        rows, n = [], 0
+                if n:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names=["part", "node", "asked"])
+
+        one = Window.partitionBy("part")
+        return (docs.select("text").mapInArrow(run, "part long, node long, asked int")
+                .withColumn("x", F.min("node").over(one)).withColumn("y", F.max("node").over(one)).where("x != y")
+                .select("part", "node", "asked").distinct())
+
+    # One share of the parts at a time: their rows take room on disk while they are sorted.
+    shares = [stored(keys(turn), "parts") for turn in range(rounds)]
+    every = reduce(DataFrame.union, shares)
+    enough = every.groupBy("node").agg(F.count("*").alias("n"), F.first("asked").alias("asked")).where("n >= asked").select("node")
+    found = stored(every.select("part", "node").join(enough, "node"), "parts")
+    discard(*shares)
+    return found
+
+
+def _stars(parts: DataFrame) -> DataFrame:
+    """Each class ``b`` with the hubs ``a`` of its parts, and whether a third class is there."""
+    company = parts.join(parts.groupBy("part").agg(F.count("*").alias("n")), "part").groupBy("node").agg(F.sum("n").alias("company"))
+    hubs = (parts.join(company, "node").groupBy("part").agg(F.max(F.struct("company", "node")).alias("hub"), F.count("*").alias("n"))
+            .select("part", F.col("hub.node").alias("a"), (F.col("n") > 2).alias("crowded")))
+    return parts.join(hubs, "part").where("node != a").groupBy("a", F.col("node").alias("b")).agg(F.max("crowded").alias("crowded"))
+
+
+def _with_texts(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs with a text of their classes ``a`` and ``b``. Texts take less room than their sets.
 
     ``a`` is joined last: a hub's text is shuffled once, not once per pair, and its pairs
     follow each other."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = classes.select("node", "doc_id", "text_id").join(nodes, "node")
+    wanted = signed.join(nodes, "node").groupBy("node").agg(_smallest_id()).select("node", "first.doc_id", "first.text_id")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     texts = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_id"] == wanted["text_id"]))
     # Rows that share id and text all stand for their class.
@@ -144,7 +174,7 @@ def _both_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[np.ndarray,
         yield first, second
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of classes whose full sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,20 +184,19 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
                 similar.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
-    return _with_texts(pairs, classes, docs).mapInArrow(compare, "a long, b long").distinct()
+    return _with_texts(pairs, signed, docs).mapInArrow(compare, "a long, b long").distinct()
 
 
-def _differences(stars: DataFrame, classes: DataFrame, docs: DataFrame, shared: Broadcast, words: int, percent: int) -> DataFrame:
+def _differences(stars: DataFrame, signed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per pair of a hub ``a`` and a class ``b``: whether they link, in how many shingles they
     differ, the first of these shingles and how many of them a partner has to share.
 
-    Shingles that the hub lacks come first, rare ones before others. The prefix is as long as
+    Shingles that the hub lacks come first. The prefix is as long as
     any possible partner may need. It asks for more matches if the hub lacks enough shingles
     to fill it: those are rare among the hub's other classes and cost few candidates. It is
-    empty for pairs that aren't ``crowded``: no third class shares a list with both.
+    empty for pairs that aren't ``crowded``: no third class shares a part with both.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = shared.value
         for batch in batches:
             rows = []
             for crowded, (hub, members) in zip(batch.column(4).to_pylist(), _both_sets(batch, words), strict=True):
@@ -185,14 +214,14 @@ def _differences(stars: DataFrame, classes: DataFrame, docs: DataFrame, shared:
                 if linked:  # then the partner doesn't link with the hub
                     common = max(common, -(-((100 + percent) * differing - (100 - percent) * (size - len(hub))) // (200 + 2 * percent)))
                 matches = min(_MATCHES, max(1, len(own) - most // 2))
-                ordered = np.concatenate([part[np.lexsort((part, frequency[_slots(part)]))] for part in (own, lost)])
+                ordered = np.concatenate([own, lost])
                 rows.append((linked, size, differing, matches, ordered[:max(0, differing - common + matches)].view(np.int64)))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             types = (pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns, types)],
                                              names=["hub", "node", "linked", "size", "differing", "matches", "prefix"])
 
-    return _with_texts(stars, classes, docs).mapInArrow(
+    return _with_texts(stars, signed, docs).mapInArrow(
         run, "hub long, node long, linked boolean, size long, differing long, matches long, prefix array<long>")
 
 
@@ -234,60 +263,23 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``near_copy_groups`` with ``component``, which tells groups apart whatever their ids.
 
     It is null for texts without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words))
-    signed = stored(_signatures(docs, shared, words, percent), "signatures")
-    classes = stored(
-        signed.where("n_shingles > 0").groupBy("set_key")
-        .agg(_smallest_id(), *[F.first(c).alias(c) for c in ("n_shingles", "matches", "prefix", "rarest")])
-        .select(F.monotonically_increasing_id().alias("node"), "set_key", "first.doc_id", "first.text_id", "n_shingles", "matches", "prefix", "rarest"), "classes")
-    # Prefixes take most of the room and are only needed for the lists of shingles.
-    prefixed = [signed, classes]
-    signed = stored(signed.select("doc_id", "text_id", "n_shingles", "set_key"), "documents")
-    postings = classes.select("node", "n_shingles", "matches", "rarest", F.explode("prefix").alias("shingle"))
-    hubs = (postings.groupBy("shingle").agg(F.max(F.struct("rarest", "node", "n_shingles")).alias("hub"), F.count("*").alias("n"))
-            .where("n > 1").select("shingle", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_size")))
-    postings = stored(postings.join(hubs, "shingle"), "postings")
-    classes = stored(classes.select("node", "set_key", "doc_id", "text_id"), "classes")
-    discard(*prefixed)
-
-    alike = 100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")
-    stars = (postings.where((F.col("node") != F.col("hub")) & alike)
-             .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
-    stars = stored(stars, "candidates")
-    links = stored(_verified(stars, classes, docs, words, percent), "links")
+    signed = stored(_signatures(docs, words), "signatures")
+    parts = _shared_parts(docs, words, percent)
+    stars = stored(_stars(parts), "candidates")
+    discard(parts)
+    differences = stored(_differences(stars, signed, docs, words, percent), "differences")
     discard(stars)
+    links = differences.where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     groups = components(links)
-    # A list needs another look if classes beside its hub are still apart. Those of similar size
-    # then get a hub of their own: sets that may link are at most one size band apart.
-    placed = (postings.select("shingle", "node", "n_shingles", "matches", "rarest", "hub").join(groups, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    beside = F.when(F.col("node") != F.col("hub"), F.col("component"))
-    mixed = placed.groupBy("shingle").agg(F.min(beside).alias("x"), F.max(beside).alias("y"), F.min("matches").alias("fewest")).where("x != y")
-    band = F.floor(F.log("n_shingles") / math.log(100 / (percent - 0.5)))
-    # A class that is in fewer such lists than the matches it has to share with anyone is done.
-    lists = Window.partitionBy("node")
-    placed = stored(placed.join(mixed.select("shingle", "fewest"), "shingle")
-                    .withColumn("asked", F.least("matches", F.min("fewest").over(lists))).withColumn("lists", F.count("*").over(lists)).where("lists >= asked")
-                    .select("shingle", "node", "rarest", "component", "asked", F.explode(F.array(band, band + 1)).alias("band")), "unlinked")
-    discard(postings)
-    hubs = (placed.groupBy("shingle", "band").agg(F.max(F.struct("rarest", "node")).alias("hub"), F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-            .where("x != y").select("shingle", "band", F.col("hub.node").alias("a"), (F.col("n") > 2).alias("crowded")))
-    # The matches have to be found within one band.
-    stars = (placed.join(hubs, ["shingle", "band"]).withColumn("lists", F.count("*").over(Window.partitionBy("node", "band")))
-             .where("lists >= asked and node != a").groupBy("a", F.col("node").alias("b")).agg(F.max("crowded").alias("crowded")))
-    stars = stored(stars, "candidates")
-    discard(placed)
-    differences = stored(_differences(stars, classes, docs, shared, words, percent), "differences")
     crossing = stored(_sharing_changes(differences, groups, percent), "candidates")
-    more = stored(differences.where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-                  .union(_verified(crossing, classes, docs, words, percent)), "links")
-    discard(stars, differences, crossing)
+    more = stored(_verified(crossing, signed, docs, words, percent), "links")
+    discard(crossing)
     if not more.isEmpty():
         groups = components(links.union(more))
-    named = classes.select("node", "set_key", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "component").select("set_key", "component", "component_id")
-    return (signed.select("doc_id", "text_id", "n_shingles", "set_key").join(named, "set_key", "left")
+    discard(differences, more)
+    named = signed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = named.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return (named.join(smallest, "component", "left")
             .select("doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "text_id", "component"))
 
 
