@@ -93,6 +93,19 @@ def test_texts_that_only_share_passages_are_not_compared(spark, monkeypatch):
     assert sum(compared) == 0
 
 
+def test_a_passage_in_many_texts_makes_them_no_candidates(spark):
+    """Pairs of such texts grow with the square of their number. Two that link are still found."""
+    rows = []
+    for node in range(1, 41):
+        # All hold a passage that their hub lacks; its hashes come first. The last two share most of the rest as well.
+        rest = [1000 * min(node, 39) + k for k in range(55)] + [1000 * node + 100 + k for k in range(5)]
+        rows.append((0, node, False, 100, 90, 4, 41, 90, [*range(30), *rest]))
+    differences = spark.createDataFrame(rows, "hub long, node long, linked boolean, size long, differing long, matches long, reach long, n_own long, changes array<long>")
+    apart = spark.createDataFrame([], "node long, component long")
+    found = near_copies._sharing_changes(near_copies._rarest_first(differences), apart, 80).collect()
+    assert [(r.a, r.b) for r in found] == [(39, 40)]
+
+
 def test_large_group_of_edited_copies_is_one_component(spark):
     words = passage(random.Random(3), 300).split(" ")
     rows = [(i, " ".join(words[:i] + [f"w{i}"] + words[i + 1:])) for i in range(60)]

@@ -10,8 +10,8 @@ is the text they derive from, so this already connects large groups.
 
 What is still apart is told by how it differs from its hub. Two sets that link, one of which
 doesn't link with the hub, share many of these differences. They are matched by a prefix of
-them, what the hub lacks first. So texts that merely resemble each other meet only where they
-share a change, and no group is expanded into all its pairs.
+them, what the hub lacks first and of that the rarest. So texts that merely hold the same passage
+don't meet in it, however many they are, and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ SIMILARITY_PERCENT = 80
 _MATCHES = 4
 _SHARED_PARTS = 3
 _ROWS = 1 << 17
+#: Shingles that make up at least one in this many of all changes, so there are no more of them
+#: than that. Their counts go to every task.
+_FREQUENT = 1 << 20
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -189,12 +192,12 @@ def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int,
 
 def _differences(stars: DataFrame, signed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per pair of a hub ``a`` and a class ``b``: whether they link, in how many shingles they
-    differ, the first of these shingles and how many of them a partner has to share.
+    differ, these ``changes``, and how many of the first ``reach`` a partner has to share.
 
-    Shingles that the hub lacks come first. The prefix is as long as
-    any possible partner may need. It asks for more matches if the hub lacks enough shingles
-    to fill it: those are rare among the hub's other classes and cost few candidates. It is
-    empty for pairs that aren't ``crowded``: no third class shares a part with both.
+    The ``n_own`` shingles that the hub lacks come first. ``reach`` is as far as any possible
+    partner may need. It asks for more matches if the hub lacks enough shingles
+    to fill it: those are rare among the hub's other classes and cost few candidates. There are no
+    changes for pairs that aren't ``crowded``: no third class shares a part with both.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +209,7 @@ def _differences(stars: DataFrame, signed: DataFrame, docs: DataFrame, words: in
                 both = size - len(own)
                 linked = 100 * both >= percent * (size + len(lost))
                 if not crowded:
-                    rows.append((linked, size, differing, 0, members[:0].view(np.int64)))
+                    rows.append((linked, size, differing, 0, 0, 0, members[:0].view(np.int64)))
                     continue
                 # The most shingles in which a partner, at most size * 100 / percent large, may differ.
                 most = (100 - percent) * (size + 100 * size // percent) // (100 + percent)
@@ -214,15 +217,41 @@ def _differences(stars: DataFrame, signed: DataFrame, docs: DataFrame, words: in
                 if linked:  # then the partner doesn't link with the hub
                     common = max(common, -(-((100 + percent) * differing - (100 - percent) * (size - len(hub))) // (200 + 2 * percent)))
                 matches = min(_MATCHES, max(1, len(own) - most // 2))
-                ordered = np.concatenate([own, lost])
-                rows.append((linked, size, differing, matches, ordered[:max(0, differing - common + matches)].view(np.int64)))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            types = (pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+                rows.append((linked, size, differing, matches, max(0, differing - common + matches), len(own), np.concatenate([own, lost]).view(np.int64)))
+            columns = list(zip(*rows, strict=True)) or [()] * 7
+            types = (pa.bool_(), *[pa.int64()] * 5, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns, types)],
-                                             names=["hub", "node", "linked", "size", "differing", "matches", "prefix"])
+                                             names=["hub", "node", "linked", "size", "differing", "matches", "reach", "n_own", "changes"])
 
     return _with_texts(stars, signed, docs).mapInArrow(
-        run, "hub long, node long, linked boolean, size long, differing long, matches long, prefix array<long>")
+        run, "hub long, node long, linked boolean, size long, differing long, matches long, reach long, n_own long, changes array<long>")
+
+
+def _rarest_first(differences: DataFrame) -> DataFrame:
+    """``differences`` with the ``prefix`` of each row's changes in place of them all.
+
+    Of what the hub lacks, shingles that few classes have come first. A passage that many texts
+    hold comes last, so these texts are candidates only if little else tells them apart."""
+    own = differences.select(F.explode(F.expr("slice(changes, 1, CAST(n_own AS INT))")).alias("shingle"))
+    total = differences.agg(F.coalesce(F.sum("n_own"), F.lit(0))).first()[0]
+    frequent = own.groupBy("shingle").agg(F.count("*").alias("n")).where((F.col("n") > 1) & (F.col("n") * _FREQUENT > total)).orderBy("shingle").toArrow()
+    shared = differences.sparkSession.sparkContext.broadcast((frequent["shingle"].to_numpy(), frequent["n"].to_numpy()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, counts = shared.value
+        for batch in batches:
+            for rows in (batch.slice(k, 256) for k in range(0, batch.num_rows, 256)):
+                prefixes = []
+                for reach, n_own, changes in zip(rows["reach"].to_numpy(), rows["n_own"].to_numpy(), rows["changes"], strict=True):
+                    changes = changes.values.to_numpy()
+                    own = changes[:n_own]
+                    if len(shingles) and n_own:
+                        at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
+                        own = own[np.argsort(np.where(shingles[at] == own, counts[at], 1), kind="stable")]
+                    prefixes.append(np.concatenate([own, changes[n_own:]])[:reach])
+                yield pa.RecordBatch.from_arrays([*rows.columns[:6], pa.array(prefixes, pa.list_(pa.int64()))], names=[*rows.schema.names[:6], "prefix"])
+
+    return differences.mapInArrow(run, "hub long, node long, linked boolean, size long, differing long, matches long, prefix array<long>")
 
 
 def _sharing_changes(differences: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -271,9 +300,10 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     discard(stars)
     links = differences.where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     groups = components(links)
-    crossing = stored(_sharing_changes(differences, groups, percent), "candidates")
+    prefixes = stored(_rarest_first(differences), "differences")
+    crossing = stored(_sharing_changes(prefixes, groups, percent), "candidates")
     more = stored(_verified(crossing, signed, docs, words, percent), "links")
-    discard(crossing)
+    discard(prefixes, crossing)
     if not more.isEmpty():
         groups = components(links.union(more))
     discard(differences, more)
