@@ -41,6 +41,19 @@ def test_fragments_join_to_the_word_and_cut_only_unseen_pairs():
     assert "".join(parts) == "thezqxqjword" and len(parts) > 1
 
 
+def test_words_of_common_length_are_encoded_in_one_piece(monkeypatch):
+    """Cutting a word takes about as long as encoding it; only long words gain from it."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = bpe.WordEncoder(f.read())
+    cut, fragments, texts = [], encoder.fragments, ["thezqxqjword", "Größe,", "a\x7fb", "zqxqj" * 40]
+    monkeypatch.setattr(encoder, "fragments", lambda word: cut.append(word) or fragments(word))
+    whole = [encoder.encode(t) for t in texts]
+    assert cut == ["zqxqj" * 40]
+    monkeypatch.setattr(bpe, "_SHORT", 0)
+    encoder.forget()
+    assert [encoder.encode(t) for t in texts] == whole
+
+
 def test_context_table_matches_a_loop(spark):
     lengths = [0, 0, 3, 3, 5, 1023, 1024, 5000, 2049]
     for row in token_counts.context_table(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).collect():

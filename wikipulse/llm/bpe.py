@@ -40,6 +40,14 @@ _CHUNKS = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
 #: Estimated bytes of encodings that a worker remembers, and what each takes beside its text.
 _REMEMBERED = 48 << 20
 _ENTRY = 300
+#: Words of up to so many symbols are encoded in one piece: cutting them costs more than it saves.
+_SHORT = 64
+
+
+def _in_a_row(parts: list[tuple[int, str, str]]) -> tuple[int, str, str]:
+    """Encoded pieces as one: their tokens' number, ids and strings, which this vocabulary
+    decodes to when joined by spaces."""
+    return sum([p[0] for p in parts]), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts])
 
 
 class WordEncoder:
@@ -60,7 +68,7 @@ class WordEncoder:
         self._token = {i: t for t, i in (model["vocab"] | self._special).items()}
         self._joined = {pair for token in model["vocab"] for pair in pairs(token.removesuffix(end))}
         self._known: dict[str, tuple[int, str, str]] = {}
-        self._known_words: dict[str, list[int]] = {}
+        self._known_words: dict[str, tuple[int, str, str]] = {}
         self._held = 0
 
     def forget(self) -> None:
@@ -79,35 +87,36 @@ class WordEncoder:
         cuts = [i for i, pair in enumerate(pairs(word), 1) if pair not in self._joined]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)] if cuts else [word]
 
-    def _word(self, word: str) -> list[int]:
-        *inner, last = self.fragments("".join([BYTE_SYMBOLS[b] for b in word.encode()]))
+    def _word(self, word: str) -> tuple[int, str, str]:
+        # Printable ASCII characters stand for themselves.
+        symbols = word if word.isascii() and word.isprintable() else "".join([BYTE_SYMBOLS[b] for b in word.encode()])
+        *inner, last = self.fragments(symbols) if len(symbols) > _SHORT else (symbols,)
         ids = [t.id for f in inner for t in self._inner(f)] + [t.id for t in self._last(last)]
-        self._hold(len(word) + 40 * len(ids))
-        self._known_words[word] = ids
-        return ids
+        found = self._known_words[word] = len(ids), " ".join(map(str, ids)), " ".join([self._token[i] for i in ids])
+        self._hold(len(word) + len(found[1]) + len(found[2]))
+        return found
 
-    def encode_chunk(self, chunk: str) -> list[int]:
-        """Token ids of a piece of text without white space."""
-        ids: list[int] = []
+    def _words_of(self, chunk: str) -> list[tuple[int, str, str]]:
+        """The encoded words of a piece of text without white space."""
+        known = self._known_words.get
+        if chunk.isascii() and chunk.isalpha():
+            word = chunk.lower()
+            return [known(word) or self._word(word)]
+        found = []
         for part in self._specials.split(chunk) if "<" in chunk else (chunk,):
             if part in self._special:
-                ids.append(self._special[part])
+                found.append((1, str(self._special[part]), part))
                 continue
             # Letter by letter: lower-casing whole words would treat a final sigma apart.
             part = part.lower() if part.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-            for word in self._words(part):
-                ids += self._known_words.get(word) or self._word(word)
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        """The tokens' strings, joined by spaces: this vocabulary's decoded form."""
-        return " ".join([self._token[i] for i in ids])
+            found += [known(word) or self._word(word) for word in self._words(part)]
+        return found
 
     def _chunk(self, chunk: str) -> tuple[int, str, str]:
-        ids = self.encode_chunk(chunk)
-        found = (len(ids), " ".join(map(str, ids)), self.decode(ids))
-        self._hold(len(chunk) + len(found[1]) + len(found[2]))
+        words = self._words_of(chunk)
+        found = words[0] if len(words) == 1 else _in_a_row(words)
         self._known[chunk] = found
+        self._hold(len(chunk) + (len(found[1]) + len(found[2]) if len(words) != 1 else 0))
         return found
 
     def encode(self, text: str | None) -> tuple[int, str, str]:
@@ -116,7 +125,7 @@ class WordEncoder:
         known = self._known.get
         chunks = _CHUNKS.findall(text) if _SEPARATORS.search(text) else text.split()
         parts = [p for c in chunks if (p := known(c) or self._chunk(c))[0]]
-        return sum([p[0] for p in parts]), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts])
+        return _in_a_row(parts)
 
 
 @lru_cache(maxsize=1)
