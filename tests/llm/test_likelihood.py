@@ -5,10 +5,11 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wikipulse.llm import gated_model as model
-from wikipulse.llm.likelihood import log_likelihoods, train
+from wikipulse.llm.likelihood import _words, log_likelihoods, train
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -97,3 +98,26 @@ def test_every_document_is_learned_from(spark, k):
     docs = spark.createDataFrame([(k, "a b " * 200, None)], SCHEMA)
     frequent = [(b"a", 200), (b"b", 200), (b"\n", 1)]
     assert not np.array_equal(train(docs, frequent, 401), model.initial(np.array([200.0, 200, 1]), 0))
+
+
+def test_steps_stay_full_beside_a_long_document(monkeypatch):
+    """A step costs much the same however few tokens it has, so few of them may be nearly empty."""
+    counts, slopes_of = [], model.slopes_of
+
+    def counted(*args):
+        found = slopes_of(*args)
+        counts.append(found[1])
+        return found
+
+    monkeypatch.setattr(model, "slopes_of", counted)
+    lengths = np.array([5000, *[100] * 1950])
+    tokens = np.random.default_rng(3).integers(0, 60, lengths.sum())
+    assert model.learn(_start(), np.zeros(model.SIZE, np.float32), tokens, lengths) == sum(counts) == len(tokens)
+    assert np.mean(np.array(counts) < max(counts) / 2) < 0.1
+
+
+def test_words_lie_between_ascii_white_space():
+    texts = [" A\tb\x0bC\x0cd\r\n", None, "", " \n ", "\u00c9a\u00a0b\x1cc\x85d\u2003e F", "x"]
+    (words, lengths), = _words(pa.array(["left out", *texts]).slice(1))
+    want = [(t or "").encode().lower().split() for t in texts]
+    assert words.to_pylist() == sum(want, []) and lengths.tolist() == list(map(len, want))

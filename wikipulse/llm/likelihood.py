@@ -10,12 +10,12 @@ documents, and the copies are averaged. Every training document is read.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from wikipulse.llm import gated_model as model
@@ -26,65 +26,70 @@ from wikipulse.llm.storage import stored
 ROUNDS = 2
 #: Tokens that make up at least one in this many, so there are no more of them than that. Their
 #: counts go to every task; those of the others are joined.
-FREQUENT = 1 << 20
-#: Whole documents are read together up to about this many tokens.
-_CHUNK = 1 << 20
+FREQUENT = 1 << 22
+#: Whole documents are read together up to about this many bytes. The longer such a stretch is, the
+#: less a few long documents in it are read by themselves at its end.
+_CHUNK = 32 << 20
 _BLOCK = 1024
-_ENTRIES = 400_000
 #: Stands for the end of a document; no word holds a line break.
 _END = b"\n"
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """Runs between ASCII white space with A-Z as a-z, then the end of the document."""
-    return [*(text or "").encode().lower().split(), _END]
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Runs between ASCII white space with A-Z as a-z, of all texts in a row, and how many each text has."""
+    found = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words, ends = found.flatten(), np.cumsum(pc.list_value_length(found).to_numpy(zero_copy_only=False), dtype=np.int64)
+    # White space at either end of a text leaves an empty word there.
+    real = pc.greater(pc.binary_length(words), 0)
+    kept = np.r_[0, np.cumsum(real.to_numpy(zero_copy_only=False), dtype=np.int32)]
+    return words.filter(real).cast(pa.binary()), np.diff(kept[np.r_[0, ends]]).astype(np.int64)
+
+
+def _words(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The words of many whole texts at a time, see ``_split``. A null text has none."""
+    texts, first = texts.fill_null(""), 0
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + _CHUNK, "right")))
+        yield _split(texts.slice(first, last - first))
+        first = last
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
-    """Every ``token`` of the texts and how often it occurs (``c``)."""
+    """Every ``token`` of the texts and how often it occurs (``c``): their words, and an end for each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(tokens_of(text.as_py()))
-                if len(counts) >= _ENTRIES:
-                    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["token", "c"])
-                    counts.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["token", "c"])
+            for words, lengths in _words(batch.column(0)):
+                counts = words.value_counts()
+                yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], names=["token", "c"])
+                yield pa.RecordBatch.from_arrays([pa.array([_END]), pa.array([len(lengths)], pa.int64())], names=["token", "c"])
 
     return docs.select("text").mapInArrow(run, "token binary, c long").groupBy("token").agg(F.sum("c").alias("c"))
 
 
-class _Numbers(dict):
-    """Frequent tokens numbered by frequency; every other token gets the number ``other``."""
+def _streams(texts: pa.Array, frequent: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Token numbers of whole documents in a row, their lengths, and each one's unnumbered tokens.
 
-    def __init__(self, frequent: list[tuple[bytes, int]]):
-        super().__init__({token: i for i, (token, _) in enumerate(frequent)})
-        self.other = max(len(frequent), model.VOCABULARY)
+    A token's number is its place in ``frequent``; all others share the next one, ``_other``."""
+    other, end = _other(frequent), pc.index(frequent, _END).as_py()
 
-    def __missing__(self, token: bytes) -> int:
-        return self.other
+    def number(found: tuple[pa.Array, np.ndarray]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        words, lengths = found
+        numbers, ends = pc.index_in(words, frequent).fill_null(other).to_numpy(), np.cumsum(lengths)
+        unknown = numbers == other
+        rest, offsets = words.filter(pa.array(unknown)), np.r_[0, np.cumsum(unknown)][np.r_[0, ends]]
+        if end < 0:
+            # Each end is then one of the unnumbered tokens, the last of its text.
+            places = np.insert(np.arange(len(rest)), offsets[1:], len(rest))
+            rest, offsets = pa.concat_arrays([rest, pa.array([_END])]).take(pa.array(places)), offsets + np.arange(len(offsets))
+        return np.insert(numbers, ends, end if end >= 0 else other), lengths + 1, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rest)
 
-    def __reduce__(self):
-        return _Numbers, ([(token, 0) for token in self],)
+    # Holds no stretch's words while its numbers are in use.
+    return map(number, _words(texts))
 
 
-def _streams(texts: Iterator[pa.Array], numbers: _Numbers) -> Iterator[tuple[np.ndarray, np.ndarray, list[list[bytes]]]]:
-    """Token numbers of whole documents in a row, their lengths, and each one's unnumbered tokens."""
-    for column in texts:
-        found, lengths, rest, size = [], [], [], 0
-        for text in column:
-            tokens = tokens_of(text.as_py())
-            n = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-            found.append(n)
-            lengths.append(len(n))
-            rest.append([tokens[i] for i in np.flatnonzero(n == numbers.other)])
-            size += len(n)
-            if size >= _CHUNK:
-                yield np.concatenate(found), np.array(lengths), rest
-                found, lengths, rest, size = [], [], [], 0
-        if found:
-            yield np.concatenate(found), np.array(lengths), rest
+def _other(frequent: pa.Array) -> int:
+    return max(len(frequent), model.VOCABULARY)
 
 
 def train(docs: DataFrame, frequent: list[tuple[bytes, int]], total: int, rounds: int = ROUNDS, one_in: int = ROUNDS) -> np.ndarray:
@@ -93,14 +98,15 @@ def train(docs: DataFrame, frequent: list[tuple[bytes, int]], total: int, rounds
     Each round reads another one of ``one_in`` shares of the documents."""
     counts = np.array([c for _, c in frequent[:model.VOCABULARY]], float)
     vector = model.initial(counts, total - int(counts.sum()))
-    numbers = docs.sparkSession.sparkContext.broadcast(_Numbers(frequent))
+    numbered = docs.sparkSession.sparkContext.broadcast(pa.array([token for token, _ in frequent[:model.VOCABULARY]], pa.binary()))
     for k in range(rounds):
         start = docs.sparkSession.sparkContext.broadcast(vector)
 
         def run(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             own, seen, weight = start.value.copy(), np.zeros(model.SIZE, np.float32), 0
-            for tokens, lengths, _ in _streams((b.column(0) for b in batches), numbers.value):
-                weight += model.learn(own, seen, np.minimum(tokens, model.VOCABULARY), lengths)
+            for batch in batches:
+                for tokens, lengths, _ in _streams(batch.column(0), numbered.value):
+                    weight += model.learn(own, seen, tokens, lengths)
             if weight:
                 blocks = np.array_split(own * np.float32(weight), range(_BLOCK, model.SIZE, _BLOCK))
                 yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([weight] * len(blocks), pa.int64()),
@@ -142,19 +148,21 @@ def log_likelihoods(docs: DataFrame, training: DataFrame) -> DataFrame:
     alone, inside = np.zeros((2, max(len(seen), model.VOCABULARY) + 1))
     alone[:len(seen)] = np.log(seen + 0.1)
     inside[model.VOCABULARY:] = alone[model.VOCABULARY:] - log(rare)
-    shared = docs.sparkSession.sparkContext.broadcast((_Numbers(frequent), alone, inside, vector))
+    shared = docs.sparkSession.sparkContext.broadcast((pa.array([token for token, _ in frequent], pa.binary()), alone, inside, vector))
     everything = log(total + 0.1 * (distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, alone, inside, vector = shared.value
+        numbered, alone, inside, vector = shared.value
         for batch in batches:
             at = 0
-            for tokens, lengths, rest in _streams([batch.column(2)], numbers):
+            for tokens, lengths, rest in _streams(batch.column(2), numbered):
                 starts = np.cumsum(lengths) - lengths
-                scores = model.score(vector, np.minimum(tokens, model.VOCABULARY), lengths) + inside[tokens]
-                sums = [np.add.reduceat(x, starts) for x in ((tokens < numbers.other).astype(np.int64), alone[tokens] - everything, scores)]
+                scores = model.score(vector, np.minimum(tokens, model.VOCABULARY), lengths)
+                scores += inside[tokens]
+                sums = [np.add.reduceat(tokens < _other(numbered), starts, dtype=np.int64),
+                        np.add.reduceat(alone[tokens], starts) - lengths * everything, np.add.reduceat(scores, starts)]
                 yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(at, len(lengths)) for k in (0, 1)), pa.array(lengths), *map(pa.array, sums),
-                                                  pa.array(rest, pa.list_(pa.binary()))], names=["row", "doc_id", "n", "known", "base", "model", "rest"])
+                                                  rest], names=["row", "doc_id", "n", "known", "base", "model", "rest"])
                 at += len(lengths)
 
     fields = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
